@@ -1,0 +1,19 @@
+"""Join helpers that broadcast only what has been measured."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may have to be broadcast explicitly; larger sides are shuffled
+# and left to adaptive execution.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after counting ``df`` at or below ``max_rows``.
+
+    Meant for sides that are already reduced (query terms, per-partition
+    summaries); the count runs on that small side, not on the facts.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -138,3 +138,23 @@ def group_ranks(df: DataFrame, group_cols, order_cols, tie_cols, buckets: int =
                         .otherwise(F.lit(0.0)))
             .withColumn("ntile", ntile.cast(T.IntegerType()))
             .withColumn("rank", F.col("rank").cast(T.IntegerType())))
+
+
+def dense_index(df: DataFrame, order_cols, start, name: str = "index",
+                num_partitions: int | None = None) -> DataFrame:
+    """Number rows ``start, start+1, ...`` in ``order_cols`` order without one-task windows.
+
+    Rows are range-partitioned and numbered within partitions; per-partition
+    row counts (one row per partition, so broadcast is bounded by the
+    partition count) give each partition its offset.
+    """
+    seq = numbered(df, [], order_cols, num_partitions)
+    counts = seq.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("_part").alias("_o_part"),
+        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0).cast("bigint")).alias("_offset"))
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    joined = seq.join(F.broadcast(offsets), seq["_part"] == offsets["_o_part"])
+    return (joined.withColumn(name, (start_col + F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_seq", "_part", "_local", "_o_part", "_offset"))

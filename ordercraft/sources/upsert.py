@@ -1,0 +1,52 @@
+"""Partition-scoped upserts into Parquet tables.
+
+A maintained table is stored partitioned by a coarse column (a hash bucket of
+the key, or a month).  An upsert rewrites only the partitions that contain
+changed keys: their unchanged rows are carried over, changed rows replaced,
+and the result is written with dynamic partition overwrite, so every other
+partition's files stay untouched.  Because changed rows are always
+recomputed from immutable inputs, repeating an interrupted upsert converges
+to the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .snapshots import path_exists
+
+BUCKETS = 64
+
+
+def hash_bucket(col: str, buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def write_partitioned(df: DataFrame, path: str, part_col: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(part_col).parquet(path))
+
+
+def upsert_partitions(spark: SparkSession, path: str, changed: DataFrame, key_cols,
+                      part_col: str) -> None:
+    """Replace the rows of ``changed`` (matched on ``key_cols``) inside their partitions.
+
+    ``changed`` carries ``part_col``.  Key columns are compared NULL-safely.
+    """
+    key_cols = list(key_cols)
+    if not path_exists(spark, path):
+        write_partitioned(changed, path, part_col)
+        return
+    current = spark.read.parquet(path)
+    parts = changed.select(F.col(part_col).alias("_p")).distinct()
+    in_parts = current.join(parts, current[part_col].eqNullSafe(parts["_p"]), "left_semi")
+    keys = changed.select(*[F.col(k).alias(f"_k_{k}") for k in key_cols])
+    cond = None
+    for k in key_cols:
+        term = in_parts[k].eqNullSafe(keys[f"_k_{k}"])
+        cond = term if cond is None else cond & term
+    kept = in_parts.join(keys, cond, "left_anti")
+    # materialize before overwriting partitions that the plan reads from
+    merged = kept.unionByName(changed.select(*current.columns)).checkpoint(eager=True)
+    write_partitioned(merged, path, part_col)

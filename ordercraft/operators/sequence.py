@@ -14,6 +14,10 @@ operators instead:
 
 Everything stays in built-in expressions; the only per-partition state is
 what the range exchange and the sort already provide.
+
+When the largest group is known to fit one task comfortably (at most
+``WINDOW_GROUP_LIMIT`` rows, checked with one partial aggregate), the same
+results come from ordinary windows, which need fewer stages.
 """
 
 from __future__ import annotations
@@ -26,6 +30,28 @@ from ..session import shared_dir
 
 _LOW_BITS = (1 << 33) - 1
 
+# Largest group, in rows, that a single task may sort for a window.
+WINDOW_GROUP_LIMIT = 1_000_000
+
+
+def largest_group(df: DataFrame, group_cols) -> int:
+    """Row count of the biggest group (a partial aggregate; 0 for no rows)."""
+    biggest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+    return int(biggest or 0)
+
+
+def _small_groups(df: DataFrame, group_cols, limit, bound: int | None = None) -> bool:
+    """True when every group fits ``limit`` rows (None: the module's WINDOW_GROUP_LIMIT).
+
+    ``bound`` is a known upper bound of the largest group (for example the
+    size of the dimension group the rows come from); without it the largest
+    group is measured.
+    """
+    limit = WINDOW_GROUP_LIMIT if limit is None else limit
+    if bound is not None and bound <= limit:
+        return True
+    return largest_group(df, group_cols) <= limit
+
 
 def _as_sort(col) -> Column:
     return F.col(col).asc_nulls_first() if isinstance(col, str) else col
@@ -56,13 +82,14 @@ def numbered(df: DataFrame, group_cols, order_cols, num_partitions: int | None =
                .withColumn("_local", F.col("_seq").bitwiseAND(F.lit(_LOW_BITS))))
 
 
-def with_positions(df: DataFrame, group_cols, order_cols,
-                   num_partitions: int | None = None) -> DataFrame:
-    """Add ``_pos`` (1-based position within the group in order) and ``_group_rows``.
+def _positions_window(df: DataFrame, group_cols, order_cols) -> DataFrame:
+    w = Window.partitionBy(*group_cols).orderBy(*[_as_sort(c) for c in order_cols])
+    return (df.withColumn("_pos", F.row_number().over(w).cast("bigint"))
+              .withColumn("_group_rows", F.count(F.lit(1)).over(Window.partitionBy(*group_cols))))
 
-    Ties in ``order_cols`` are numbered in an arbitrary but fixed order.
-    """
-    group_cols = list(group_cols)
+
+def _positions_distributed(df: DataFrame, group_cols, order_cols,
+                           num_partitions: int | None) -> DataFrame:
     seq = numbered(df, group_cols, order_cols, num_partitions)
     stats = seq.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first_local"))
@@ -82,9 +109,23 @@ def with_positions(df: DataFrame, group_cols, order_cols,
     return out.drop("_seq", "_part", "_local")
 
 
+def with_positions(df: DataFrame, group_cols, order_cols,
+                   num_partitions: int | None = None,
+                   window_limit: int | None = None) -> DataFrame:
+    """Add ``_pos`` (1-based position within the group in order) and ``_group_rows``.
+
+    Ties in ``order_cols`` are numbered in an arbitrary but fixed order.
+    """
+    group_cols = list(group_cols)
+    if _small_groups(df, group_cols, window_limit):
+        return _positions_window(df, group_cols, order_cols)
+    return _positions_distributed(df, group_cols, order_cols, num_partitions)
+
+
 def with_previous(df: DataFrame, group_cols, order_cols, value_cols,
                   drop_first: bool = False, prefix: str = "prev_",
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None,
+                  window_limit: int | None = None) -> DataFrame:
     """Attach the previous row's ``value_cols`` within each group.
 
     ``drop_first=False``: every row gets its predecessor (``_has_prev`` marks
@@ -93,12 +134,17 @@ def with_previous(df: DataFrame, group_cols, order_cols, value_cols,
     group's second row has no predecessor.
     """
     group_cols = list(group_cols)
-    pos = with_positions(df, group_cols, order_cols, num_partitions)
+    first_linked = 3 if drop_first else 2
+    if _small_groups(df, group_cols, window_limit):
+        w = Window.partitionBy(*group_cols).orderBy(*[_as_sort(c) for c in order_cols])
+        rows = df.withColumn("_pos", F.row_number().over(w))
+        if drop_first:
+            rows = rows.filter(F.col("_pos") > 1)
+        lagged = rows.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in value_cols])
+        return lagged.withColumn("_has_prev", F.col("_pos") >= first_linked)
+    pos = _positions_distributed(df, group_cols, order_cols, num_partitions)
     if drop_first:
         pos = pos.filter(F.col("_pos") > 1)
-        first_linked = 3
-    else:
-        first_linked = 2
     prev = pos.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols],
                       (F.col("_pos") + 1).alias("_next_pos"),
                       *[F.col(c).alias(prefix + c) for c in value_cols])
@@ -111,7 +157,8 @@ def with_previous(df: DataFrame, group_cols, order_cols, value_cols,
 
 
 def group_ranks(df: DataFrame, group_cols, order_cols, tie_cols, buckets: int = 4,
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None,
+                window_limit: int | None = None, group_bound: int | None = None) -> DataFrame:
     """Add ``rank``, ``percent_rank`` and ``ntile`` within each group.
 
     ``rank`` is 1 + the number of group rows ordered strictly before the row's
@@ -121,11 +168,15 @@ def group_ranks(df: DataFrame, group_cols, order_cols, tie_cols, buckets: int =
     differ by at most one, larger buckets first.
     """
     group_cols, tie_cols = list(group_cols), list(tie_cols)
-    pos = with_positions(df, group_cols, order_cols, num_partitions)
     keys = group_cols + tie_cols
-    ties = _renamed(pos.groupBy(*keys).agg(F.min("_pos").alias("rank")), keys, "_t")
-    ranked = pos.join(ties, _null_safe_on(pos, ties, keys, "_t")).select(
-        *[pos[c] for c in pos.columns], ties["rank"])
+    if _small_groups(df, group_cols, window_limit, group_bound):
+        pos = _positions_window(df, group_cols, order_cols)
+        ranked = pos.withColumn("rank", F.min("_pos").over(Window.partitionBy(*keys)))
+    else:
+        pos = _positions_distributed(df, group_cols, order_cols, num_partitions)
+        ties = _renamed(pos.groupBy(*keys).agg(F.min("_pos").alias("rank")), keys, "_t")
+        ranked = pos.join(ties, _null_safe_on(pos, ties, keys, "_t")).select(
+            *[pos[c] for c in pos.columns], ties["rank"])
     n = F.col("_group_rows")
     q = F.floor(n / F.lit(buckets)).cast("bigint")
     r = n - q * buckets

@@ -200,14 +200,20 @@ def order_amount_reconciliation(orders: DataFrame, items: DataFrame) -> DataFram
 
 
 def users_without_orders(users: DataFrame, orders: DataFrame) -> DataFrame:
-    """Users whose user_id appears on no order row."""
-    return (users.join(orders.select("user_id"), "user_id", "left_anti")
+    """Users whose user_id appears on no order row.
+
+    Order user_ids are reduced to distinct values first (a partial aggregate
+    absorbs a hot buyer), so the anti-join's right side is one row per buyer.
+    """
+    buyers = orders.select("user_id").distinct()
+    return (users.join(buyers, "user_id", "left_anti")
             .select("user_id", "username", "created_at", "city"))
 
 
 def unsold_products(products: DataFrame, items: DataFrame) -> DataFrame:
-    """Catalog products that appear on no order line."""
-    return (products.join(items.select("product_id"), "product_id", "left_anti")
+    """Catalog products that appear on no order line (sold ids are made distinct first)."""
+    sold = items.select("product_id").distinct()
+    return (products.join(sold, "product_id", "left_anti")
             .select("product_id", "name", "price"))
 
 

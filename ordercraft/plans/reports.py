@@ -212,11 +212,16 @@ def city_user_spend(users: DataFrame, orders: DataFrame) -> DataFrame:
 def spend_percentiles(users: DataFrame, orders: DataFrame, buckets: int = 4) -> DataFrame:
     """Percent rank and quartile of completed spend within each city."""
     from ..operators.sequence import group_ranks
+    from ..operators.spelling import spelling_groups
     pairs = city_user_spend(users, orders)
+    # a city group never holds more pairs than it has users: a cheap bound
+    # over distinct city spellings decides whether a city is too big for one task
+    largest_city = spelling_groups(users.select("city"), "city", "users").agg(
+        F.max("group_users")).first()[0]
     ranked = group_ranks(
         pairs, group_cols=["_city_key"],
         order_cols=[F.col("total_spent").asc_nulls_first(), F.col("username").asc_nulls_first()],
-        tie_cols=["total_spent"], buckets=buckets)
+        tie_cols=["total_spent"], buckets=buckets, group_bound=int(largest_city or 0))
     return (ranked.select("city", "username", "total_spent",
                           F.col("percent_rank").alias("percentile_rank"),
                           F.col("ntile").alias("quartile"))

@@ -77,13 +77,30 @@ def search_top_products(search_terms: DataFrame, products: DataFrame, k: int = 1
             .select("term_id", F.col("rank").cast("int").alias("rank"), "product_id", "score"))
 
 
+def query_postings(products: DataFrame, terms: list[str]) -> DataFrame:
+    """Postings restricted to ``terms``: descriptions are tokenized and only
+    query terms are exploded, so no vocabulary-wide shuffle is needed."""
+    wanted = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
+    words = (products.filter(F.col("description").isNotNull())
+             .select("product_id", F.explode(F.filter(tokens("description"),
+                                                      lambda t: F.array_contains(wanted, t)))
+                     .alias("term")))
+    return words.groupBy("term", "product_id").agg(F.count(F.lit(1)).alias("tf"))
+
+
 def product_search(products: DataFrame, query: str = "wireless",
                    postings: DataFrame | None = None) -> DataFrame:
-    """Products whose description matches ``query``, best first."""
+    """Products whose description matches ``query``, best first.
+
+    With a stored postings table the query is answered from the index;
+    without one, the descriptions are scanned once for the query's terms.
+    """
     spark = products.sparkSession
     one = spark.createDataFrame([(0, query)], "term_id long, query_text string")
-    postings = postings if postings is not None else build_postings(products)
-    scored = score_queries(query_tokens(one), postings, described_products(products))
+    terms = query_tokens(one)
+    if postings is None:
+        postings = query_postings(products, [r.term for r in terms.collect()])
+    scored = score_queries(terms, postings, described_products(products))
     return (products.join(scored.select("product_id", "score"), "product_id")
             .orderBy(F.col("score").desc(), F.col("product_id"))
             .select("product_id", "name", "price", "description"))

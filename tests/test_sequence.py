@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -19,11 +21,13 @@ def _rows(n=3000, seed=7):
     return out
 
 
-def test_positions_and_previous_match_windows(spark):
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_positions_and_previous_match_windows(spark, limit):
     df = spark.createDataFrame(_rows(), "g long, v long, id long").repartition(7)
     order = [F.col("v").asc_nulls_first(), F.col("id")]
-    got = with_previous(with_positions(df, ["g"], order, num_partitions=9).drop("_pos", "_group_rows"),
-                        ["g"], order, ["v", "id"], num_partitions=9)
+    got = with_previous(with_positions(df, ["g"], order, num_partitions=9, window_limit=limit)
+                        .drop("_pos", "_group_rows"),
+                        ["g"], order, ["v", "id"], num_partitions=9, window_limit=limit)
     w = Window.partitionBy("g").orderBy(*order)
     want = df.select("g", "id", F.row_number().over(w).alias("pos"),
                      F.lag("id").over(w).alias("prev_id"))
@@ -32,10 +36,12 @@ def test_positions_and_previous_match_windows(spark):
     assert a == b
 
 
-def test_previous_after_dropping_first(spark):
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_previous_after_dropping_first(spark, limit):
     df = spark.createDataFrame(_rows(500, 3), "g long, v long, id long")
     order = [F.col("v").asc_nulls_first(), F.col("id")]
-    got = with_previous(df, ["g"], order, ["id"], drop_first=True, num_partitions=5)
+    got = with_previous(df, ["g"], order, ["id"], drop_first=True, num_partitions=5,
+                        window_limit=limit)
     w = Window.partitionBy("g").orderBy(*order)
     rest = df.withColumn("rn", F.row_number().over(w)).filter("rn > 1")
     want = rest.select("g", "id", F.lag("id").over(w).alias("prev_id"))
@@ -43,10 +49,11 @@ def test_previous_after_dropping_first(spark):
         {(r.g, r.id, r.prev_id) for r in want.collect()}
 
 
-def test_group_ranks_match_window_functions(spark):
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_group_ranks_match_window_functions(spark, limit):
     df = spark.createDataFrame(_rows(), "g long, v long, id long")
     order = [F.col("v").asc_nulls_first(), F.col("id")]
-    got = group_ranks(df, ["g"], order, ["v"], buckets=4, num_partitions=11)
+    got = group_ranks(df, ["g"], order, ["v"], buckets=4, num_partitions=11, window_limit=limit)
     w_rank = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first())
     w_tile = Window.partitionBy("g").orderBy(*order)
     want = df.select("g", "id", F.percent_rank().over(w_rank).alias("pr"),
@@ -69,3 +76,17 @@ def test_hot_group_is_spread_over_partitions(spark):
     seq = numbered(df, ["g"], [F.col("v").asc_nulls_first(), F.col("id")], num_partitions=9)
     parts = seq.filter("g = 1").select("_part").distinct().count()
     assert parts >= 3
+
+
+@pytest.mark.parametrize("name", ["repeat_purchases", "repeat_purchases_all_gaps",
+                                  "repeat_gap_histogram", "spend_percentiles"])
+def test_reports_on_the_distributed_path(spark, monkeypatch, name):
+    """With every group treated as hot, the reports still equal their reference SQL."""
+    from ordercraft.operators import sequence
+    from ordercraft.plans.sql import reference_sql
+
+    from .compare import assert_same_rows, duck_connection, sf_dir
+    from .jobs import job
+    monkeypatch.setattr(sequence, "WINDOW_GROUP_LIMIT", 0)
+    root = sf_dir("sf0.01")
+    assert_same_rows(job(name)(spark, root), duck_connection(root), reference_sql(name))

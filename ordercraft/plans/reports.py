@@ -306,6 +306,18 @@ def summary_statistics(users: DataFrame, products: DataFrame, orders: DataFrame,
 
 # ---------------------------------------------------------------- entry points
 
+AUTO = "auto"
+
+
+def _export(spark: SparkSession, df: DataFrame, export_dir: str | None, name: str) -> None:
+    """Export ``df`` as CSV; ``AUTO`` picks a fresh folder under the shared folder."""
+    from ..session import new_workspace
+    from ..sources.export import export_csv
+    if export_dir is None:
+        return
+    export_csv(df, new_workspace(spark, f"{name}_csv") if export_dir == AUTO else export_dir)
+
+
 def run_orders_with_users(spark: SparkSession, root: str) -> DataFrame:
     s = Shop(spark, root)
     return orders_with_users(s.orders, s.users)
@@ -317,6 +329,7 @@ def run_order_item_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sales_by_user(spark: SparkSession, root: str, view: str = "v_user_spending") -> DataFrame:
+    """Publish per-user sales as a reporting view and return the view."""
     s = Shop(spark, root)
     result = sales_by_user(s.users, s.orders)
     result.createOrReplaceTempView(view)
@@ -324,13 +337,12 @@ def run_sales_by_user(spark: SparkSession, root: str, view: str = "v_user_spendi
 
 
 def run_top_products(spark: SparkSession, root: str, view: str = "v_top_products",
-                     export_dir: str | None = None) -> DataFrame:
-    from ..sources.export import export_csv
+                     export_dir: str | None = AUTO) -> DataFrame:
+    """Publish the product ranking as a view and a CSV export; returns the view."""
     s = Shop(spark, root)
     result = top_products(s.products, s.items)
     result.createOrReplaceTempView(view)
-    if export_dir:
-        export_csv(result, export_dir)
+    _export(spark, result, export_dir, "top_products")
     return spark.table(view)
 
 
@@ -340,12 +352,10 @@ def run_integrity_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_top_spenders_per_city(spark: SparkSession, root: str, k: int = 2,
-                              export_dir: str | None = None) -> DataFrame:
-    from ..sources.export import export_csv
+                              export_dir: str | None = AUTO) -> DataFrame:
     s = Shop(spark, root)
     result = top_spenders_per_city(s.users, s.orders, k)
-    if export_dir:
-        export_csv(result, export_dir)
+    _export(spark, result, export_dir, "top_spenders_per_city")
     return result
 
 
@@ -354,13 +364,11 @@ def run_year_revenue(spark: SparkSession, root: str, year: int = 2026) -> DataFr
 
 
 def run_daily_sales_kpi(spark: SparkSession, root: str, view: str = "v_sales_kpi_summary",
-                        export_dir: str | None = None) -> DataFrame:
-    """Publish the daily KPI as a view (and optionally a CSV export) and read it back."""
-    from ..sources.export import export_csv
+                        export_dir: str | None = AUTO) -> DataFrame:
+    """Publish the daily KPI as a view and a CSV export (NULL written as NULL); returns the view."""
     result = daily_sales_kpi(Shop(spark, root).orders)
     result.createOrReplaceTempView(view)
-    if export_dir:
-        export_csv(result, export_dir)
+    _export(spark, result, export_dir, "daily_sales_kpi")
     return spark.table(view)
 
 
@@ -382,11 +390,9 @@ def run_spend_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_repeat_purchases(spark: SparkSession, root: str,
-                         export_dir: str | None = None) -> DataFrame:
-    from ..sources.export import export_csv
+                         export_dir: str | None = AUTO) -> DataFrame:
     result = repeat_purchases(Shop(spark, root).orders)
-    if export_dir:
-        export_csv(result, export_dir)
+    _export(spark, result, export_dir, "repeat_purchases")
     return result
 
 

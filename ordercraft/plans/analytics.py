@@ -217,8 +217,26 @@ def unsold_products(products: DataFrame, items: DataFrame) -> DataFrame:
             .select("product_id", "name", "price"))
 
 
+def user_listing(users: DataFrame) -> DataFrame:
+    """Every user row as stored, by user_id: the shop's user listing."""
+    return users.orderBy("user_id")
+
+
+def product_listing(products: DataFrame) -> DataFrame:
+    """Every catalog row as stored, by product_id: the shop's product listing."""
+    return products.orderBy("product_id")
+
+
 # ---------------------------------------------------------------- entry points
 
+def run_user_listing(spark: SparkSession, root: str) -> DataFrame:
+    return user_listing(Shop(spark, root).users)
+
+
+def run_product_listing(spark: SparkSession, root: str) -> DataFrame:
+    return product_listing(Shop(spark, root).products)
+
+
 def run_monthly_revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
     s = Shop(spark, root)
     return monthly_revenue_by_city(s.users, s.orders)

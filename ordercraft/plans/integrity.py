@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators.integrity import (check_foreign_key, check_primary_key, check_rows,
                                    check_unique_collated)
 from ..sources.schemas import (DECLARED, FOREIGN_KEYS, MAX_LENGTH, POSITIVE, PRIMARY_KEY,
-                               REQUIRED, SHOP_TABLES)
+                               SHOP_TABLES)
 from ..sources.tables import Shop
 
 # Columns checked for NULL in each table: the key where it is referenced

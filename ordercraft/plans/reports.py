@@ -26,7 +26,6 @@ from ..functions.dates import as_date, day_of, ntz
 from ..functions.money import line_amount, mean_half_up
 from ..functions.text import collated, is_completed
 from ..operators.ranking import top_dense_rank
-from ..operators.spelling import with_canonical
 from ..sources.tables import Shop
 
 DEC20 = T.DecimalType(20, 2)

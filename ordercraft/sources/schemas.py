@@ -1,7 +1,8 @@
 """Declared schemas of the shop tables and the feeds.
 
-Keys are 64-bit, money is decimal(10,2), times are zone-less.  Required
-columns are listed separately because Parquet does not enforce NOT NULL.
+Keys are 64-bit, money is decimal(10,2), times are zone-less.  Parquet does
+not enforce NOT NULL, so required columns are checked by the integrity audit
+(``plans.integrity.NOT_NULL``).
 """
 
 from __future__ import annotations
@@ -78,14 +79,6 @@ DECLARED = {
 # The first column of each shop table is its key.
 PRIMARY_KEY = {name: DECLARED[name].fields[0].name for name in SHOP_TABLES}
 
-# Columns the schema declares NOT NULL (besides the keys).
-REQUIRED = {
-    "shop_users": ("username", "email"),
-    "shop_products": ("name", "price"),
-    "shop_orders": ("user_id",),
-    "shop_order_items": ("order_id", "product_id", "quantity", "unit_price"),
-}
-
 # Declared maximum lengths of bounded text columns.
 MAX_LENGTH = {
     "shop_users": {"username": 50, "email": 100},

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import decimal
 import math
 import os
 
 import duckdb
 
-from ordercraft.sources.schemas import DECLARED
 
 
 def data_dir() -> str:

@@ -14,9 +14,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 
 def misra_gries(df: DataFrame, col: str, counters: int) -> DataFrame:
-    """Per-partition summaries: rows (item, count) plus one (NULL, rows seen) row each."""
+    """Per-partition summaries: (item, n, false) rows plus one (NULL, rows seen, true) row."""
 
     def summarise(batches):
         kept: dict = {}
@@ -30,10 +32,10 @@ def misra_gries(df: DataFrame, col: str, counters: int) -> DataFrame:
                 # subtract the (k+1)-th largest count from all and drop non-positive ones
                 cut = sorted(kept.values(), reverse=True)[counters]
                 kept = {i: n - cut for i, n in kept.items() if n > cut}
-        rows = [(int(i), int(n)) for i, n in kept.items()] + [(None, seen)]
-        yield pd.DataFrame(rows, columns=["item", "n"]).astype({"n": "int64"})
+        rows = [(int(i), int(n), False) for i, n in kept.items()] + [(None, seen, True)]
+        yield pd.DataFrame(rows, columns=["item", "n", "is_total"]).astype({"n": "int64"})
 
-    return df.select(col).mapInPandas(summarise, "item bigint, n bigint")
+    return df.select(col).mapInPandas(summarise, "item bigint, n bigint, is_total boolean")
 
 
 def heavy_hitters(df: DataFrame, col: str, share: float, error: float) -> DataFrame:
@@ -44,9 +46,12 @@ def heavy_hitters(df: DataFrame, col: str, share: float, error: float) -> DataFr
     Columns: item, approx_count, total_rows.
     """
     counters = int(1.0 / error) + 1
-    summaries = misra_gries(df, col, counters)
-    merged = summaries.groupBy("item").agg(F.sum("n").alias("approx_count"))
-    total = merged.filter(F.col("item").isNull()).select(F.col("approx_count").alias("total_rows"))
-    items = merged.filter(F.col("item").isNotNull())
-    return (items.join(F.broadcast(total), how="inner")
-            .filter(F.col("approx_count") >= F.col("total_rows") * F.lit(share)))
+    # the summaries are small (at most k rows per partition); fixing them once
+    # lets the row total be read as a scalar without a second pass over the data
+    shared_dir(df.sparkSession)
+    summaries = misra_gries(df, col, counters).checkpoint(eager=True)
+    total = summaries.filter("is_total").agg(F.sum("n")).first()[0] or 0
+    merged = (summaries.filter(~F.col("is_total")).groupBy("item")
+              .agg(F.sum("n").alias("approx_count")))
+    return (merged.filter(F.col("approx_count") >= F.lit(total * share))
+            .withColumn("total_rows", F.lit(total).cast("bigint")))

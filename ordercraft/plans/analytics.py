@@ -33,7 +33,11 @@ def _by_canonical_city(per_user: DataFrame, users: DataFrame, *keys) -> DataFram
     """
     joined = per_user.join(users.select("user_id", "city"), "user_id")
     keyed = with_canonical(joined, "city", out="_city_group")
-    return keyed.groupBy("_city_group", *keys).agg(
+    # hash aggregate on binary keys first; the string minimum then runs over
+    # one row per (group, keys, spelling) only
+    per_spelling = keyed.groupBy("_city_group", *keys, "city").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    return per_spelling.groupBy("_city_group", *keys).agg(
         F.min("city").alias("city"),
         F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
 

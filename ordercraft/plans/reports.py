@@ -283,9 +283,11 @@ def summary_statistics(users: DataFrame, products: DataFrame, orders: DataFrame,
                        database_name: str = "shop") -> DataFrame:
     """One row of headline figures; each table is scanned once."""
     done = is_completed("status")
+    from ..operators.spelling import spelling_groups
+    cities = spelling_groups(users.select("city"), "city", "users")
     parts = [
-        users.agg(F.count(F.lit(1)).alias("total_users"),
-                  F.countDistinct(collated("city")).alias("total_cities")),
+        cities.agg(F.sum("users").alias("total_users"),
+                   F.countDistinct("canonical").alias("total_cities")),
         products.agg(F.count(F.lit(1)).alias("total_products")),
         orders.agg(F.count(F.lit(1)).alias("total_orders"),
                    F.sum(F.when(done, F.col("amount"))).alias("total_revenue"),

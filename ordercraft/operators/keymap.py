@@ -54,9 +54,11 @@ def resolve_key_changes(changes: DataFrame, key_sets: dict[str, DataFrame]) -> D
     holding that table's current keys.
     """
     labels = key_components(changes)
+    # stream each table's keys against the (small) set of keys the changes name
     present = reduce(DataFrame.unionByName, [
-        labels.filter(F.col("table_name") == t).join(
-            keys.select("key").distinct(), "key", "left_semi").select("table_name", "key")
+        keys.select("key").join(labels.filter(F.col("table_name") == t).select("key"),
+                                "key", "left_semi").distinct()
+        .select(F.lit(t).alias("table_name"), "key")
         for t, keys in key_sets.items()]).withColumn("present", F.lit(True))
     nodes = (labels.join(present, ["table_name", "key"], "left")
              .select("table_name", "label", F.lit("key").alias("kind"),

@@ -54,7 +54,11 @@ def _present(field: str) -> Column:
 
 def check_intake(intake: DataFrame, users: DataFrame) -> DataFrame:
     """Intake rows with ``_violations`` (array of (rule, column)) and parsed values."""
-    known = users.select("user_id").dropDuplicates().withColumn("_known", F.lit(True))
+    # only the feed's user ids are looked up: the users table is streamed
+    # against that (small) set instead of being de-duplicated whole
+    wanted = intake.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
+    known = (users.select("user_id").join(wanted, "user_id").distinct()
+             .withColumn("_known", F.lit(True)))
     rows = intake.join(known, "user_id", "left")
     parsed_date = parse_order_time(F.col("order_date"))
     trimmed = F.trim(F.col("amount"))

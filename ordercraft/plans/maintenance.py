@@ -86,8 +86,10 @@ def judge_delete_requests(requests: DataFrame, users: DataFrame, products: DataF
 
     def flags(table, keys: DataFrame, blockers: DataFrame | None):
         t = targets.filter(F.col("table_name") == table)
-        found = t.join(keys.select(F.col(keys.columns[0]).alias("target_key")).distinct(),
-                       "target_key", "left_semi").withColumn("_exists", F.lit(True))
+        # stream the table's keys against the (small) requested keys
+        found = (keys.select(F.col(keys.columns[0]).alias("target_key"))
+                 .join(t.select("target_key"), "target_key", "left_semi").distinct()
+                 .withColumn("_exists", F.lit(True)))
         out = t.join(found.select("target_key", "_exists"), "target_key", "left")
         if blockers is not None:
             held = (blockers.select(F.col(blockers.columns[0]).alias("target_key"))

@@ -2,6 +2,8 @@
 
 from decimal import Decimal as D
 
+import pytest
+
 from ordercraft.operators.keymap import resolve_key_changes
 from ordercraft.plans import integrity, maintenance
 
@@ -103,3 +105,35 @@ def test_key_changes_apply_in_sequence_with_chains_and_collisions(spark):
     got = {tuple(r) for r in resolve_key_changes(ch, keys).collect()}
     assert got == {("shop_users", 1, 6, 2), ("shop_users", 3, 1, 1), ("shop_users", 2, 3, 1),
                    ("shop_products", 1, 2, 1)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_key_changes_match_sequential_replay(spark, scratch, scale):
+    """The component-parallel resolution equals a plain sequential replay of all changes."""
+    import duckdb
+
+    from ordercraft.sources.snapshots import read_latest
+
+    from .compare import sf_dir
+    from .jobs import job
+    root = sf_dir(scale)
+    got = sorted(tuple(r) for r in job("remap_keys_cascade")(spark, root, scratch).collect())
+    changes = duckdb.sql(f"select table_name, old_key, new_key from '{root}/key_changes.parquet' "
+                         "order by change_id").fetchall()
+    live = {t: {r[0] for r in duckdb.sql(f"select {k} from '{root}/{t}.parquet'").fetchall()}
+            for t, k in [("shop_users", "user_id"), ("shop_products", "product_id"),
+                         ("shop_orders", "order_id")]}
+    origin, hops = {t: {} for t in live}, {t: {} for t in live}
+    for t, old, new in changes:
+        if t in live and old in live[t] and new not in live[t]:
+            live[t].discard(old)
+            live[t].add(new)
+            origin[t][new] = origin[t].pop(old, old)
+            hops[t][new] = hops[t].pop(old, 0) + 1
+    want = sorted((t, o, k, hops[t][k]) for t in live for k, o in origin[t].items() if o != k)
+    assert got == want
+    # references follow their keys: no order line points at a renamed order id
+    renamed_orders = {o for t, o, k, _ in want if t == "shop_orders"} - \
+        {k for t, o, k, _ in want if t == "shop_orders"}
+    lines = read_latest(spark, scratch, "shop_order_items")
+    assert lines.filter(lines.order_id.isin(list(renamed_orders) or [-1])).count() == 0

@@ -99,7 +99,9 @@ def cohort_retention(users: DataFrame, orders: DataFrame) -> DataFrame:
                             + F.month("order_month") - F.month("cohort_month")).cast("int"))
                .filter(F.col("month_offset") >= 0)
                .groupBy("cohort_month", "month_offset")
-               .agg(F.countDistinct("user_id").alias("active_users")))
+               # (user, order month) pairs are already distinct and a user has one
+               # cohort, so counting rows counts distinct users
+               .agg(F.count(F.lit(1)).alias("active_users")))
     return (offsets.join(sizes, "cohort_month")
             .select("cohort_month", "month_offset", "cohort_size", "active_users"))
 

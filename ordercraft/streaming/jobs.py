@@ -7,12 +7,18 @@ product), which is bounded by calendar, user and catalog size, not by rows.
 Spark checkpoints the source offsets and the aggregate state under
 ``<base>/checkpoints``; each micro-batch upserts its changed keys into an
 ``UpsertLog``, so a restart resumes without losing or double-counting rows.
+
+Every job comes in three parts: ``start_<job>`` starts the streaming query
+with any trigger (for continuous operation), ``<job>_table`` reads the
+maintained table, and ``<job>`` catches up with everything available and
+returns the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import day_of
 from ..functions.money import line_amount, mean_half_up
@@ -21,7 +27,7 @@ from ..plans.intake import appended_orders, load_order_intake
 from ..sources.schemas import DECLARED
 from ..sources.snapshots import path_exists
 from ..sources.tables import Shop
-from .sinks import UpsertLog, run_to_end
+from .sinks import UpsertLog, start_stream
 from .sources import stream_table
 
 
@@ -32,97 +38,149 @@ def _base(spark: SparkSession, base: str | None, name: str) -> str:
 
 # ---------------------------------------------------------------- daily KPI
 
-def daily_kpi_state(orders: DataFrame) -> DataFrame:
-    return (orders.filter(is_completed("status"))
-            .groupBy(day_of("order_date").alias("report_date"))
-            .agg(F.count(F.lit(1)).alias("total_daily_orders"),
-                 F.sum("amount").alias("total_revenue"),
-                 F.count("amount").alias("amounts")))
+def _kpi_log(base: str) -> UpsertLog:
+    return UpsertLog(f"{base}/daily_kpi", ["report_date"])
+
+
+def start_daily_kpi(spark: SparkSession, root: str, base: str, trigger: dict | None = None,
+                    max_files_per_trigger: int | None = None) -> StreamingQuery:
+    orders = stream_table(spark, root, "shop_orders", max_files_per_trigger)
+    state = (orders.filter(is_completed("status"))
+             .groupBy(day_of("order_date").alias("report_date"))
+             .agg(F.count(F.lit(1)).alias("total_daily_orders"),
+                  F.sum("amount").alias("total_revenue"),
+                  F.count("amount").alias("amounts")))
+    return start_stream(state, _kpi_log(base).write_batch, f"{base}/checkpoints/daily_kpi",
+                        trigger=trigger)
+
+
+def daily_kpi_table(spark: SparkSession, base: str) -> DataFrame:
+    cur = _kpi_log(base).current(spark, "report_date date, total_daily_orders bigint, "
+                                        "total_revenue decimal(20,2), amounts bigint")
+    return cur.select("report_date", "total_daily_orders", "total_revenue",
+                      mean_half_up(F.col("total_revenue"), F.col("amounts")).alias("average_order_value"))
 
 
 def stream_daily_kpi(spark: SparkSession, root: str, base: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the daily completed-order KPI current; returns the table after catching up."""
     base = _base(spark, base, "stream_daily_kpi")
-    log = UpsertLog(f"{base}/daily_kpi", ["report_date"])
-    stream = daily_kpi_state(stream_table(spark, root, "shop_orders", max_files_per_trigger))
-    run_to_end(stream, log.write_batch, f"{base}/checkpoints/daily_kpi")
-    cur = log.current(spark, "report_date date, total_daily_orders bigint, "
-                             "total_revenue decimal(20,2), amounts bigint")
-    return cur.select("report_date", "total_daily_orders", "total_revenue",
-                      mean_half_up(F.col("total_revenue"), F.col("amounts")).alias("average_order_value"))
+    start_daily_kpi(spark, root, base, None, max_files_per_trigger).awaitTermination()
+    return daily_kpi_table(spark, base)
 
 
 # ---------------------------------------------------------------- user spend
 
+def _spend_log(base: str) -> UpsertLog:
+    return UpsertLog(f"{base}/user_spend", ["user_id"])
+
+
+def start_user_spend(spark: SparkSession, root: str, base: str, trigger: dict | None = None,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    state = (stream_table(spark, root, "shop_orders", max_files_per_trigger)
+             .filter(is_completed("status")).groupBy("user_id")
+             .agg(F.count(F.lit(1)).alias("completed_orders"),
+                  F.sum("amount").alias("completed_spend")))
+    return start_stream(state, _spend_log(base).write_batch, f"{base}/checkpoints/user_spend",
+                        trigger=trigger)
+
+
+def user_spend_table(spark: SparkSession, base: str) -> DataFrame:
+    return _spend_log(base).current(
+        spark, "user_id bigint, completed_orders bigint, completed_spend decimal(20,2)")
+
+
 def stream_user_spend(spark: SparkSession, root: str, base: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep every buyer's completed order count and spend current."""
     base = _base(spark, base, "stream_user_spend")
-    log = UpsertLog(f"{base}/user_spend", ["user_id"])
-    stream = (stream_table(spark, root, "shop_orders", max_files_per_trigger)
-              .filter(is_completed("status")).groupBy("user_id")
-              .agg(F.count(F.lit(1)).alias("completed_orders"),
-                   F.sum("amount").alias("completed_spend")))
-    run_to_end(stream, log.write_batch, f"{base}/checkpoints/user_spend")
-    return log.current(spark, "user_id bigint, completed_orders bigint, completed_spend decimal(20,2)")
+    start_user_spend(spark, root, base, None, max_files_per_trigger).awaitTermination()
+    return user_spend_table(spark, base)
 
 
 # ---------------------------------------------------------------- product sales
 
+def _product_log(base: str) -> UpsertLog:
+    return UpsertLog(f"{base}/product_sales", ["product_id"])
+
+
+def start_product_sales(spark: SparkSession, root: str, base: str, trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    state = (stream_table(spark, root, "shop_order_items", max_files_per_trigger)
+             .groupBy("product_id")
+             .agg(F.sum("quantity").alias("total_quantity_sold"),
+                  F.sum(line_amount()).alias("total_revenue")))
+    return start_stream(state, _product_log(base).write_batch, f"{base}/checkpoints/product_sales",
+                        trigger=trigger)
+
+
+def product_sales_table(spark: SparkSession, base: str) -> DataFrame:
+    return _product_log(base).current(
+        spark, "product_id bigint, total_quantity_sold bigint, total_revenue decimal(31,2)")
+
+
 def stream_product_sales(spark: SparkSession, root: str, base: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep units sold and exact line revenue per product current."""
     base = _base(spark, base, "stream_product_sales")
-    log = UpsertLog(f"{base}/product_sales", ["product_id"])
-    stream = (stream_table(spark, root, "shop_order_items", max_files_per_trigger)
-              .groupBy("product_id")
-              .agg(F.sum("quantity").alias("total_quantity_sold"),
-                   F.sum(line_amount()).alias("total_revenue")))
-    run_to_end(stream, log.write_batch, f"{base}/checkpoints/product_sales")
-    return log.current(spark, "product_id bigint, total_quantity_sold bigint, total_revenue decimal(31,2)")
+    start_product_sales(spark, root, base, None, max_files_per_trigger).awaitTermination()
+    return product_sales_table(spark, base)
 
 
 # ---------------------------------------------------------------- hourly orders
 
+def _hourly_log(base: str) -> UpsertLog:
+    return UpsertLog(f"{base}/hourly_orders", ["window_start", "status"])
+
+
+def start_hourly_orders(spark: SparkSession, root: str, base: str, trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    state = (stream_table(spark, root, "shop_orders", max_files_per_trigger)
+             .filter(F.col("order_date").isNotNull())
+             .groupBy(F.window("order_date", "1 hour").start.alias("window_start"), "status")
+             .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")))
+    return start_stream(state, _hourly_log(base).write_batch, f"{base}/checkpoints/hourly_orders",
+                        trigger=trigger)
+
+
+def hourly_orders_table(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly rows per status class; spellings merge over the distinct raw statuses only."""
+    raw = _hourly_log(base).current(spark, "window_start timestamp_ntz, status string, "
+                                           "orders bigint, amount decimal(20,2)")
+    keys = raw.select("status").distinct().withColumn("status_key", status_key_of("status"))
+    return (raw.join(keys, raw["status"].eqNullSafe(keys["status"]), "left")
+            .groupBy("window_start", "status_key")
+            .agg(F.sum("orders").alias("orders"),
+                 F.sum("amount").cast("decimal(20,2)").alias("amount")))
+
+
 def stream_hourly_orders(spark: SparkSession, root: str, base: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly order counts and amounts per status class.
 
     The stream keeps state per (hour, raw status), a hash aggregate on the
     binary value; status spellings are merged into ``status_key`` when the
-    table is read, over the few distinct spellings only.
+    table is read.
     """
     base = _base(spark, base, "stream_hourly_orders")
-    log = UpsertLog(f"{base}/hourly_orders", ["window_start", "status"])
-    stream = (stream_table(spark, root, "shop_orders", max_files_per_trigger)
-              .filter(F.col("order_date").isNotNull())
-              .groupBy(F.window("order_date", "1 hour").start.alias("window_start"), "status")
-              .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")))
-    run_to_end(stream, log.write_batch, f"{base}/checkpoints/hourly_orders")
-    raw = log.current(spark, "window_start timestamp_ntz, status string, orders bigint, "
-                             "amount decimal(20,2)")
-    keys = raw.select("status").distinct().withColumn("status_key", status_key_of("status"))
-    return (raw.join(keys, raw["status"].eqNullSafe(keys["status"]), "left")
-            .groupBy("window_start", "status_key")
-            .agg(F.sum("orders").alias("orders"),
-                 F.sum("amount").cast("decimal(20,2)").alias("amount")))
+    start_hourly_orders(spark, root, base, None, max_files_per_trigger).awaitTermination()
+    return hourly_orders_table(spark, base)
 
 
 # ---------------------------------------------------------------- city updates
 
-def stream_city_updates_merge(spark: SparkSession, root: str, base: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge streamed city changes into users; a late older change never wins.
+def _users_log(base: str) -> UpsertLog:
+    return UpsertLog(f"{base}/changed_users", ["user_id"])
 
-    State keeps each user's winning update (latest updated_at, then largest
-    update_id), so arrival order cannot change the result.  Each micro-batch
-    upserts the changed users' full rows; the users table is the stored
-    users overridden by the log.
-    """
-    base = _base(spark, base, "stream_city_updates")
+
+def start_city_updates_merge(spark: SparkSession, root: str, base: str,
+                             trigger: dict | None = None,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """State keeps each user's winning update (latest updated_at, then largest
+    update_id), so arrival order cannot change the result; each micro-batch
+    upserts the changed users' full rows."""
     users = Shop(spark, root).users
-    log = UpsertLog(f"{base}/changed_users", ["user_id"])
+    log = _users_log(base)
     winners = (stream_table(spark, root, "city_updates", max_files_per_trigger)
                .groupBy("user_id")
                .agg(F.max(F.struct("updated_at", "update_id", "city")).alias("w")))
@@ -132,50 +190,70 @@ def stream_city_updates_merge(spark: SparkSession, root: str, base: str | None =
                 .select(*DECLARED["shop_users"].fieldNames()))
         log.write_batch(rows, batch_id)
 
-    run_to_end(winners, upsert, f"{base}/checkpoints/city_updates")
-    changed = log.current(spark, "user_id bigint, username string, email string, "
-                                 "created_at timestamp_ntz, city string")
+    return start_stream(winners, upsert, f"{base}/checkpoints/city_updates", trigger=trigger)
+
+
+def merged_users_table(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """The stored users overridden by the changed rows in the log."""
+    users = Shop(spark, root).users
+    changed = _users_log(base).current(spark, "user_id bigint, username string, email string, "
+                                              "created_at timestamp_ntz, city string")
     renamed = changed.select(F.col("user_id").alias("_uid"), F.col("city").alias("_city"))
     return (users.join(renamed, users["user_id"] == renamed["_uid"], "left")
             .select("user_id", "username", "email", "created_at",
                     F.when(F.col("_uid").isNotNull(), F.col("_city")).otherwise(F.col("city")).alias("city")))
 
 
+def stream_city_updates_merge(spark: SparkSession, root: str, base: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge streamed city changes into users; a late older change never wins."""
+    base = _base(spark, base, "stream_city_updates")
+    start_city_updates_merge(spark, root, base, None, max_files_per_trigger).awaitTermination()
+    return merged_users_table(spark, root, base)
+
+
 # ---------------------------------------------------------------- intake loader
 
-def stream_intake_loader(spark: SparkSession, root: str, base: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Validate and append intake batches as their rows stream in.
-
-    Rows are staged per micro-batch.  The feed delivers batches in batch_id
-    order without overlap, so a batch is complete once a row of a later batch
-    has arrived, and every batch is complete when the feed has been read to
-    its end.  Complete batches go through the resumable loader, which skips
-    batches already appended or quarantined; a replayed micro-batch therefore
-    appends nothing twice.
-    """
-    base = _base(spark, base, "stream_intake")
-    s = Shop(spark, root)
+def _load_complete(spark: SparkSession, root: str, base: str, final: bool) -> None:
+    """Load staged batches that are complete (all of them when ``final``)."""
     staging = f"{base}/staging"
+    if not path_exists(spark, staging):
+        return
+    s = Shop(spark, root)
+    rows = spark.read.schema(DECLARED["order_intake"]).parquet(staging)
+    if not final:
+        last = rows.agg(F.max("batch_id")).first()[0]
+        rows = rows.filter(F.col("batch_id") < F.lit(last))
+    load_order_intake(rows, s.users, s.orders, base)
 
-    def staged() -> DataFrame:
-        return spark.read.schema(DECLARED["order_intake"]).parquet(staging)
 
-    def load_complete(final: bool) -> None:
-        if not path_exists(spark, staging):
-            return
-        rows = staged()
-        if not final:
-            last = rows.agg(F.max("batch_id")).first()[0]
-            rows = rows.filter(F.col("batch_id") < F.lit(last))
-        load_order_intake(rows, s.users, s.orders, base)
+def start_intake_loader(spark: SparkSession, root: str, base: str, trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Stage intake rows per micro-batch and load every batch that is complete.
 
+    The feed delivers batches in batch_id order without overlap, so a batch is
+    complete once a row of a later batch has arrived.  Loading goes through
+    the resumable loader, which skips batches already appended or
+    quarantined, so a replayed micro-batch appends nothing twice.
+    """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staging}/_batch={int(batch_id)}")
-        load_complete(final=False)
+        batch.write.mode("overwrite").parquet(f"{base}/staging/_batch={int(batch_id)}")
+        _load_complete(spark, root, base, final=False)
 
     stream = stream_table(spark, root, "order_intake", max_files_per_trigger)
-    run_to_end(stream, on_batch, f"{base}/checkpoints/intake", output_mode="append")
-    load_complete(final=True)
+    return start_stream(stream, on_batch, f"{base}/checkpoints/intake", output_mode="append",
+                        trigger=trigger)
+
+
+def finish_intake_feed(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """At the end of the feed every staged batch is complete: load the rest."""
+    _load_complete(spark, root, base, final=True)
     return appended_orders(spark, base)
 
+
+def stream_intake_loader(spark: SparkSession, root: str, base: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Validate and append intake batches as their rows stream in; returns appended rows."""
+    base = _base(spark, base, "stream_intake")
+    start_intake_loader(spark, root, base, None, max_files_per_trigger).awaitTermination()
+    return finish_intake_feed(spark, root, base)

@@ -3,45 +3,89 @@
 Each micro-batch writes the rows it changed into its own folder
 ``<path>/_batch=<id>`` with overwrite, so a micro-batch replayed after a
 failure rewrites exactly the same folder instead of adding rows.  The
-current table is, per key, the row from the highest batch id; ``compact``
-folds the log into one snapshot when it grows long.
+current table is, per key, the row from the highest batch id.  ``compact``
+writes the current table as a snapshot covering every batch so far; later
+reads start from the newest snapshot and only scan newer batch folders
+(partition pruning on ``_batch``).  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.snapshots import path_exists
+from ..sources.snapshots import committed_snapshots, path_exists
 
 
 class UpsertLog:
     def __init__(self, path: str, key_cols):
         self.path = path.rstrip("/")
         self.key_cols = list(key_cols)
+        self.compacted = f"{self.path}__compacted"
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         (changed.write.mode("overwrite")
          .parquet(f"{self.path}/_batch={int(batch_id)}"))
 
+    def _latest_snapshot(self, spark: SparkSession):
+        snaps = committed_snapshots(spark, self.compacted, "table")
+        if not snaps:
+            return None, -1
+        upto = int(snaps[-1].rsplit("upto=", 1)[1])
+        return spark.read.parquet(snaps[-1]), upto
+
+    def _log_rows(self, spark: SparkSession) -> DataFrame | None:
+        snapshot, upto = self._latest_snapshot(spark)
+        rows = None
+        if path_exists(spark, self.path):
+            rows = spark.read.parquet(self.path).filter(F.col("_batch") > F.lit(upto))
+        if snapshot is not None:
+            rows = snapshot if rows is None else snapshot.unionByName(rows)
+        return rows
+
     def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """Latest row per key (empty with ``schema`` when nothing was written)."""
-        if not path_exists(spark, self.path):
+        log = self._log_rows(spark)
+        if log is None:
             if schema is None:
                 raise FileNotFoundError(self.path)
             return spark.createDataFrame([], schema)
-        log = spark.read.parquet(self.path)
         values = [c for c in log.columns if c not in self.key_cols and c != "_batch"]
         latest = log.groupBy(*self.key_cols).agg(
             F.max(F.struct(F.col("_batch"), *[F.col(c) for c in values])).alias("_row"))
         return latest.select(*self.key_cols, *[F.col(f"_row.{c}").alias(c) for c in values])
 
+    def compact(self, spark: SparkSession) -> str | None:
+        """Write the current table as a snapshot covering all batches written so far."""
+        log = self._log_rows(spark)
+        if log is None:
+            return None
+        upto = log.agg(F.max("_batch")).first()[0]
+        values = [c for c in log.columns if c not in self.key_cols and c != "_batch"]
+        latest = log.groupBy(*self.key_cols).agg(
+            F.max(F.struct(F.col("_batch"), *[F.col(c) for c in values])).alias("_row"))
+        table = latest.select(*self.key_cols, "_row.*")
+        target = f"{self.compacted}/table/upto={int(upto):012d}"
+        table.write.mode("overwrite").parquet(target)
+        return target
+
+
+def start_stream(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update",
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Start ``stream`` into a foreachBatch ``sink`` with a checkpoint.
+
+    ``trigger`` takes ``DataStreamWriter.trigger`` keywords, for example
+    ``{"processingTime": "1 minute"}``; by default everything available is
+    processed and the query stops.
+    """
+    return (stream.writeStream.outputMode(output_mode)
+            .foreachBatch(sink)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
+
 
 def run_to_end(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update") -> None:
     """Process everything available now, resuming from ``checkpoint``, then stop."""
-    query = (stream.writeStream.outputMode(output_mode)
-             .foreachBatch(sink)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    start_stream(stream, sink, checkpoint, output_mode).awaitTermination()

@@ -94,3 +94,29 @@ def test_product_and_user_streams_match_batch(spark, scratch):
     want = (reports.completed_orders(Shop(spark, src).orders).groupBy("user_id")
             .agg({"*": "count", "amount": "sum"}))
     assert rows_of(spend) == rows_of(want.select("user_id", "count(1)", "sum(amount)"))
+
+
+def test_upsert_log_compaction_keeps_the_table(spark, scratch):
+    from ordercraft.streaming.sinks import UpsertLog
+    log = UpsertLog(os.path.join(scratch, "log"), ["k"])
+    log.write_batch(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), 0)
+    log.write_batch(spark.createDataFrame([(2, "c")], "k long, v string"), 1)
+    before = rows_of(log.current(spark))
+    assert before == [(1, "a"), (2, "c")]
+    log.compact(spark)
+    batch = spark.createDataFrame([(1, "d"), (3, "e")], "k long, v string")
+    log.write_batch(batch, 2)
+    log.write_batch(batch, 2)  # the same micro-batch replayed after a failure
+    log.write_batch(spark.createDataFrame([(3, "f")], "k long, v string"), 3)
+    assert rows_of(log.current(spark)) == [(1, "d"), (2, "c"), (3, "f")]
+    log.compact(spark)
+    assert rows_of(log.current(spark)) == [(1, "d"), (2, "c"), (3, "f")]
+
+
+def test_continuous_trigger_then_stop(spark, scratch):
+    src = sf_dir("sf0.001")
+    query = jobs.start_product_sales(spark, src, scratch, trigger={"processingTime": "1 second"})
+    query.processAllAvailable()
+    query.stop()
+    assert rows_of(jobs.product_sales_table(spark, scratch)) == \
+        rows_of(reports.product_sales(Shop(spark, src).items))

@@ -13,6 +13,7 @@ T0 = dt.datetime(2026, 10, 1, 12, 0, 0)
 
 
 def _intake(spark, rows):
+    """Feed rows made up for the tests, some deliberately malformed."""
     return spark.createDataFrame(
         [(i, b, u, d, s, a, p, T0) for i, b, u, d, s, a, p in rows], DECLARED["order_intake"])
 

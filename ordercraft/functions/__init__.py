@@ -1,12 +1,12 @@
 """Column expressions shared by the jobs (all JVM-side built-ins)."""
 
-from .text import (COLLATION, collated, is_completed, status_key_of,
-                   strip_accents_udf, tokens, STOP_WORDS, TOKEN_PATTERN)
+from .text import (COLLATION, collated, is_completed, is_index_token, status_key_of,
+                   strip_accents_udf, token_rows, STOP_WORDS, TOKEN_PATTERN)
 from .money import mean_half_up, line_amount
 from .dates import day_of, ntz, month_start
 
 __all__ = [
-    "COLLATION", "collated", "is_completed", "status_key_of", "strip_accents_udf",
-    "tokens", "STOP_WORDS", "TOKEN_PATTERN", "mean_half_up", "line_amount",
+    "COLLATION", "collated", "is_completed", "is_index_token", "status_key_of",
+    "strip_accents_udf", "token_rows", "STOP_WORDS", "TOKEN_PATTERN", "mean_half_up", "line_amount",
     "day_of", "ntz", "month_start",
 ]

@@ -71,13 +71,20 @@ STOP_WORDS = (
 )
 
 
-def tokens(text) -> Column:
-    """Array of lower-cased index tokens of a text column (NULL stays NULL)."""
-    c = F.col(text) if isinstance(text, str) else text
-    runs = F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), 0)
-    lowered = F.transform(runs, lambda t: F.lower(t))
-    stop = F.array(*[F.lit(w) for w in STOP_WORDS])
-    return F.filter(
-        lowered,
-        lambda t: (F.char_length(t) >= MIN_TOKEN) & (F.char_length(t) <= MAX_TOKEN)
-        & ~F.array_contains(stop, t))
+def is_index_token(term) -> Column:
+    """True for a lower-cased run that the index keeps (length 3-84, not a stop word)."""
+    t = F.col(term) if isinstance(term, str) else term
+    return ((F.char_length(t) >= MIN_TOKEN) & (F.char_length(t) <= MAX_TOKEN)
+            & ~t.isin(*STOP_WORDS))
+
+
+def token_rows(df, id_col: str, text_col: str, term: str = "term"):
+    """One (id, term) row per index token occurrence of ``text_col``.
+
+    Runs are exploded first and filtered as rows, so lower-casing and the
+    token rules are plain expressions inside whole-stage code generation.
+    NULL texts yield no rows.
+    """
+    runs = df.select(id_col, F.explode(F.regexp_extract_all(F.col(text_col), F.lit(TOKEN_PATTERN), 0))
+                     .alias("_run"))
+    return runs.select(id_col, F.lower("_run").alias(term)).filter(is_index_token(term))

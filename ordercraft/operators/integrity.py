@@ -56,7 +56,7 @@ def check_rows(df: DataFrame, table: str, key: str, required=(), positive=(),
         failures.append(F.when(F.char_length(c) > n, F.struct(F.lit("domain").alias("r"), F.lit(c).alias("c"))))
     if not failures:
         return df.sparkSession.createDataFrame([], "table_name string, rule string, column_name string, row_key bigint")
-    failed = F.filter(F.array(*failures), lambda x: x.isNotNull())
+    failed = F.array_compact(F.array(*failures))
     exploded = df.select(F.col(key).alias("_key"), F.explode(failed).alias("_f"))
     return exploded.select(F.lit(table).alias("table_name"), F.col("_f.r").alias("rule"),
                            F.col("_f.c").alias("column_name"), F.col("_key").cast("bigint").alias("row_key"))

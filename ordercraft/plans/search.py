@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import tokens
+from ..functions.text import token_rows
 from ..operators.joins import broadcast_if_small
 from ..operators.ranking import top_rows
 from ..sources.tables import Shop
@@ -25,8 +25,7 @@ from ..sources.tables import Shop
 
 def build_postings(products: DataFrame) -> DataFrame:
     """(term, product_id, tf) for every token of every non-NULL description."""
-    words = (products.filter(F.col("description").isNotNull())
-             .select("product_id", F.explode(tokens("description")).alias("term")))
+    words = token_rows(products.filter(F.col("description").isNotNull()), "product_id", "description")
     return words.groupBy("term", "product_id").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -44,8 +43,7 @@ def described_products(products: DataFrame) -> int:
 def query_tokens(queries: DataFrame, id_col: str = "term_id",
                  text_col: str = "query_text") -> DataFrame:
     """Distinct (query id, term) pairs; queries without tokens yield none."""
-    return (queries.select(id_col, F.explode(tokens(text_col)).alias("term"))
-            .distinct())
+    return token_rows(queries, id_col, text_col).distinct()
 
 
 def score_queries(terms: DataFrame, postings: DataFrame, n_docs: int,
@@ -80,12 +78,9 @@ def search_top_products(search_terms: DataFrame, products: DataFrame, k: int = 1
 def query_postings(products: DataFrame, terms: list[str]) -> DataFrame:
     """Postings restricted to ``terms``: descriptions are tokenized and only
     query terms are exploded, so no vocabulary-wide shuffle is needed."""
-    wanted = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
-    words = (products.filter(F.col("description").isNotNull())
-             .select("product_id", F.explode(F.filter(tokens("description"),
-                                                      lambda t: F.array_contains(wanted, t)))
-                     .alias("term")))
-    return words.groupBy("term", "product_id").agg(F.count(F.lit(1)).alias("tf"))
+    words = token_rows(products.filter(F.col("description").isNotNull()), "product_id", "description")
+    return (words.filter(F.col("term").isin(*terms) if terms else F.lit(False))
+            .groupBy("term", "product_id").agg(F.count(F.lit(1)).alias("tf")))
 
 
 def product_search(products: DataFrame, query: str = "wireless",

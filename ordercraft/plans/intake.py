@@ -15,9 +15,13 @@ for omitted fields (order_date = received_at, status = 'pending', amount =
 NULL; a present NULL stays NULL) and are numbered as new orders after the
 current maximum order_id, in (batch_id, intake_id) order.
 
-Loads are resumable: every run writes its appended rows and its quarantine
-rows into new folders that only count once Spark has committed them, and a
-rerun skips batches already present in either.
+Loads are resumable.  Every run writes its quarantine rows, its appended
+rows and finally a ledger of the batches it judged, each into a folder named
+by the run.  The ledger is the commit marker: a run counts only once its
+ledger is committed, so a run interrupted earlier is invisible and is simply
+done again by the next run, and a rerun skips every batch in a committed
+ledger.  The ledger has one row per batch, so finding pending batches stays
+cheap however many orders were appended.
 """
 
 from __future__ import annotations
@@ -126,27 +130,37 @@ def intake_batch_outcomes(intake: DataFrame, users: DataFrame, orders: DataFrame
 
 # ---------------------------------------------------------------- resumable load
 
-def _read_committed(spark: SparkSession, base: str, table: str, schema: str) -> DataFrame | None:
-    paths = committed_snapshots(spark, base, table)
-    if not paths:
-        return None
-    return spark.read.schema(schema).parquet(*paths)
-
-
 APPENDED_SCHEMA = ("order_id bigint, intake_id bigint, batch_id bigint, user_id bigint, "
                    "order_date timestamp_ntz, status string, amount decimal(10,2)")
 QUARANTINE_SCHEMA = "batch_id bigint, intake_id bigint, rule string, column_name string"
+LEDGER_SCHEMA = "batch_id bigint, rows bigint, bad_rows bigint, accepted boolean"
+
+
+def committed_runs(spark: SparkSession, base: str) -> list[str]:
+    """Run ids whose batch ledger is committed, oldest first."""
+    return [p.rstrip("/").rsplit("/", 1)[1] for p in committed_snapshots(spark, base, "intake_batches")]
+
+
+def _read_runs(spark: SparkSession, base: str, table: str, schema: str) -> DataFrame:
+    runs = committed_runs(spark, base)
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{base.rstrip('/')}/{table}/{r}" for r in runs])
 
 
 def appended_orders(spark: SparkSession, base: str) -> DataFrame:
     """All rows appended by committed loads under ``base`` (empty if none)."""
-    done = _read_committed(spark, base, "appended_orders", APPENDED_SCHEMA)
-    return done if done is not None else spark.createDataFrame([], APPENDED_SCHEMA)
+    return _read_runs(spark, base, "appended_orders", APPENDED_SCHEMA)
 
 
 def quarantined(spark: SparkSession, base: str) -> DataFrame:
-    done = _read_committed(spark, base, "intake_quarantine", QUARANTINE_SCHEMA)
-    return done if done is not None else spark.createDataFrame([], QUARANTINE_SCHEMA)
+    """Violations of every batch rejected by a committed load."""
+    return _read_runs(spark, base, "intake_quarantine", QUARANTINE_SCHEMA)
+
+
+def judged_batches(spark: SparkSession, base: str) -> DataFrame:
+    """(batch_id, rows, bad_rows, accepted) of every batch a committed load judged."""
+    return _read_runs(spark, base, "intake_batches", LEDGER_SCHEMA)
 
 
 def orders_after_load(orders: DataFrame, base: str) -> DataFrame:
@@ -164,17 +178,19 @@ def load_order_intake(intake: DataFrame, users: DataFrame, orders: DataFrame, ba
     before anything is written.  Returns all rows appended under ``base``.
     """
     spark = intake.sparkSession
-    done = (appended_orders(spark, base).select("batch_id")
-            .unionByName(quarantined(spark, base).select("batch_id")).distinct())
+    done = judged_batches(spark, base).select("batch_id")
     pending = intake.join(done, "batch_id", "left_anti")
     checked = check_intake(pending, users).checkpoint(eager=True)
-    verdicts = batch_verdicts(checked)
+    verdicts = batch_verdicts(checked).checkpoint(eager=True)
     run = new_snapshot_id()
     rejected = verdicts.filter(~F.col("accepted")).select("batch_id")
     write_snapshot(intake_violations(checked).join(rejected, "batch_id", "left_semi"),
                    base, "intake_quarantine", run)
     first_id = max_order_id(orders_after_load(orders, base)) + 1
     write_snapshot(number_accepted(checked, verdicts, first_id), base, "appended_orders", run)
+    # the ledger goes last: once it is committed, the whole run counts
+    write_snapshot(verdicts.select("batch_id", "rows", "bad_rows", "accepted"),
+                   base, "intake_batches", run)
     return appended_orders(spark, base)
 
 

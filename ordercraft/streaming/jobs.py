@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.dates import day_of
 from ..functions.money import line_amount, mean_half_up
 from ..functions.text import is_completed, status_key_of
-from ..plans.intake import appended_orders, load_order_intake
+from ..plans.intake import appended_orders, judged_batches, load_order_intake
 from ..sources.schemas import DECLARED
 from ..sources.snapshots import path_exists
 from ..sources.tables import Shop
@@ -215,14 +215,24 @@ def stream_city_updates_merge(spark: SparkSession, root: str, base: str | None =
 # ---------------------------------------------------------------- intake loader
 
 def _load_complete(spark: SparkSession, root: str, base: str, final: bool) -> None:
-    """Load staged batches that are complete (all of them when ``final``)."""
-    staging = f"{base}/staging"
-    if not path_exists(spark, staging):
+    """Load staged batches that are complete (all of them when ``final``).
+
+    A small index records which batch ids each micro-batch staged, so only
+    the staging folders that still hold unjudged batches are read.
+    """
+    index_path = f"{base}/staging_index"
+    if not path_exists(spark, index_path):
+        return
+    index = spark.read.parquet(index_path)
+    pending = index.join(judged_batches(spark, base).select("batch_id"), "batch_id", "left_anti")
+    epochs = sorted(r[0] for r in pending.select("_batch").distinct().collect())
+    if not epochs:
         return
     s = Shop(spark, root)
-    rows = spark.read.schema(DECLARED["order_intake"]).parquet(staging)
+    rows = spark.read.schema(DECLARED["order_intake"]).parquet(
+        *[f"{base}/staging/_batch={e}" for e in epochs])
     if not final:
-        last = rows.agg(F.max("batch_id")).first()[0]
+        last = index.agg(F.max("batch_id")).first()[0]
         rows = rows.filter(F.col("batch_id") < F.lit(last))
     load_order_intake(rows, s.users, s.orders, base)
 
@@ -237,7 +247,10 @@ def start_intake_loader(spark: SparkSession, root: str, base: str, trigger: dict
     quarantined, so a replayed micro-batch appends nothing twice.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/staging/_batch={int(batch_id)}")
+        staged = f"{base}/staging/_batch={int(batch_id)}"
+        batch.write.mode("overwrite").parquet(staged)
+        (spark.read.schema(DECLARED["order_intake"]).parquet(staged).select("batch_id").distinct()
+         .write.mode("overwrite").parquet(f"{base}/staging_index/_batch={int(batch_id)}"))
         _load_complete(spark, root, base, final=False)
 
     stream = stream_table(spark, root, "order_intake", max_files_per_trigger)

@@ -68,3 +68,16 @@ def test_batch_outcomes(spark):
                            (3, 6, 2, None, None, "2.00", ALL), (4, 6, 2, None, None, "3.00", ALL)])
     got = {r.batch_id: tuple(r)[1:] for r in intake.intake_batch_outcomes(feed, u, o).collect()}
     assert got == {5: (2, 1, False, None, None), 6: (2, 0, True, 41, 42)}
+
+
+def test_run_without_committed_ledger_is_invisible_and_redone(spark, scratch):
+    from ordercraft.sources.snapshots import write_snapshot
+    u, o = _world(spark)
+    feed = _intake(spark, [(1, 1, 1, "2026-10-01", "completed", "1.00", ALL)])
+    # a run that stopped after writing its appended rows but before its ledger
+    stray = spark.createDataFrame([(41, 1, 1, 1, None, "completed", D("1.00"))], intake.APPENDED_SCHEMA)
+    write_snapshot(stray, scratch, "appended_orders", "00000000T000000000000-stray")
+    assert intake.appended_orders(spark, scratch).count() == 0
+    loaded = [tuple(r)[:3] for r in intake.load_order_intake(feed, u, o, scratch).collect()]
+    assert loaded == [(41, 1, 1)]
+    assert [tuple(r) for r in intake.judged_batches(spark, scratch).collect()] == [(1, 1, 0, True)]

@@ -32,7 +32,10 @@ def _by_canonical_city(per_user: DataFrame, users: DataFrame, *keys) -> DataFram
     shows the smallest spelling among its own rows.
     """
     joined = per_user.join(users.select("user_id", "city"), "user_id")
-    keyed = with_canonical(joined, "city", out="_city_group")
+    # the collated class of a spelling depends on the string alone, so the
+    # group key comes from the users' distinct cities (a narrow scan)
+    spellings = spelling_groups(users.select("city"), "city")
+    keyed = with_canonical(joined, "city", spellings=spellings, out="_city_group")
     # hash aggregate on binary keys first; the string minimum then runs over
     # one row per (group, keys, spelling) only
     per_spelling = keyed.groupBy("_city_group", *keys, "city").agg(

@@ -67,6 +67,47 @@ def create_typed_tables(tables: dict[str, DataFrame], base: str,
         rows, "table_name string, row_count bigint, violation_count bigint, written boolean")
 
 
+def run_check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Key values held by more than one row, in each shop table."""
+    s = Shop(spark, root)
+    return reduce(DataFrame.unionByName, [check_primary_key(s.table(n), n, PRIMARY_KEY[n])
+                                          for n in SHOP_TABLES])
+
+
+def run_check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Users whose username equals another's ignoring case, accents and trailing spaces."""
+    return check_unique_collated(Shop(spark, root).users, "shop_users", "user_id", "username")
+
+
+def run_check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Rows missing a required value."""
+    s = Shop(spark, root)
+    return reduce(DataFrame.unionByName, [check_rows(s.table(n), n, PRIMARY_KEY[n], NOT_NULL[n])
+                                          for n in SHOP_TABLES]).distinct()
+
+
+def run_check_predicate(spark: SparkSession, root: str) -> DataFrame:
+    """Prices, quantities and unit prices at or below zero (NULL passes)."""
+    s = Shop(spark, root)
+    return reduce(DataFrame.unionByName, [
+        check_rows(s.table(n), n, PRIMARY_KEY[n], positive=POSITIVE[n]) for n in POSITIVE]).distinct()
+
+
+def run_check_domain(spark: SparkSession, root: str) -> DataFrame:
+    """Text longer than its declared length."""
+    s = Shop(spark, root)
+    return reduce(DataFrame.unionByName, [
+        check_rows(s.table(n), n, PRIMARY_KEY[n], max_length=MAX_LENGTH[n]) for n in MAX_LENGTH]).distinct()
+
+
+def run_check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    """References to a missing user, order or product."""
+    s = Shop(spark, root)
+    return reduce(DataFrame.unionByName, [
+        check_foreign_key(s.table(child), child, PRIMARY_KEY[child], fk, s.table(parent), PRIMARY_KEY[parent])
+        for child, fk, parent in FOREIGN_KEYS]).distinct()
+
+
 def run_audit_integrity(spark: SparkSession, root: str) -> DataFrame:
     s = Shop(spark, root)
     return audit_integrity({n: s.table(n) for n in SHOP_TABLES})

@@ -169,13 +169,17 @@ def orders_after_load(orders: DataFrame, base: str) -> DataFrame:
     return orders.select(*DECLARED["shop_orders"].fieldNames()).unionByName(extra)
 
 
-def load_order_intake(intake: DataFrame, users: DataFrame, orders: DataFrame, base: str) -> DataFrame:
+def load_order_intake(intake: DataFrame, users: DataFrame, orders: DataFrame, base: str,
+                      last_id: int | None = None) -> DataFrame:
     """Validate pending batches, quarantine rejected ones and append accepted rows.
 
     Batches already appended or quarantined by an earlier committed run are
     skipped, so a rerun after a stop neither appends a batch twice nor skips
     one.  Every pending batch is validated (and the result checkpointed)
-    before anything is written.  Returns all rows appended under ``base``.
+    before anything is written.  New ids continue after the largest stored or
+    appended order_id, or after ``last_id`` when that is larger (so ids of
+    deleted orders are never issued again).  Returns all rows appended under
+    ``base``.
     """
     spark = intake.sparkSession
     done = judged_batches(spark, base).select("batch_id")
@@ -186,7 +190,7 @@ def load_order_intake(intake: DataFrame, users: DataFrame, orders: DataFrame, ba
     rejected = verdicts.filter(~F.col("accepted")).select("batch_id")
     write_snapshot(intake_violations(checked).join(rejected, "batch_id", "left_semi"),
                    base, "intake_quarantine", run)
-    first_id = max_order_id(orders_after_load(orders, base)) + 1
+    first_id = max(max_order_id(orders_after_load(orders, base)), last_id or 0) + 1
     write_snapshot(number_accepted(checked, verdicts, first_id), base, "appended_orders", run)
     # the ledger goes last: once it is committed, the whole run counts
     write_snapshot(verdicts.select("batch_id", "rows", "bad_rows", "accepted"),

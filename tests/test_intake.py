@@ -81,3 +81,10 @@ def test_run_without_committed_ledger_is_invisible_and_redone(spark, scratch):
     loaded = [tuple(r)[:3] for r in intake.load_order_intake(feed, u, o, scratch).collect()]
     assert loaded == [(41, 1, 1)]
     assert [tuple(r) for r in intake.judged_batches(spark, scratch).collect()] == [(1, 1, 0, True)]
+
+
+def test_ids_continue_after_a_given_last_id(spark, scratch):
+    u, o = _world(spark)
+    feed = _intake(spark, [(1, 1, 1, "2026-10-01", "completed", "1.00", ALL)])
+    loaded = [r.order_id for r in intake.load_order_intake(feed, u, o, scratch, last_id=500).collect()]
+    assert loaded == [501]

@@ -26,6 +26,10 @@ from ..functions.dates import as_date, day_of, ntz
 from ..functions.money import line_amount, mean_half_up
 from ..functions.text import collated, is_completed
 from ..operators.ranking import top_dense_rank
+from ..operators.sequence import group_ranks, with_previous
+from ..operators.spelling import spelling_groups
+from ..session import new_workspace
+from ..sources.export import export_csv
 from ..sources.tables import Shop
 
 DEC20 = T.DecimalType(20, 2)
@@ -210,8 +214,6 @@ def city_user_spend(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 def spend_percentiles(users: DataFrame, orders: DataFrame, buckets: int = 4) -> DataFrame:
     """Percent rank and quartile of completed spend within each city."""
-    from ..operators.sequence import group_ranks
-    from ..operators.spelling import spelling_groups
     pairs = city_user_spend(users, orders)
     # a city group never holds more pairs than it has users: a cheap bound
     # over distinct city spellings decides whether a city is too big for one task
@@ -238,7 +240,6 @@ def repeat_purchases(orders: DataFrame) -> DataFrame:
     The user's first order is removed before the comparison, so the second
     order has no predecessor, as in the published repeat-purchase report.
     """
-    from ..operators.sequence import with_previous
     seq = _completed_sequence(orders)
     order = [F.col("order_date").asc_nulls_first(), F.col("order_id")]
     linked = with_previous(seq, ["user_id"], order, ["order_date", "amount"], drop_first=True)
@@ -254,7 +255,6 @@ def repeat_purchases(orders: DataFrame) -> DataFrame:
 
 def repeat_purchases_all_gaps(orders: DataFrame) -> DataFrame:
     """Every completed order after a user's first against the one just before it."""
-    from ..operators.sequence import with_previous
     seq = _completed_sequence(orders)
     order = [F.col("order_date").asc_nulls_first(), F.col("order_id")]
     linked = with_previous(seq, ["user_id"], order, ["order_date", "amount"], drop_first=False)
@@ -267,7 +267,6 @@ def repeat_purchases_all_gaps(orders: DataFrame) -> DataFrame:
 
 def repeat_gap_histogram(orders: DataFrame) -> DataFrame:
     """How many repeat orders came a given number of calendar days after the previous."""
-    from ..operators.sequence import with_previous
     seq = _completed_sequence(orders).filter(F.col("order_date").isNotNull())
     linked = with_previous(seq, ["user_id"], [F.col("order_date"), F.col("order_id")],
                            ["order_date"], drop_first=False)
@@ -283,7 +282,6 @@ def summary_statistics(users: DataFrame, products: DataFrame, orders: DataFrame,
                        database_name: str = "shop") -> DataFrame:
     """One row of headline figures; each table is scanned once."""
     done = is_completed("status")
-    from ..operators.spelling import spelling_groups
     cities = spelling_groups(users.select("city"), "city", "users")
     parts = [
         cities.agg(F.sum("users").alias("total_users"),
@@ -312,8 +310,6 @@ AUTO = "auto"
 
 def _export(spark: SparkSession, df: DataFrame, export_dir: str | None, name: str) -> None:
     """Export ``df`` as CSV; ``AUTO`` picks a fresh folder under the shared folder."""
-    from ..session import new_workspace
-    from ..sources.export import export_csv
     if export_dir is None:
         return
     export_csv(df, new_workspace(spark, f"{name}_csv") if export_dir == AUTO else export_dir)

@@ -1,21 +1,21 @@
 """Keeping report tables current after an intake load.
 
-The per-user sales table and the daily KPI table are stored partitioned (by a
-hash bucket of user_id, by month of report_date).  After a load, only users
-or days with newly appended orders are recomputed, from the stored orders
-plus the committed appends, and only their partitions are rewritten.
+The per-user sales table and the daily KPI table are upsert logs: the full
+table is written once, and each refresh writes rows only for the users or
+days with newly appended orders, recomputed from the stored orders plus the
+committed appends.  Other rows are left as they are, nothing is overwritten,
+and because changed rows are always recomputed from immutable inputs a
+refresh repeated after a stop yields the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.dates import day_of
 from ..session import new_workspace
-from ..sources.snapshots import path_exists
 from ..sources.tables import Shop
-from ..sources.upsert import hash_bucket, upsert_partitions, write_partitioned
+from ..streaming.sinks import UpsertLog
 from .intake import appended_orders, load_order_intake, orders_after_load
 from .reports import daily_sales_kpi, sales_by_user
 
@@ -23,31 +23,25 @@ SALES_COLUMNS = ("user_id", "username", "total_orders", "total_spent")
 KPI_COLUMNS = ("report_date", "total_daily_orders", "total_revenue", "average_order_value")
 
 
-def _month(col: str):
-    return F.date_format(F.col(col), "yyyy-MM")
-
-
 def refresh_sales_by_user(users: DataFrame, all_orders: DataFrame, new_orders: DataFrame,
-                          table_path: str) -> DataFrame:
-    """Upsert the sales rows of users with new orders into ``table_path``."""
+                          table: UpsertLog) -> DataFrame:
+    """Upsert the sales rows of users with new orders; returns the current table."""
     spark = users.sparkSession
     touched = new_orders.select("user_id").distinct()
     changed = sales_by_user(users.join(touched, "user_id", "left_semi"),
                             all_orders.join(touched, "user_id", "left_semi"))
-    upsert_partitions(spark, table_path, changed.withColumn("bucket", hash_bucket("user_id")),
-                      ["user_id"], "bucket")
-    return spark.read.parquet(table_path).select(*SALES_COLUMNS)
+    table.write_batch(changed, table.next_batch_id(spark))
+    return table.current(spark).select(*SALES_COLUMNS)
 
 
-def refresh_daily_kpi(all_orders: DataFrame, new_orders: DataFrame, table_path: str) -> DataFrame:
-    """Upsert the KPI rows of days with new orders into ``table_path``."""
+def refresh_daily_kpi(all_orders: DataFrame, new_orders: DataFrame, table: UpsertLog) -> DataFrame:
+    """Upsert the KPI rows of days with new orders; returns the current table."""
     spark = all_orders.sparkSession
     days = new_orders.select(day_of("order_date").alias("_day")).distinct()
     dated = all_orders.withColumn("_d", day_of("order_date"))
     touched_orders = dated.join(days, dated["_d"].eqNullSafe(days["_day"]), "left_semi").drop("_d")
-    changed = daily_sales_kpi(touched_orders).withColumn("month", _month("report_date"))
-    upsert_partitions(spark, table_path, changed, ["report_date"], "month")
-    return spark.read.parquet(table_path).select(*KPI_COLUMNS)
+    table.write_batch(daily_sales_kpi(touched_orders), table.next_batch_id(spark))
+    return table.current(spark).select(*KPI_COLUMNS)
 
 
 def run_refresh_sales_by_user_after_load(spark: SparkSession, root: str,
@@ -55,10 +49,9 @@ def run_refresh_sales_by_user_after_load(spark: SparkSession, root: str,
     """Build the sales table, load the intake, then upsert the touched users."""
     s = Shop(spark, root)
     base = base or new_workspace(spark, "sales_refresh")
-    table = f"{base}/sales_by_user"
-    if not path_exists(spark, table):
-        write_partitioned(sales_by_user(s.users, s.orders).withColumn("bucket", hash_bucket("user_id")),
-                          table, "bucket")
+    table = UpsertLog(f"{base}/sales_by_user", ["user_id"])
+    if not table.batch_ids(spark):
+        table.write_batch(sales_by_user(s.users, s.orders), 0)
     load_order_intake(s.table("order_intake"), s.users, s.orders, base)
     return refresh_sales_by_user(s.users, orders_after_load(s.orders, base),
                                  appended_orders(spark, base), table)
@@ -69,9 +62,8 @@ def run_refresh_daily_kpi_after_load(spark: SparkSession, root: str,
     """Build the daily KPI table, load the intake, then upsert the touched days."""
     s = Shop(spark, root)
     base = base or new_workspace(spark, "kpi_refresh")
-    table = f"{base}/daily_sales_kpi"
-    if not path_exists(spark, table):
-        write_partitioned(daily_sales_kpi(s.orders).withColumn("month", _month("report_date")),
-                          table, "month")
+    table = UpsertLog(f"{base}/daily_sales_kpi", ["report_date"])
+    if not table.batch_ids(spark):
+        table.write_batch(daily_sales_kpi(s.orders), 0)
     load_order_intake(s.table("order_intake"), s.users, s.orders, base)
     return refresh_daily_kpi(orders_after_load(s.orders, base), appended_orders(spark, base), table)

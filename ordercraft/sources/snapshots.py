@@ -43,9 +43,12 @@ def committed_snapshots(spark: SparkSession, base: str, table: str) -> list[str]
 
 def write_snapshot(df: DataFrame, base: str, table: str, snapshot_id: str | None = None,
                    partition_by=None) -> str:
-    """Write ``df`` as a new snapshot of ``table`` and return its folder."""
+    """Write ``df`` as a new snapshot of ``table`` and return its folder.
+
+    The folder must not exist yet: snapshots are never overwritten.
+    """
     path = f"{base.rstrip('/')}/{table}/{snapshot_id or new_snapshot_id()}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -64,3 +67,31 @@ def read_latest(spark: SparkSession, base: str, table: str, schema=None) -> Data
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return fs.exists(p)
+
+
+def write_attempt(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` into a new folder ``<root>/<name>.<attempt>`` and return it.
+
+    Retrying a step (for example a replayed micro-batch) writes another
+    attempt instead of replacing files; readers take the newest committed
+    attempt of each name (see ``latest_attempts``).
+    """
+    path = f"{root.rstrip('/')}/{name}.{new_snapshot_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def latest_attempts(spark: SparkSession, root: str) -> dict[str, str]:
+    """Newest committed attempt folder per name under ``root``."""
+    fs, jroot = _fs_and_path(spark, root)
+    if not fs.exists(jroot):
+        return {}
+    best: dict[str, str] = {}
+    for status in fs.listStatus(jroot):
+        p = status.getPath()
+        name, dot, attempt = p.getName().partition(".")
+        if not (status.isDirectory() and dot and fs.exists(p.suffix("/_SUCCESS"))):
+            continue
+        if name not in best or attempt > best[name][0]:
+            best[name] = (attempt, p.toString())
+    return {name: path for name, (_, path) in best.items()}

@@ -26,7 +26,7 @@ from ..functions.text import is_completed, status_key_of
 from ..plans.intake import appended_orders, judged_batches, load_order_intake
 from ..session import new_workspace
 from ..sources.schemas import DECLARED
-from ..sources.snapshots import path_exists
+from ..sources.snapshots import latest_attempts, write_attempt
 from ..sources.tables import Shop
 from .sinks import UpsertLog, start_stream
 from .sources import stream_table
@@ -220,17 +220,18 @@ def _load_complete(spark: SparkSession, root: str, base: str, final: bool) -> No
     A small index records which batch ids each micro-batch staged, so only
     the staging folders that still hold unjudged batches are read.
     """
-    index_path = f"{base}/staging_index"
-    if not path_exists(spark, index_path):
+    index_paths = latest_attempts(spark, f"{base}/staging_index")
+    if not index_paths:
         return
-    index = spark.read.parquet(index_path)
+    index = spark.read.parquet(*index_paths.values())
     pending = index.join(judged_batches(spark, base).select("batch_id"), "batch_id", "left_anti")
-    epochs = sorted(r[0] for r in pending.select("_batch").distinct().collect())
+    epochs = sorted(r[0] for r in pending.select("_epoch").distinct().collect())
     if not epochs:
         return
     s = Shop(spark, root)
+    staged = latest_attempts(spark, f"{base}/staging")
     rows = spark.read.schema(DECLARED["order_intake"]).parquet(
-        *[f"{base}/staging/_batch={e}" for e in epochs])
+        *[staged[f"e{e:012d}"] for e in epochs])
     if not final:
         last = index.agg(F.max("batch_id")).first()[0]
         rows = rows.filter(F.col("batch_id") < F.lit(last))
@@ -247,10 +248,11 @@ def start_intake_loader(spark: SparkSession, root: str, base: str, trigger: dict
     quarantined, so a replayed micro-batch appends nothing twice.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{base}/staging/_batch={int(batch_id)}"
-        batch.write.mode("overwrite").parquet(staged)
-        (spark.read.schema(DECLARED["order_intake"]).parquet(staged).select("batch_id").distinct()
-         .write.mode("overwrite").parquet(f"{base}/staging_index/_batch={int(batch_id)}"))
+        name = f"e{int(batch_id):012d}"
+        staged = write_attempt(batch, f"{base}/staging", name)
+        index = (spark.read.schema(DECLARED["order_intake"]).parquet(staged).select("batch_id")
+                 .distinct().withColumn("_epoch", F.lit(int(batch_id)).cast("bigint")))
+        write_attempt(index, f"{base}/staging_index", name)
         _load_complete(spark, root, base, final=False)
 
     stream = stream_table(spark, root, "order_intake", max_files_per_trigger)

@@ -16,7 +16,7 @@ NULL; a present NULL stays NULL) and are numbered as new orders after the
 current maximum order_id, in (batch_id, intake_id) order.
 
 Loads are resumable.  Every run writes its quarantine rows, its appended
-rows and finally a ledger of the batches it judged, each into a folder named
+rows and finally a ledger of the batches it decided, each into a folder named
 by the run.  The ledger is the commit marker: a run counts only once its
 ledger is committed, so a run interrupted earlier is invisible and is simply
 done again by the next run, and a rerun skips every batch in a committed
@@ -95,7 +95,7 @@ def intake_violations(checked: DataFrame) -> DataFrame:
             .select("batch_id", "intake_id", "v.rule", "v.column_name"))
 
 
-def batch_verdicts(checked: DataFrame) -> DataFrame:
+def batch_decisions(checked: DataFrame) -> DataFrame:
     """(batch_id, rows, bad_rows, accepted) per batch."""
     return (checked.groupBy("batch_id")
             .agg(F.count(F.lit(1)).alias("rows"),
@@ -103,9 +103,9 @@ def batch_verdicts(checked: DataFrame) -> DataFrame:
             .withColumn("accepted", F.col("bad_rows") == 0))
 
 
-def number_accepted(checked: DataFrame, verdicts: DataFrame, first_id) -> DataFrame:
+def number_accepted(checked: DataFrame, decisions: DataFrame, first_id) -> DataFrame:
     """Rows of accepted batches as new orders numbered from ``first_id``."""
-    accepted = checked.join(verdicts.filter("accepted").select("batch_id"), "batch_id", "left_semi")
+    accepted = checked.join(decisions.filter("accepted").select("batch_id"), "batch_id", "left_semi")
     numbered = dense_index(accepted, ["batch_id", "intake_id"], first_id, "order_id")
     return numbered.select("order_id", "intake_id", "batch_id", "user_id",
                            F.col("_order_date").alias("order_date"),
@@ -119,13 +119,13 @@ def max_order_id(orders: DataFrame) -> int:
 
 
 def intake_batch_outcomes(intake: DataFrame, users: DataFrame, orders: DataFrame) -> DataFrame:
-    """Size, bad rows, verdict and assigned order id range of every batch."""
+    """Size, bad rows, decision and assigned order id range of every batch."""
     checked = check_intake(intake, users)
-    verdicts = batch_verdicts(checked)
-    loaded = number_accepted(checked, verdicts, max_order_id(orders) + 1)
+    decisions = batch_decisions(checked)
+    loaded = number_accepted(checked, decisions, max_order_id(orders) + 1)
     ranges = loaded.groupBy("batch_id").agg(F.min("order_id").alias("first_order_id"),
                                             F.max("order_id").alias("last_order_id"))
-    return (verdicts.join(ranges, "batch_id", "left")
+    return (decisions.join(ranges, "batch_id", "left")
             .select("batch_id", "rows", "bad_rows", "accepted", "first_order_id", "last_order_id"))
 
 
@@ -159,8 +159,8 @@ def quarantined(spark: SparkSession, base: str) -> DataFrame:
     return _read_runs(spark, base, "intake_quarantine", QUARANTINE_SCHEMA)
 
 
-def judged_batches(spark: SparkSession, base: str) -> DataFrame:
-    """(batch_id, rows, bad_rows, accepted) of every batch a committed load judged."""
+def decided_batches(spark: SparkSession, base: str) -> DataFrame:
+    """(batch_id, rows, bad_rows, accepted) of every batch a committed load decided."""
     return _read_runs(spark, base, "intake_batches", LEDGER_SCHEMA)
 
 
@@ -183,18 +183,18 @@ def load_order_intake(intake: DataFrame, users: DataFrame, orders: DataFrame, ba
     ``base``.
     """
     spark = intake.sparkSession
-    done = judged_batches(spark, base).select("batch_id")
+    done = decided_batches(spark, base).select("batch_id")
     pending = intake.join(done, "batch_id", "left_anti")
     checked = check_intake(pending, users).checkpoint(eager=True)
-    verdicts = batch_verdicts(checked).checkpoint(eager=True)
+    decisions = batch_decisions(checked).checkpoint(eager=True)
     run = new_snapshot_id()
-    rejected = verdicts.filter(~F.col("accepted")).select("batch_id")
+    rejected = decisions.filter(~F.col("accepted")).select("batch_id")
     write_snapshot(intake_violations(checked).join(rejected, "batch_id", "left_semi"),
                    base, "intake_quarantine", run)
     first_id = max(max_order_id(orders_after_load(orders, base)), last_id or 0) + 1
-    write_snapshot(number_accepted(checked, verdicts, first_id), base, "appended_orders", run)
+    write_snapshot(number_accepted(checked, decisions, first_id), base, "appended_orders", run)
     # the ledger goes last: once it is committed, the whole run counts
-    write_snapshot(verdicts.select("batch_id", "rows", "bad_rows", "accepted"),
+    write_snapshot(decisions.select("batch_id", "rows", "bad_rows", "accepted"),
                    base, "intake_batches", run)
     return appended_orders(spark, base)
 

@@ -73,9 +73,9 @@ def run_upsert_user_cities(spark: SparkSession, root: str, base: str | None = No
 
 # ---------------------------------------------------------------- deletes
 
-def judge_delete_requests(requests: DataFrame, users: DataFrame, products: DataFrame,
+def decide_delete_requests(requests: DataFrame, users: DataFrame, products: DataFrame,
                           orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Outcome per request, judged against the tables as they are.
+    """Outcome per request, decided against the tables as they are.
 
     'missing' when the key does not exist; 'refused' for a user held by an
     order or a product held by an order line (delete is restricted);
@@ -106,17 +106,17 @@ def judge_delete_requests(requests: DataFrame, users: DataFrame, products: DataF
              .join(o.select("target_key"), "target_key", "left_semi")
              .groupBy("target_key").agg(F.count(F.lit(1)).alias("_lines")))
     o = o.join(lines, "target_key", "left")
-    verdicts = (u.withColumn("_lines", F.lit(None).cast("bigint"))
+    decisions = (u.withColumn("_lines", F.lit(None).cast("bigint"))
                 .unionByName(p.withColumn("_lines", F.lit(None).cast("bigint")))
                 .unionByName(o))
     outcome = (F.when(F.col("_exists").isNull(), F.lit("missing"))
                .when(F.coalesce(F.col("_blocked"), F.lit(False)), F.lit("refused"))
                .otherwise(F.lit("deleted")))
-    verdicts = verdicts.select(
+    decisions = decisions.select(
         "table_name", "target_key", outcome.alias("outcome"),
         F.when(outcome == "deleted", F.coalesce("_lines", F.lit(0).cast("bigint")))
         .otherwise(F.lit(0).cast("bigint")).alias("lines_deleted"))
-    return (requests.join(verdicts, ["table_name", "target_key"], "left")
+    return (requests.join(decisions, ["table_name", "target_key"], "left")
             .select("request_id", "table_name", "target_key",
                     F.coalesce("outcome", F.lit("missing")).alias("outcome"),
                     F.coalesce("lines_deleted", F.lit(0).cast("bigint")).alias("lines_deleted")))
@@ -128,7 +128,7 @@ def apply_delete_requests(requests: DataFrame, tables: dict[str, DataFrame], bas
     Deleting an order deletes its lines (cascade); users and products still
     referenced are refused (restrict), so no orphan reference is created.
     """
-    outcomes = judge_delete_requests(requests, tables["shop_users"], tables["shop_products"],
+    outcomes = decide_delete_requests(requests, tables["shop_users"], tables["shop_products"],
                                      tables["shop_orders"], tables["shop_order_items"]).checkpoint(eager=True)
     deleted = outcomes.filter(F.col("outcome") == "deleted").select("table_name", "target_key").distinct()
 

@@ -238,7 +238,9 @@ def repeat_purchases(orders: DataFrame) -> DataFrame:
     """Each user's completed orders after the first, against the previous remaining one.
 
     The user's first order is removed before the comparison, so the second
-    order has no predecessor, as in the published repeat-purchase report.
+    order has no predecessor; this is the shop's established repeat-purchase
+    report.  ``repeat_purchases_all_gaps`` compares every order with the one
+    just before it.
     """
     seq = _completed_sequence(orders)
     order = [F.col("order_date").asc_nulls_first(), F.col("order_id")]

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.dates import day_of
 from ..functions.money import line_amount, mean_half_up
 from ..functions.text import is_completed, status_key_of
-from ..plans.intake import appended_orders, judged_batches, load_order_intake
+from ..plans.intake import appended_orders, decided_batches, load_order_intake
 from ..session import new_workspace
 from ..sources.schemas import DECLARED
 from ..sources.snapshots import latest_attempts, write_attempt
@@ -218,13 +218,13 @@ def _load_complete(spark: SparkSession, root: str, base: str, final: bool) -> No
     """Load staged batches that are complete (all of them when ``final``).
 
     A small index records which batch ids each micro-batch staged, so only
-    the staging folders that still hold unjudged batches are read.
+    the staging folders that still hold undecided batches are read.
     """
     index_paths = latest_attempts(spark, f"{base}/staging_index")
     if not index_paths:
         return
     index = spark.read.parquet(*index_paths.values())
-    pending = index.join(judged_batches(spark, base).select("batch_id"), "batch_id", "left_anti")
+    pending = index.join(decided_batches(spark, base).select("batch_id"), "batch_id", "left_anti")
     epochs = sorted(r[0] for r in pending.select("_epoch").distinct().collect())
     if not epochs:
         return

@@ -1,8 +1,8 @@
 """Golden results: the sample shop (five users, ten products, 33 orders, 16 lines).
 
-The rows below are the shop's published sample data (invented people and
-products); ids follow insertion order from 1.  The expected results are the
-published report exports for that data, compared as ordered, typed values.
+The rows below are the shop's sample data (invented people and products);
+ids follow insertion order from 1.  The expected results are the recorded
+report outputs for that data, compared as ordered, typed values.
 """
 
 import datetime as dt

@@ -80,7 +80,7 @@ def test_run_without_committed_ledger_is_invisible_and_redone(spark, scratch):
     assert intake.appended_orders(spark, scratch).count() == 0
     loaded = [tuple(r)[:3] for r in intake.load_order_intake(feed, u, o, scratch).collect()]
     assert loaded == [(41, 1, 1)]
-    assert [tuple(r) for r in intake.judged_batches(spark, scratch).collect()] == [(1, 1, 0, True)]
+    assert [tuple(r) for r in intake.decided_batches(spark, scratch).collect()] == [(1, 1, 0, True)]
 
 
 def test_ids_continue_after_a_given_last_id(spark, scratch):

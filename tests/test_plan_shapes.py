@@ -41,3 +41,12 @@ def test_report_scans_prune_columns_and_push_filters(spark):
     plan = _plan(job("year_revenue")(spark, sf_dir("sf0.001")))
     assert "ReadSchema: struct<order_date:timestamp_ntz,status:string,amount:decimal(10,2)>" in plan
     assert "GreaterThanOrEqual(order_date" in plan and "LessThan(order_date" in plan
+
+
+@pytest.mark.parametrize("name", ["top_spenders_per_city", "top_products_per_month", "search_top_products"])
+def test_top_k_limits_rows_before_the_shuffle(spark, name):
+    plan = _plan(job(name)(spark, sf_dir("sf0.001")))
+    partial = plan.find("WindowGroupLimit") != -1 and "Partial" in plan
+    assert partial, plan
+    # the partial limit sits below the exchange that feeds the final window
+    assert plan.rfind("Partial") > plan.find("Exchange hashpartitioning")

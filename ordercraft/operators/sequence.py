@@ -181,8 +181,9 @@ def group_ranks(df: DataFrame, group_cols, order_cols, tie_cols, buckets: int =
     q = F.floor(n / F.lit(buckets)).cast("bigint")
     r = n - q * buckets
     p = F.col("_pos")
+    # groups smaller than ``buckets`` never reach the second branch (q = 0)
     ntile = F.when(p <= r * (q + 1), F.floor((p - 1) / (q + 1)) + 1).otherwise(
-        r + F.floor((p - r * (q + 1) - 1) / q) + 1)
+        r + F.floor((p - r * (q + 1) - 1) / F.greatest(q, F.lit(1))) + 1)
     return (ranked
             .withColumn("percent_rank",
                         F.when(n > 1, (F.col("rank") - 1).cast(T.DoubleType()) / (n - 1))

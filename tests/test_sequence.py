@@ -90,3 +90,16 @@ def test_reports_on_the_distributed_path(spark, monkeypatch, name):
     monkeypatch.setattr(sequence, "WINDOW_GROUP_LIMIT", 0)
     root = sf_dir("sf0.01")
     assert_same_rows(job(name)(spark, root), duck_connection(root), reference_sql(name))
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_group_ranks_on_groups_smaller_than_the_bucket_count(spark, limit):
+    rows = [(1, 5, 1), (2, 5, 2), (2, 6, 3), (3, 1, 4), (3, 1, 5), (3, 2, 6), (3, None, 7)]
+    df = spark.createDataFrame(rows, "g long, v long, id long")
+    order = [F.col("v").asc_nulls_first(), F.col("id")]
+    got = group_ranks(df, ["g"], order, ["v"], buckets=4, num_partitions=3, window_limit=limit)
+    w_rank = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first())
+    w_tile = Window.partitionBy("g").orderBy(*order)
+    want = df.select("id", F.percent_rank().over(w_rank).alias("pr"), F.ntile(4).over(w_tile).alias("nt"))
+    assert {r.id: (r.percent_rank, r.ntile) for r in got.collect()} == \
+        {r.id: (r.pr, r.nt) for r in want.collect()}

@@ -1,20 +1,5 @@
 """Lookup of each job's entry function by name, for tests."""
 
-from __future__ import annotations
+from ordercraft.catalog import job
 
-from ordercraft.plans import (analytics, approx, intake, integrity, layout, maintenance, refresh,
-                              reports, search)
-from ordercraft.streaming import jobs as streaming
-
-_MODULES = (reports, analytics, search, integrity, intake, refresh, maintenance, layout, approx)
-
-
-def job(name: str):
-    for module in _MODULES:
-        fn = getattr(module, f"run_{name}", None)
-        if fn is not None:
-            return fn
-    fn = getattr(streaming, name, None)
-    if fn is None:
-        raise KeyError(name)
-    return fn
+__all__ = ["job"]

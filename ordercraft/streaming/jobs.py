@@ -32,6 +32,11 @@ from .sinks import UpsertLog, start_stream
 from .sources import stream_table
 
 
+# Fold a maintained table's log into a snapshot after this many micro-batches,
+# so reading the table never scans an unbounded number of batch folders.
+COMPACT_EVERY = 500
+
+
 def _base(spark: SparkSession, base: str | None, name: str) -> str:
     return base or new_workspace(spark, name)
 
@@ -39,7 +44,7 @@ def _base(spark: SparkSession, base: str | None, name: str) -> str:
 # ---------------------------------------------------------------- daily KPI
 
 def _kpi_log(base: str) -> UpsertLog:
-    return UpsertLog(f"{base}/daily_kpi", ["report_date"])
+    return UpsertLog(f"{base}/daily_kpi", ["report_date"], COMPACT_EVERY)
 
 
 def start_daily_kpi(spark: SparkSession, root: str, base: str, trigger: dict | None = None,
@@ -72,7 +77,7 @@ def stream_daily_kpi(spark: SparkSession, root: str, base: str | None = None,
 # ---------------------------------------------------------------- user spend
 
 def _spend_log(base: str) -> UpsertLog:
-    return UpsertLog(f"{base}/user_spend", ["user_id"])
+    return UpsertLog(f"{base}/user_spend", ["user_id"], COMPACT_EVERY)
 
 
 def start_user_spend(spark: SparkSession, root: str, base: str, trigger: dict | None = None,
@@ -101,7 +106,7 @@ def stream_user_spend(spark: SparkSession, root: str, base: str | None = None,
 # ---------------------------------------------------------------- product sales
 
 def _product_log(base: str) -> UpsertLog:
-    return UpsertLog(f"{base}/product_sales", ["product_id"])
+    return UpsertLog(f"{base}/product_sales", ["product_id"], COMPACT_EVERY)
 
 
 def start_product_sales(spark: SparkSession, root: str, base: str, trigger: dict | None = None,
@@ -130,7 +135,7 @@ def stream_product_sales(spark: SparkSession, root: str, base: str | None = None
 # ---------------------------------------------------------------- hourly orders
 
 def _hourly_log(base: str) -> UpsertLog:
-    return UpsertLog(f"{base}/hourly_orders", ["window_start", "status"])
+    return UpsertLog(f"{base}/hourly_orders", ["window_start", "status"], COMPACT_EVERY)
 
 
 def start_hourly_orders(spark: SparkSession, root: str, base: str, trigger: dict | None = None,
@@ -170,7 +175,7 @@ def stream_hourly_orders(spark: SparkSession, root: str, base: str | None = None
 # ---------------------------------------------------------------- city updates
 
 def _users_log(base: str) -> UpsertLog:
-    return UpsertLog(f"{base}/changed_users", ["user_id"])
+    return UpsertLog(f"{base}/changed_users", ["user_id"], COMPACT_EVERY)
 
 
 def start_city_updates_merge(spark: SparkSession, root: str, base: str,

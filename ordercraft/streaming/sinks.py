@@ -22,9 +22,11 @@ _WIDTH = 12
 
 
 class UpsertLog:
-    def __init__(self, path: str, key_cols):
+    def __init__(self, path: str, key_cols, compact_every: int | None = None):
+        """``compact_every``: write a compacted snapshot after every that many batches."""
         self.path = path.rstrip("/")
         self.key_cols = list(key_cols)
+        self.compact_every = compact_every
 
     @property
     def _batches(self) -> str:
@@ -38,6 +40,8 @@ class UpsertLog:
         """Record the changed rows of batch ``batch_id`` (replays are harmless)."""
         write_attempt(changed.withColumn("_batch", F.lit(int(batch_id)).cast("bigint")),
                       self._batches, f"b{int(batch_id):0{_WIDTH}d}")
+        if self.compact_every and (int(batch_id) + 1) % self.compact_every == 0:
+            self.compact(changed.sparkSession)
 
     def batch_ids(self, spark: SparkSession) -> list[int]:
         return sorted(int(name[1:]) for name in latest_attempts(spark, self._batches))

@@ -120,3 +120,14 @@ def test_continuous_trigger_then_stop(spark, scratch):
     query.stop()
     assert rows_of(jobs.product_sales_table(spark, scratch)) == \
         rows_of(reports.product_sales(Shop(spark, src).items))
+
+
+def test_stream_with_frequent_compaction_keeps_totals(spark, scratch, monkeypatch):
+    src = sf_dir("sf0.01")
+    root = os.path.join(scratch, "root")
+    os.makedirs(root)
+    _split(src, root, "shop_order_items", 5)
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    got = jobs.stream_product_sales(spark, root, os.path.join(scratch, "p"), max_files_per_trigger=1)
+    assert rows_of(got) == rows_of(reports.product_sales(Shop(spark, src).items))
+    assert os.listdir(os.path.join(scratch, "p", "product_sales", "compacted"))

@@ -18,6 +18,10 @@ Equal sets are joined first and stand for all their documents.  Documents that s
 an entry are first compared with the smallest of them only.  Pairs inside an entry are
 compared further just where its documents are not yet connected, so a large group of
 near copies never produces all its pairs and no connection is lost.
+
+Before two sets are fetched, 512-bit parity sketches rule out most unlike pairs.  Every
+shingle flips one bit, so two sets differ in at least as many shingles as their sketches
+differ in bits; the test never rejects a linked pair.
 """
 
 from __future__ import annotations
@@ -37,6 +41,7 @@ from .wordhash import mix, window_hashes, word_hashes, word_spans
 
 BAND_GROWTH = 1.25
 INDEXED_FROM = 2
+SKETCH_LONGS = 8
 _U = np.uint64
 
 
@@ -92,25 +97,33 @@ def index_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(entries) if entries else np.zeros(0, _U)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit string in which every shingle flips one bit."""
+    slots = (shingles >> _U(55)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=64 * SKETCH_LONGS) & 1).view(np.int64)
+
+
 def _signatures(batches, width: int, percent: int):
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
             rows = batch.slice(at, 512)
-            sizes, first, second, entries = [], [], [], []
+            sizes, first, second, entries, sketches = [], [], [], [], []
             for text in rows.column(1).to_pylist():
                 shingles = shingle_set(text or b"", width)
                 sizes.append(len(shingles))
                 first.append(shingles.sum(dtype=_U))
                 second.append(mix(shingles).sum(dtype=_U))
                 entries.append(index_entries(shingles, percent))
+                sketches.append(parity_sketch(shingles))
             offsets = np.concatenate([[0], np.cumsum([len(e) for e in entries])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array(sizes, pa.int64()),
                  pa.array(np.array(first, _U).view(np.int64)),
                  pa.array(np.array(second, _U).view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(offsets),
-                                          pa.array(np.concatenate(entries).view(np.int64)))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "entries"])
+                                          pa.array(np.concatenate(entries).view(np.int64))),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_a", "set_b", "entries", "sketch"])
 
 
 def _sets(batches, width: int):
@@ -147,8 +160,18 @@ def _verify(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> Data
     return stored(both.mapInArrow(partial(_linked, percent=percent), "u long, v long"), "links")
 
 
-def _similar_size(percent: int) -> F.Column:
-    return 100 * F.least("u_size", "v_size") >= percent * F.greatest("u_size", "v_size")
+def _may_link(percent: int) -> F.Column:
+    """Whether sizes and sketches of two sets allow the threshold."""
+    sizes = F.col("u_size") + F.col("v_size")
+    differing = sum(F.bit_count(F.col("u_sketch")[i].bitwiseXOR(F.col("v_sketch")[i]))
+                    for i in range(SKETCH_LONGS))
+    return ((100 * F.least("u_size", "v_size") >= percent * F.greatest("u_size", "v_size"))
+            & ((100 + percent) * differing <= (100 - percent) * sizes))
+
+
+def _named(df: DataFrame, side: str) -> DataFrame:
+    """Columns of one side of a pair: doc_id becomes the side's name, others get it as prefix."""
+    return df.select(*(F.col(c).alias(side if c == "doc_id" else f"{side}_{c}") for c in df.columns))
 
 
 def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -164,7 +187,7 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     signatures = stored(rows.mapInArrow(
         partial(_signatures, width=width, percent=percent),
-        "doc_id long, n_shingles long, set_a long, set_b long, entries array<long>"),
+        "doc_id long, n_shingles long, set_a long, set_b long, entries array<long>, sketch array<long>"),
         "shingle-index")
     classes = (signatures.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b")
                .agg(F.min("doc_id").alias("class_id")))
@@ -172,14 +195,14 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     entry = Window.partitionBy("entry")
     shared = stored(
         signatures.join(classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .select("doc_id", F.col("n_shingles").alias("size"), F.explode("entries").alias("entry"))
-        .withColumn("first", F.min(F.struct("doc_id", "size")).over(entry))
+        .select("doc_id", F.explode("entries").alias("entry"))
+        .withColumn("first", F.min("doc_id").over(entry))
         .withColumn("last", F.max("doc_id").over(entry))
-        .where("first.doc_id != last").drop("last"), "shared-entries")
-    stars = (shared.where("doc_id != first.doc_id")
-             .select(F.col("first.doc_id").alias("u"), F.col("doc_id").alias("v"),
-                     F.col("first.size").alias("u_size"), F.col("size").alias("v_size"))
-             .where(_similar_size(percent)).select("u", "v").distinct())
+        .where("first != last").drop("last"), "shared-entries")
+    sketches = signatures.select("doc_id", F.col("n_shingles").alias("size"), "sketch")
+    stars = (shared.where("doc_id != first").select(F.col("first").alias("u"), F.col("doc_id").alias("v"))
+             .distinct().join(_named(sketches, "u"), "u").join(_named(sketches, "v"), "v")
+             .where(_may_link(percent)).select("u", "v").distinct())
     links = _verify(stars, rows, width, percent)
     found = connected_components(links)
 
@@ -189,21 +212,19 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     apart = (placed.groupBy("entry").agg(
         F.min("component_id").alias("low"), F.max("component_id").alias("high"),
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
-        .where("low != high").groupBy("n", "who").agg(F.min("entry").alias("entry")))
-    members = stored(placed.join(apart.where("n > 2").select("entry"), "entry", "left_semi"),
+        .where("low != high and n > 2").groupBy("n", "who").agg(F.min("entry").alias("entry")))
+    members = stored(placed.join(apart.select("entry"), "entry", "left_semi").join(sketches, "doc_id"),
                      "open-entries")
-    side = [members.select("entry", *(F.col(c).alias(f"{s}{t}") for c, t in (
-        ("doc_id", ""), ("size", "_size"), ("component_id", "_component")))) for s in "uv"]
-    others = (side[0].join(side[1], (side[0]["entry"] == side[1]["entry"])
-                           & (F.col("u") < F.col("v")) & (F.col("u_component") != F.col("v_component"))
-                           & _similar_size(percent))
-              .select("u", "v").distinct().join(stars, ["u", "v"], "left_anti"))
+    others = (_named(members, "u").join(
+        _named(members, "v"), (F.col("u_entry") == F.col("v_entry")) & (F.col("u") < F.col("v"))
+        & (F.col("u_component_id") != F.col("v_component_id")) & _may_link(percent))
+        .select("u", "v").distinct())
     more = _verify(others, rows, width, percent)
     found = connected_components(links.union(more))
 
     class_of = classes.join(found.withColumnRenamed("doc_id", "class_id"), "class_id", "left").select(
         "n_shingles", "set_a", "set_b", F.coalesce("component_id", "class_id").alias("component_id"))
-    return (signatures.drop("entries").join(class_of, ["n_shingles", "set_a", "set_b"], "left")
+    return (signatures.drop("entries", "sketch").join(class_of, ["n_shingles", "set_a", "set_b"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 

@@ -11,7 +11,6 @@ as the metadata column ``n_chars`` gives it.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -140,34 +139,29 @@ def _descend(texts, y, weight, mean, spread, rank, passes, rate, penalty, batch)
     return QualityModel(bias, weights, vectors, mean, spread)
 
 
-def _score(batches, model):
-    fitted = model.value
-    extra = np.arange(STRUCTURE) + (1 << WORD_BITS)
-    for batch in batches:
-        scores = []
-        for text, n_chars in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            slots, shares, structure = text_features(text or b"", n_chars)
-            numbers = np.clip((structure - fitted.mean) / fitted.spread, -5, 5)
-            margin = fitted.margin(np.concatenate([slots, extra]), np.concatenate([shares, numbers]))
-            scores.append(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())],
-                                         ["doc_id", "score"])
-
-
-def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """Score every whole text from 0 to 1; returns doc_id and score, one row per row.
+def quality_score(docs: DataFrame, model: QualityModel | None) -> F.Column:
+    """A column of ``docs`` that scores every whole ``text`` from 0 to 1.
 
     Uses ``n_chars`` where the table has it and it is not null, else the text's length.
     Null and empty texts have no words and all structure numbers zero.  Without a model
     (no labels of both classes) every score is 1.
     """
     if model is None:
-        return docs.select(F.col("doc_id").cast("long"), F.lit(1.0).alias("score"))
+        return F.lit(1.0)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    length = F.col("n_chars").cast("long") if "n_chars" in docs.columns else F.lit(None).cast("long")
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"),
-                       length.alias("n_chars")).mapInArrow(
-        partial(_score, model=shared), "doc_id long, score double")
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array, lengths: pa.Array) -> pa.Array:
+        fitted, extra = shared.value, np.arange(STRUCTURE) + (1 << WORD_BITS)
+        margins = []
+        for text, n_chars in zip(texts.to_pylist(), lengths.to_pylist()):
+            slots, shares, structure = text_features(text or b"", n_chars)
+            numbers = np.clip((structure - fitted.mean) / fitted.spread, -5, 5)
+            margins.append(fitted.margin(np.concatenate([slots, extra]), np.concatenate([shares, numbers])))
+        return pa.array(1 / (1 + np.exp(-np.clip(margins, -500, 500))), pa.float64())
+
+    length = docs["n_chars"] if "n_chars" in docs.columns else F.lit(None)
+    return score(docs["text"].cast("binary"), length.cast("long"))
 
 
 def classify_quality(docs: DataFrame, train: DataFrame, labels: DataFrame,
@@ -178,7 +172,7 @@ def classify_quality(docs: DataFrame, train: DataFrame, labels: DataFrame,
     held_out (its label is never used), score and predicted (score at least 0.3).
     """
     model = fit_quality(labelled_sample(train, labels, "quality", per_class))
-    return score_quality(docs, model).select(
+    return docs.select(F.col("doc_id").cast("long"), quality_score(docs, model).alias("score")).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -10,7 +10,6 @@ reliable ratios; this also keeps long harmless texts from collecting noise.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -116,29 +115,27 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int) -> tuple
     return weights, bias
 
 
-def _score(batches, model):
-    table, intercept = model.value.table(), model.value.intercept
-    for batch in batches:
-        scores = []
-        for text in batch.column(1).to_pylist():
-            slots = _slots(text or b"")
-            slots = np.unique(slots[table[slots] != 0])
-            scores.append(1 / (1 + np.exp(-np.clip(intercept + table[slots].sum(dtype=float), -500, 500))))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())],
-                                         ["doc_id", "score"])
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """Score every whole text from 0 to 1; returns doc_id and score, one row per row.
+def toxicity_score(docs: DataFrame, model: ToxicityModel | None) -> F.Column:
+    """A column of ``docs`` that scores every whole ``text`` from 0 to 1.
 
     Null and empty texts hold no n-grams and get the model's base rate.  Without a
     model (no labels of both classes) every score is 0.
     """
     if model is None:
-        return docs.select(F.col("doc_id").cast("long"), F.lit(0.0).alias("score"))
+        return F.lit(0.0)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        partial(_score, model=shared), "doc_id long, score double")
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        table, intercept = shared.value.table(), shared.value.intercept
+        margins = []
+        for text in texts.to_pylist():
+            slots = _slots(text or b"")
+            slots = np.unique(slots[table[slots] != 0])
+            margins.append(intercept + table[slots].sum(dtype=float))
+        return pa.array(1 / (1 + np.exp(-np.clip(margins, -500, 500))), pa.float64())
+
+    return score(docs["text"].cast("binary"))
 
 
 def classify_toxicity(docs: DataFrame, train: DataFrame, labels: DataFrame,
@@ -149,7 +146,7 @@ def classify_toxicity(docs: DataFrame, train: DataFrame, labels: DataFrame,
     held_out (its label is never used), score and predicted (score at least 0.5).
     """
     model = fit_toxicity(labelled_sample(train, labels, "toxic", per_class))
-    return score_toxicity(docs, model).select(
+    return docs.select(F.col("doc_id").cast("long"), toxicity_score(docs, model).alias("score")).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -76,27 +76,30 @@ def fit_toxicity(sample: DataFrame, kept: int = 1000, least_texts: int = 4, smoo
     y = rows.column("y").to_numpy().astype(np.float64)
     if len(set(y)) < 2:
         return None
-    lists = rows.column("slots").combine_chunks()
-    slots = lists.values.to_numpy()
-    owner = np.repeat(np.arange(len(y)), np.diff(lists.offsets.to_numpy()))
-    size = 1 << TABLE_BITS
-    toxic = np.bincount(slots, y[owner], size)
-    texts = np.bincount(slots, minlength=size)
+    toxic, texts = np.zeros(1 << TABLE_BITS, np.int32), np.zeros(1 << TABLE_BITS, np.int32)
+    for batch in rows.to_batches():
+        for text, label in zip(batch.column("slots"), batch.column("y").to_pylist()):
+            slots = text.values.to_numpy()
+            texts[slots] += 1
+            toxic[slots] += label
     positive, negative = y.sum(), len(y) - y.sum()
-    ratio = np.log((toxic + smoothing) / (positive + 2 * smoothing)
-                   / ((texts - toxic + smoothing) / (negative + 2 * smoothing)))
+    seen = np.flatnonzero(texts >= least_texts)
+    with_toxic, with_other = toxic[seen] + smoothing, texts[seen] - toxic[seen] + smoothing
+    ratio = np.log(with_toxic / (positive + 2 * smoothing)) - np.log(with_other / (negative + 2 * smoothing))
     # An n-gram's ratio counts in units of its sampling error.
-    error = np.sqrt(1 / (toxic + smoothing) + 1 / (texts - toxic + smoothing))
-    strength = np.where(texts >= least_texts, np.abs(ratio) / error, 0)
-    chosen = np.argsort(-strength, kind="stable")[:kept]
-    chosen = chosen[strength[chosen] > 3]
-    column = np.full(size, -1)
+    strength = np.abs(ratio) / np.sqrt(1 / with_toxic + 1 / with_other)
+    best = np.argsort(-strength, kind="stable")[:kept]
+    best = best[strength[best] > 3]
+    chosen, ratio = seen[best], ratio[best]
+    column = np.full(1 << TABLE_BITS, -1, np.int32)
     column[chosen] = np.arange(len(chosen))
-    used = column[slots] >= 0
     features = np.zeros((len(y), len(chosen)), np.float32)
-    features[owner[used], column[slots[used]]] = ratio[slots[used]]
+    for row, text in enumerate(t for batch in rows.to_batches() for t in batch.column("slots")):
+        held = column[text.values.to_numpy()]
+        held = held[held >= 0]
+        features[row, held] = ratio[held]
     weights, bias = _logistic(features, y, penalty, steps)
-    return ToxicityModel(chosen, (weights * ratio[chosen]).astype(np.float32), float(bias))
+    return ToxicityModel(chosen, (weights * ratio).astype(np.float32), float(bias))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, float]:

@@ -19,8 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns u and v, in either direction.  Links are rewritten to point
     at ever smaller neighbours until each component is a star around its smallest id,
-    which takes about as many steps as the logarithm of its longest path.  Ids without
-    links do not appear.  Returns doc_id and component_id.
+    which takes about as many steps as the logarithm of its longest path.  Ids that reach
+    no smaller id do not appear.  Returns doc_id and component_id.
     """
     links = stored(links.where("u != v").distinct(), "links")
     seen = None

@@ -63,7 +63,8 @@ def test_linked_sets_share_an_entry():
         gone, new = draw.randint(0, size // 7 + 2, 2)
         other = np.unique(np.append(base[gone:], mix(draw.randint(0, 2**62, new).astype(np.uint64))))
         common, union = len(base) - gone, len(base) + new
-        assert np.bitwise_count(parity_sketch(base) ^ parity_sketch(other)).sum() <= gone + new
+        flipped = (parity_sketch(base) ^ parity_sketch(other)).view(np.uint64)
+        assert np.bitwise_count(flipped).sum() <= gone + new
         if 100 * common >= 85 * union and gone + new:
             linked += 1
             assert set(index_entries(base, 85).tolist()) & set(index_entries(other, 85).tolist())

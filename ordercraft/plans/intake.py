@@ -36,8 +36,8 @@ from ..sources.schemas import DECLARED, DEFAULT_STATUS, MONEY
 from ..sources.snapshots import committed_snapshots, new_snapshot_id, write_snapshot
 from ..sources.tables import Shop
 
-DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
-AMOUNT_PATTERN = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?$"
+DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):([0-5]\d))?\z"
+AMOUNT_PATTERN = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
 MAX_STATUS = 20
 
 ORDER_COLUMNS = ("order_id", "intake_id", "batch_id", "user_id", "order_date", "status", "amount")

@@ -300,7 +300,8 @@ def summary_statistics(users: DataFrame, products: DataFrame, orders: DataFrame,
                          ("total_users", "total_products", "total_orders", "total_cities",
                           "total_revenue", "_amounts")])
     return one.select(
-        F.lit(database_name).alias("database_name"), "total_users", "total_products",
+        F.lit(database_name).alias("database_name"),
+        F.coalesce("total_users", F.lit(0)).alias("total_users"), "total_products",
         "total_orders", "total_cities", "total_revenue",
         mean_half_up(F.col("total_revenue"), F.col("_amounts")).alias("avg_order_value"))
 

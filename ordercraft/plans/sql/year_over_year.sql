@@ -1,9 +1,9 @@
-WITH m AS (
-  SELECT year(order_date) AS y, month(order_date) AS month, SUM(amount) AS rev
-  FROM shop_orders WHERE lower(strip_accents(rtrim(status, ' '))) = 'completed' GROUP BY 1, 2),
-r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY month ORDER BY y DESC NULLS LAST) AS rk FROM m)
+WITH monthly AS (
+  SELECT month(order_date) AS month, year(order_date) AS year, SUM(amount) AS revenue
+  FROM shop_orders WHERE lower(strip_accents(rtrim(status, ' '))) = 'completed' GROUP BY ALL),
+latest AS (SELECT month, list(revenue ORDER BY year DESC NULLS LAST) AS years FROM monthly GROUP BY month)
 SELECT CAST(month AS INTEGER) AS month,
-       CAST(MAX(CASE WHEN rk = 1 THEN rev END) AS DECIMAL(20,2)) AS current_year,
-       CAST(MAX(CASE WHEN rk = 2 THEN rev END) AS DECIMAL(20,2)) AS previous_year,
-       CAST(MAX(CASE WHEN rk = 1 THEN rev END) - MAX(CASE WHEN rk = 2 THEN rev END) AS DECIMAL(21,2)) AS revenue_growth
-FROM r GROUP BY month ORDER BY month NULLS FIRST
+       CAST(years[1] AS DECIMAL(20,2)) AS current_year,
+       CAST(years[2] AS DECIMAL(20,2)) AS previous_year,
+       CAST(years[1] - years[2] AS DECIMAL(21,2)) AS revenue_growth
+FROM latest ORDER BY month NULLS FIRST

@@ -23,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.dates import day_of
 from ..functions.money import line_amount, mean_half_up
 from ..functions.text import is_completed, status_key_of
-from ..plans.intake import appended_orders, decided_batches, load_order_intake
+from ..plans.intake import (appended_orders, batch_decisions, check_intake, decided_batches,
+                            load_order_intake, max_order_id, number_accepted, orders_after_load)
 from ..session import new_workspace
 from ..sources.schemas import DECLARED
 from ..sources.snapshots import latest_attempts, write_attempt
@@ -219,28 +220,46 @@ def stream_city_updates_merge(spark: SparkSession, root: str, base: str | None =
 
 # ---------------------------------------------------------------- intake loader
 
-def _load_complete(spark: SparkSession, root: str, base: str, final: bool) -> None:
-    """Load staged batches that are complete (all of them when ``final``).
+def _pending_rows(spark: SparkSession, base: str) -> tuple[DataFrame, int] | None:
+    """Staged rows of undecided batches, and the newest batch id staged so far.
 
     A small index records which batch ids each micro-batch staged, so only
     the staging folders that still hold undecided batches are read.
     """
     index_paths = latest_attempts(spark, f"{base}/staging_index")
     if not index_paths:
-        return
+        return None
     index = spark.read.parquet(*index_paths.values())
-    pending = index.join(decided_batches(spark, base).select("batch_id"), "batch_id", "left_anti")
+    done = decided_batches(spark, base).select("batch_id")
+    pending = index.join(done, "batch_id", "left_anti")
     epochs = sorted(r[0] for r in pending.select("_epoch").distinct().collect())
     if not epochs:
-        return
-    s = Shop(spark, root)
+        return None
     staged = latest_attempts(spark, f"{base}/staging")
     rows = spark.read.schema(DECLARED["order_intake"]).parquet(
         *[staged[f"e{e:012d}"] for e in epochs])
-    if not final:
-        last = index.agg(F.max("batch_id")).first()[0]
-        rows = rows.filter(F.col("batch_id") < F.lit(last))
-    load_order_intake(rows, s.users, s.orders, base)
+    return rows.join(done, "batch_id", "left_anti"), index.agg(F.max("batch_id")).first()[0]
+
+
+def _load_complete(spark: SparkSession, root: str, base: str, final: bool) -> None:
+    """Load staged batches that are complete (all of them when ``final``)."""
+    pending = _pending_rows(spark, base)
+    if pending:
+        rows, newest = pending
+        s = Shop(spark, root)
+        load_order_intake(rows if final else rows.filter(F.col("batch_id") < F.lit(newest)),
+                          s.users, s.orders, base)
+
+
+def open_batch_orders(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """The orders that the still undecided batches would add now; records nothing."""
+    pending = _pending_rows(spark, base)
+    if not pending:
+        return appended_orders(spark, base).limit(0)
+    s = Shop(spark, root)
+    checked = check_intake(pending[0], s.users)
+    return number_accepted(checked, batch_decisions(checked),
+                           max_order_id(orders_after_load(s.orders, base)) + 1)
 
 
 def start_intake_loader(spark: SparkSession, root: str, base: str, trigger: dict | None = None,
@@ -254,6 +273,10 @@ def start_intake_loader(spark: SparkSession, root: str, base: str, trigger: dict
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         name = f"e{int(batch_id):012d}"
+        if name not in latest_attempts(spark, f"{base}/staging"):
+            late = batch.join(decided_batches(spark, base), "batch_id", "left_semi").select("batch_id").first()
+            if late:
+                raise ValueError(f"rows arrived for batch {late[0]}, which is already decided")
         staged = write_attempt(batch, f"{base}/staging", name)
         index = (spark.read.schema(DECLARED["order_intake"]).parquet(staged).select("batch_id")
                  .distinct().withColumn("_epoch", F.lit(int(batch_id)).cast("bigint")))
@@ -273,7 +296,11 @@ def finish_intake_feed(spark: SparkSession, root: str, base: str) -> DataFrame:
 
 def stream_intake_loader(spark: SparkSession, root: str, base: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Validate and append intake batches as their rows stream in; returns appended rows."""
+    """Validate and append intake batches as their rows stream in.
+
+    More rows of the newest batch may still come, so a run leaves it undecided.  Returns
+    the appended rows and those that the newest batch would add as it stands.
+    """
     base = _base(spark, base, "stream_intake")
     start_intake_loader(spark, root, base, None, max_files_per_trigger).awaitTermination()
-    return finish_intake_feed(spark, root, base)
+    return appended_orders(spark, base).unionByName(open_batch_orders(spark, root, base))

@@ -88,3 +88,13 @@ def test_ids_continue_after_a_given_last_id(spark, scratch):
     feed = _intake(spark, [(1, 1, 1, "2026-10-01", "completed", "1.00", ALL)])
     loaded = [r.order_id for r in intake.load_order_intake(feed, u, o, scratch, last_id=500).collect()]
     assert loaded == [501]
+
+
+def test_dates_and_amounts_are_strict(spark):
+    """Second 60 and trailing newlines are not valid (values made up for the test)."""
+    from pyspark.sql import functions as F
+    from ordercraft.plans.intake import AMOUNT_PATTERN, parse_order_time
+    rows = spark.createDataFrame([("2026-01-02 10:00:60",), ("2026-01-02\n",), ("2026-01-02 10:00:59",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_order_time(F.col("t"))).collect()] == [True, True, False]
+    amounts = spark.createDataFrame([("12.50\n",), ("12.50",)], "a string")
+    assert [r[0] for r in amounts.select(F.col("a").rlike(AMOUNT_PATTERN)).collect()] == [False, True]

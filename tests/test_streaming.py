@@ -1,6 +1,7 @@
 """Streaming jobs: multi-file arrival, restart from checkpoint, same result as batch."""
 
 import os
+import time
 import shutil
 
 import pyarrow.parquet as pq
@@ -131,3 +132,23 @@ def test_stream_with_frequent_compaction_keeps_totals(spark, scratch, monkeypatc
     got = jobs.stream_product_sales(spark, root, os.path.join(scratch, "p"), max_files_per_trigger=1)
     assert rows_of(got) == rows_of(reports.product_sales(Shop(spark, src).items))
     assert os.listdir(os.path.join(scratch, "p", "product_sales", "compacted"))
+
+
+def test_intake_stream_resumes_inside_a_batch(spark, scratch):
+    """A stop in the middle of a batch loses none of its later rows."""
+    src, full, root = sf_dir("sf0.01"), os.path.join(scratch, "full"), os.path.join(scratch, "root")
+    os.makedirs(full)
+    feed = os.path.join(root, "order_intake.parquet")
+    os.makedirs(feed)
+    _split(src, full, "order_intake", 7, sort_by="intake_id")
+    _copy_tables(src, root, ["shop_users", "shop_orders"])
+    files = sorted(f for f in os.listdir(os.path.join(full, "order_intake.parquet")) if f.endswith(".parquet"))
+    base = os.path.join(scratch, "s")
+    for part in (files[:2], files[2:]):
+        for name in part:
+            shutil.copy(os.path.join(full, "order_intake.parquet", name), feed)
+            time.sleep(0.02)
+        got = jobs.stream_intake_loader(spark, root, base, max_files_per_trigger=1)
+    s = Shop(spark, src)
+    want = intake.load_order_intake(s.table("order_intake"), s.users, s.orders, os.path.join(scratch, "batch"))
+    assert rows_of(got) == rows_of(want)

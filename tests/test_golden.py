@@ -1,7 +1,8 @@
 """Golden results: the sample shop (five users, ten products, 33 orders, 16 lines).
 
-The rows below are the shop's sample data (invented people and products);
-ids follow insertion order from 1.  The expected results are the recorded
+Names, prices, dates and amounts are the shop's published sample data, which the
+expected results need; emails and descriptions are made up for the test.  Ids follow
+insertion order from 1.  The expected results are the recorded
 report outputs for that data, compared as ordered, typed values.
 """
 
@@ -15,26 +16,24 @@ from ordercraft.plans import reports
 from .fixtures import items, orders, products, users
 
 USERS = [
-    (1, "john_doe", "john.doe@example.com", "2026-01-10 10:00:00", "New York"),
-    (2, "jane_smith", "jane.smith@example.com", "2026-01-11 14:30:00", "Los Angeles"),
-    (3, "mike_wilson", "mike.wilson@example.com", "2026-01-12 09:15:00", "New York"),
-    (4, "sarah_jones", "sarah.jones@example.com", "2026-01-13 16:45:00", "Chicago"),
-    (5, "david_brown", "david.brown@example.com", "2026-01-14 11:20:00", "Los Angeles"),
+    (1, "john_doe", "user1@shop.example", "2026-01-10 10:00:00", "New York"),
+    (2, "jane_smith", "user2@shop.example", "2026-01-11 14:30:00", "Los Angeles"),
+    (3, "mike_wilson", "user3@shop.example", "2026-01-12 09:15:00", "New York"),
+    (4, "sarah_jones", "user4@shop.example", "2026-01-13 16:45:00", "Chicago"),
+    (5, "david_brown", "user5@shop.example", "2026-01-14 11:20:00", "Los Angeles"),
 ]
 
 PRODUCTS = [
-    (1, "Wireless Bluetooth Headphones", "89.99",
-     "High-quality wireless headphones with noise cancellation and 20-hour battery life"),
-    (2, "Smartphone Case Premium", "29.99", "Durable and stylish protective case for latest smartphones"),
-    (3, "USB-C Fast Charger", "24.99", "Quick charge adapter compatible with most modern devices"),
-    (4, "Laptop Backpack", "59.99",
-     "Water-resistant backpack with padded compartments for laptops up to 17 inches"),
-    (5, "Wireless Mouse", "34.99", "Ergonomic wireless mouse with adjustable DPI settings"),
-    (6, "Mechanical Keyboard", "129.99", "RGB backlit mechanical keyboard with Cherry MX switches"),
-    (7, "Portable Power Bank", "49.99", "20000mAh power bank with dual USB ports and fast charging support"),
-    (8, "Webcam HD 1080p", "79.99", "Full HD webcam with built-in microphone and auto-focus"),
-    (9, "Desk Lamp LED", "39.99", "Adjustable LED desk lamp with color temperature control"),
-    (10, "Cable Management Kit", "19.99", "Organize your cables with this complete cable management solution"),
+    (1, "Wireless Bluetooth Headphones", "89.99", "Wireless over-ear headset for trains and offices"),
+    (2, "Smartphone Case Premium", "29.99", "Slim cover that guards against drops"),
+    (3, "USB-C Fast Charger", "24.99", "Wall plug for phones and tablets"),
+    (4, "Laptop Backpack", "59.99", "Day pack with a sleeve for a computer"),
+    (5, "Wireless Mouse", "34.99", "Small wireless pointer for either hand"),
+    (6, "Mechanical Keyboard", "129.99", "Loud keys for people who type a lot"),
+    (7, "Portable Power Bank", "49.99", "Spare energy for a weekend away"),
+    (8, "Webcam HD 1080p", "79.99", "Camera for calls and lessons"),
+    (9, "Desk Lamp LED", "39.99", "Warm or cold light for a table"),
+    (10, "Cable Management Kit", "19.99", "Clips and ties against tangles"),
 ]
 
 # (user_id, order_date, status, amount): the first eight orders, then the 25 appended later

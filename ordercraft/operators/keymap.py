@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-from .joins import broadcast_if_small
 
 RESOLVED_SCHEMA = "table_name string, original_key bigint, final_key bigint, hops int"
 
@@ -92,7 +91,6 @@ def resolve_key_changes(changes: DataFrame, key_sets: dict[str, DataFrame]) -> D
 
 def apply_key_map(df: DataFrame, col: str, mapping: DataFrame) -> DataFrame:
     """Rewrite ``col`` through ``mapping`` (original_key -> final_key); others unchanged."""
-    m = broadcast_if_small(mapping.select(F.col("original_key").alias("_from"),
-                                          F.col("final_key").alias("_to")))
+    m = mapping.select(F.col("original_key").alias("_from"), F.col("final_key").alias("_to"))
     cols = [F.coalesce(F.col("_to"), F.col(c)).alias(c) if c == col else F.col(c) for c in df.columns]
     return df.join(m, df[col] == m["_from"], "left").select(*cols)

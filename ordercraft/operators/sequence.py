@@ -8,16 +8,12 @@ operators instead:
    hot group is spread over many consecutive partitions;
 2. number rows with ``monotonically_increasing_id`` (partition id in the high
    bits, row index in the low bits) and checkpoint, fixing the numbering;
-3. derive each row's position within its group from per-(partition, group)
-   counts, a table of at most partitions + groups rows;
-4. join on the unique (group, position) key, which spreads evenly.
+3. summarise each group's rows in each partition (their number and last values),
+   which gives every partition the rows of its groups that came before it;
+4. join the rows to that summary on (partition, group), keys that no hot group
+   can crowd.
 
-Everything stays in built-in expressions; the only per-partition state is
-what the range exchange and the sort already provide.
-
-When the largest group is known to fit one task comfortably (at most
-``WINDOW_GROUP_LIMIT`` rows, checked with one partial aggregate), the same
-results come from ordinary windows, which need fewer stages.
+Everything stays in built-in expressions, and groups of every size take this path.
 """
 
 from __future__ import annotations
@@ -30,28 +26,6 @@ from ..session import shared_dir
 
 _LOW_BITS = (1 << 33) - 1
 
-# Largest group, in rows, that a single task may sort for a window.
-WINDOW_GROUP_LIMIT = 1_000_000
-
-
-def largest_group(df: DataFrame, group_cols) -> int:
-    """Row count of the biggest group (a partial aggregate; 0 for no rows)."""
-    biggest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-    return int(biggest or 0)
-
-
-def _small_groups(df: DataFrame, group_cols, limit, bound: int | None = None) -> bool:
-    """True when every group fits ``limit`` rows (None: the module's WINDOW_GROUP_LIMIT).
-
-    ``bound`` is a known upper bound of the largest group (for example the
-    size of the dimension group the rows come from); without it the largest
-    group is measured.
-    """
-    limit = WINDOW_GROUP_LIMIT if limit is None else limit
-    if bound is not None and bound <= limit:
-        return True
-    return largest_group(df, group_cols) <= limit
-
 
 def _as_sort(col) -> Column:
     return F.col(col).asc_nulls_first() if isinstance(col, str) else col
@@ -82,50 +56,46 @@ def numbered(df: DataFrame, group_cols, order_cols, num_partitions: int | None =
                .withColumn("_local", F.col("_seq").bitwiseAND(F.lit(_LOW_BITS))))
 
 
-def _positions_window(df: DataFrame, group_cols, order_cols) -> DataFrame:
-    w = Window.partitionBy(*group_cols).orderBy(*[_as_sort(c) for c in order_cols])
-    return (df.withColumn("_pos", F.row_number().over(w).cast("bigint"))
-              .withColumn("_group_rows", F.count(F.lit(1)).over(Window.partitionBy(*group_cols))))
-
+def _placed(df: DataFrame, group_cols, order_cols, num_partitions: int | None,
+            carried=()) -> DataFrame:
+    """Numbered rows with ``_pos``, ``_group_rows`` and, for ``carried`` columns, ``_prev``.
 
-def _positions_distributed(df: DataFrame, group_cols, order_cols,
-                           num_partitions: int | None) -> DataFrame:
+    ``_prev`` is a struct of the carried columns in the group's previous row.
+    """
     seq = numbered(df, group_cols, order_cols, num_partitions)
-    stats = seq.groupBy("_part", *group_cols).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first_local"))
-    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
+    aggs = [F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first_local")]
+    if carried:
+        aggs.append(F.max_by(F.struct(*carried), "_local").alias("_last"))
     whole = Window.partitionBy(*group_cols)
-    stats = (stats
-             .withColumn("_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0).cast("bigint")))
+    ordered = whole.orderBy("_part")
+    cells = (seq.groupBy("_part", *group_cols).agg(*aggs)
+             .withColumn("_before", F.sum("_cnt").over(ordered) - F.col("_cnt"))
              .withColumn("_group_rows", F.sum("_cnt").over(whole)))
-    keys = ["_part"] + group_cols
-    stats = _renamed(stats, keys, "_s")
-    joined = seq.join(stats, _null_safe_on(seq, stats, keys, "_s"))
-    out = joined.select(
-        *[seq[c] for c in seq.columns],
-        (stats["_before"] + seq["_local"] - stats["_first_local"] + 1).alias("_pos"),
-        stats["_group_rows"])
-    return out.drop("_seq", "_part", "_local")
+    if carried:
+        cells = cells.withColumn("_last", F.lag("_last").over(ordered))
+        here = Window.partitionBy("_part", *group_cols).orderBy("_local")
+        seq = seq.withColumn("_prev", F.lag(F.struct(*carried)).over(here))
+    keys = ["_part", *group_cols]
+    cells = _renamed(cells, keys, "_s")
+    out = (seq.join(cells, _null_safe_on(seq, cells, keys, "_s"))
+           .withColumn("_pos", F.col("_before") + F.col("_local") - F.col("_first_local") + 1))
+    if carried:
+        out = out.withColumn("_prev", F.coalesce("_prev", "_last"))
+    return out.select(*df.columns, "_pos", "_group_rows", *(["_prev"] if carried else []))
 
 
 def with_positions(df: DataFrame, group_cols, order_cols,
-                   num_partitions: int | None = None,
-                   window_limit: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None) -> DataFrame:
     """Add ``_pos`` (1-based position within the group in order) and ``_group_rows``.
 
     Ties in ``order_cols`` are numbered in an arbitrary but fixed order.
     """
-    group_cols = list(group_cols)
-    if _small_groups(df, group_cols, window_limit):
-        return _positions_window(df, group_cols, order_cols)
-    return _positions_distributed(df, group_cols, order_cols, num_partitions)
+    return _placed(df, list(group_cols), order_cols, num_partitions)
 
 
 def with_previous(df: DataFrame, group_cols, order_cols, value_cols,
                   drop_first: bool = False, prefix: str = "prev_",
-                  num_partitions: int | None = None,
-                  window_limit: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None) -> DataFrame:
     """Attach the previous row's ``value_cols`` within each group.
 
     ``drop_first=False``: every row gets its predecessor (``_has_prev`` marks
@@ -133,32 +103,17 @@ def with_previous(df: DataFrame, group_cols, order_cols, value_cols,
     removed first and the remaining rows are linked among themselves, so the
     group's second row has no predecessor.
     """
-    group_cols = list(group_cols)
-    first_linked = 3 if drop_first else 2
-    if _small_groups(df, group_cols, window_limit):
-        w = Window.partitionBy(*group_cols).orderBy(*[_as_sort(c) for c in order_cols])
-        rows = df.withColumn("_pos", F.row_number().over(w))
-        if drop_first:
-            rows = rows.filter(F.col("_pos") > 1)
-        lagged = rows.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in value_cols])
-        return lagged.withColumn("_has_prev", F.col("_pos") >= first_linked)
-    pos = _positions_distributed(df, group_cols, order_cols, num_partitions)
+    rows = _placed(df, list(group_cols), order_cols, num_partitions, list(value_cols))
     if drop_first:
-        pos = pos.filter(F.col("_pos") > 1)
-    prev = pos.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols],
-                      (F.col("_pos") + 1).alias("_next_pos"),
-                      *[F.col(c).alias(prefix + c) for c in value_cols])
-    cond = (pos["_pos"] == prev["_next_pos"])
-    for c in group_cols:
-        cond = cond & pos[c].eqNullSafe(prev[f"_g_{c}"])
-    linked = pos.join(prev, cond, "left")
-    return (linked.withColumn("_has_prev", F.col("_pos") >= first_linked)
-            .drop("_next_pos", *[f"_g_{c}" for c in group_cols]))
+        rows = rows.filter(F.col("_pos") > 1)
+    linked = F.col("_pos") >= (3 if drop_first else 2)
+    return (rows.select("*", linked.alias("_has_prev"),
+                        *[F.when(linked, F.col("_prev")[c]).alias(prefix + c) for c in value_cols])
+            .drop("_prev"))
 
 
 def group_ranks(df: DataFrame, group_cols, order_cols, tie_cols, buckets: int = 4,
-                num_partitions: int | None = None,
-                window_limit: int | None = None, group_bound: int | None = None) -> DataFrame:
+                num_partitions: int | None = None) -> DataFrame:
     """Add ``rank``, ``percent_rank`` and ``ntile`` within each group.
 
     ``rank`` is 1 + the number of group rows ordered strictly before the row's
@@ -169,14 +124,10 @@ def group_ranks(df: DataFrame, group_cols, order_cols, tie_cols, buckets: int =
     """
     group_cols, tie_cols = list(group_cols), list(tie_cols)
     keys = group_cols + tie_cols
-    if _small_groups(df, group_cols, window_limit, group_bound):
-        pos = _positions_window(df, group_cols, order_cols)
-        ranked = pos.withColumn("rank", F.min("_pos").over(Window.partitionBy(*keys)))
-    else:
-        pos = _positions_distributed(df, group_cols, order_cols, num_partitions)
-        ties = _renamed(pos.groupBy(*keys).agg(F.min("_pos").alias("rank")), keys, "_t")
-        ranked = pos.join(ties, _null_safe_on(pos, ties, keys, "_t")).select(
-            *[pos[c] for c in pos.columns], ties["rank"])
+    pos = with_positions(df, group_cols, order_cols, num_partitions)
+    ties = _renamed(pos.groupBy(*keys).agg(F.min("_pos").alias("rank")), keys, "_t")
+    ranked = pos.join(ties, _null_safe_on(pos, ties, keys, "_t")).select(
+        *[pos[c] for c in pos.columns], ties["rank"])
     n = F.col("_group_rows")
     q = F.floor(n / F.lit(buckets)).cast("bigint")
     r = n - q * buckets

@@ -1,57 +1,21 @@
-"""Mergeable frequency sketches.
-
-``heavy_hitters`` runs the Misra-Gries summary (Misra and Gries, 1982) inside
-each partition with ``mapInPandas`` and merges the per-partition summaries
-with a Spark aggregate (Agarwal et al., "Mergeable Summaries", 2012).  With
-``k`` counters per partition every count is underestimated by at most
-N / (k + 1) in total, where N is the number of rows, and the whole job reads
-the data once; memory per task is O(k) whatever the skew.
-"""
+"""Frequent items of a column, estimated in one pass."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
-
-
-def misra_gries(df: DataFrame, col: str, counters: int) -> DataFrame:
-    """Per-partition summaries: (item, n, false) rows plus one (NULL, rows seen, true) row."""
-
-    def summarise(batches):
-        kept: dict = {}
-        seen = 0
-        for pdf in batches:
-            values = pdf[col].dropna()
-            seen += len(pdf)
-            for item, n in values.value_counts().items():
-                kept[item] = kept.get(item, 0) + int(n)
-            if len(kept) > counters:
-                # subtract the (k+1)-th largest count from all and drop non-positive ones
-                cut = sorted(kept.values(), reverse=True)[counters]
-                kept = {i: n - cut for i, n in kept.items() if n > cut}
-        rows = [(int(i), int(n), False) for i, n in kept.items()] + [(None, seen, True)]
-        yield pd.DataFrame(rows, columns=["item", "n", "is_total"]).astype({"n": "int64"})
-
-    return df.select(col).mapInPandas(summarise, "item bigint, n bigint, is_total boolean")
-
 
 def heavy_hitters(df: DataFrame, col: str, share: float, error: float) -> DataFrame:
     """Items with an estimated share of rows of at least ``share``.
 
-    ``error`` bounds the absolute count error as a fraction of all rows; every
-    item above ``share + error`` is reported and none below ``share``.
+    The sketch's map has at least ``4 / error`` slots, which keeps each count within
+    ``error`` times the number of rows, whatever the skew.  Null items are not reported.
     Columns: item, approx_count, total_rows.
     """
-    counters = int(1.0 / error) + 1
-    # the summaries are small (at most k rows per partition); fixing them once
-    # lets the row total be read as a scalar without a second pass over the data
-    shared_dir(df.sparkSession)
-    summaries = misra_gries(df, col, counters).checkpoint(eager=True)
-    total = summaries.filter("is_total").agg(F.sum("n")).first()[0] or 0
-    merged = (summaries.filter(~F.col("is_total")).groupBy("item")
-              .agg(F.sum("n").alias("approx_count")))
-    return (merged.filter(F.col("approx_count") >= F.lit(total * share))
-            .withColumn("total_rows", F.lit(total).cast("bigint")))
+    most, tracked = int(1 / (share - error)) + 1, int(4 / error)
+    top = df.agg(F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("_top"),
+                 F.count(F.lit(1)).alias("total_rows"))
+    return (top.select("total_rows", F.explode("_top").alias("_hit"))
+            .select(F.col("_hit.item").alias("item"), F.col("_hit.count").alias("approx_count"), "total_rows")
+            .filter(F.col("item").isNotNull() & (F.col("approx_count") >= F.col("total_rows") * share)))

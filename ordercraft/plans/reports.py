@@ -215,14 +215,10 @@ def city_user_spend(users: DataFrame, orders: DataFrame) -> DataFrame:
 def spend_percentiles(users: DataFrame, orders: DataFrame, buckets: int = 4) -> DataFrame:
     """Percent rank and quartile of completed spend within each city."""
     pairs = city_user_spend(users, orders)
-    # a city group never holds more pairs than it has users: a cheap bound
-    # over distinct city spellings decides whether a city is too big for one task
-    largest_city = spelling_groups(users.select("city"), "city", "users").agg(
-        F.max("group_users")).first()[0]
     ranked = group_ranks(
         pairs, group_cols=["_city_key"],
         order_cols=[F.col("total_spent").asc_nulls_first(), F.col("username").asc_nulls_first()],
-        tie_cols=["total_spent"], buckets=buckets, group_bound=int(largest_city or 0))
+        tie_cols=["total_spent"], buckets=buckets)
     return (ranked.select("city", "username", "total_spent",
                           F.col("percent_rank").alias("percentile_rank"),
                           F.col("ntile").alias("quartile"))
@@ -311,11 +307,17 @@ def summary_statistics(users: DataFrame, products: DataFrame, orders: DataFrame,
 AUTO = "auto"
 
 
-def _export(spark: SparkSession, df: DataFrame, export_dir: str | None, name: str) -> None:
-    """Export ``df`` as CSV; ``AUTO`` picks a fresh folder under the shared folder."""
+def _export(spark: SparkSession, df: DataFrame, export_dir: str | None, name: str) -> DataFrame:
+    """Export ``df`` as CSV and return it, computed once for both.
+
+    ``AUTO`` picks a fresh folder under the shared folder; None exports nothing.
+    """
     if export_dir is None:
-        return
-    export_csv(df, new_workspace(spark, f"{name}_csv") if export_dir == AUTO else export_dir)
+        return df
+    path = new_workspace(spark, f"{name}_csv") if export_dir == AUTO else export_dir
+    df = df.checkpoint(eager=True)  # keeps the report's row order
+    export_csv(df, path)
+    return df
 
 
 def run_orders_with_users(spark: SparkSession, root: str) -> DataFrame:
@@ -340,9 +342,8 @@ def run_top_products(spark: SparkSession, root: str, view: str = "v_top_products
                      export_dir: str | None = AUTO) -> DataFrame:
     """Publish the product ranking as a view and a CSV export; returns the view."""
     s = Shop(spark, root)
-    result = top_products(s.products, s.items)
+    result = _export(spark, top_products(s.products, s.items), export_dir, "top_products")
     result.createOrReplaceTempView(view)
-    _export(spark, result, export_dir, "top_products")
     return spark.table(view)
 
 
@@ -354,9 +355,7 @@ def run_integrity_counts(spark: SparkSession, root: str) -> DataFrame:
 def run_top_spenders_per_city(spark: SparkSession, root: str, k: int = 2,
                               export_dir: str | None = AUTO) -> DataFrame:
     s = Shop(spark, root)
-    result = top_spenders_per_city(s.users, s.orders, k)
-    _export(spark, result, export_dir, "top_spenders_per_city")
-    return result
+    return _export(spark, top_spenders_per_city(s.users, s.orders, k), export_dir, "top_spenders_per_city")
 
 
 def run_year_revenue(spark: SparkSession, root: str, year: int = 2026) -> DataFrame:
@@ -366,9 +365,8 @@ def run_year_revenue(spark: SparkSession, root: str, year: int = 2026) -> DataFr
 def run_daily_sales_kpi(spark: SparkSession, root: str, view: str = "v_sales_kpi_summary",
                         export_dir: str | None = AUTO) -> DataFrame:
     """Publish the daily KPI as a view and a CSV export (NULL written as NULL); returns the view."""
-    result = daily_sales_kpi(Shop(spark, root).orders)
+    result = _export(spark, daily_sales_kpi(Shop(spark, root).orders), export_dir, "daily_sales_kpi")
     result.createOrReplaceTempView(view)
-    _export(spark, result, export_dir, "daily_sales_kpi")
     return spark.table(view)
 
 
@@ -391,9 +389,7 @@ def run_spend_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def run_repeat_purchases(spark: SparkSession, root: str,
                          export_dir: str | None = AUTO) -> DataFrame:
-    result = repeat_purchases(Shop(spark, root).orders)
-    _export(spark, result, export_dir, "repeat_purchases")
-    return result
+    return _export(spark, repeat_purchases(Shop(spark, root).orders), export_dir, "repeat_purchases")
 
 
 def run_repeat_purchases_all_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import token_rows
-from ..operators.joins import broadcast_if_small
 from ..operators.ranking import top_rows
-from ..session import new_workspace
+from ..session import new_workspace, shared_dir
 from ..sources.snapshots import write_snapshot
 from ..sources.tables import Shop
 
@@ -51,7 +50,6 @@ def query_tokens(queries: DataFrame, id_col: str = "term_id",
 def score_queries(terms: DataFrame, postings: DataFrame, n_docs: int,
                   id_col: str = "term_id") -> DataFrame:
     """(query id, product_id, score) for products matching any query term."""
-    terms = broadcast_if_small(terms)
     hits = postings.join(terms, "term")
     # document frequency of the queried terms only, from the whole index
     freq = (postings.join(terms.select("term").distinct(), "term", "left_semi")
@@ -59,13 +57,22 @@ def score_queries(terms: DataFrame, postings: DataFrame, n_docs: int,
     idf = F.log10(F.lit(float(n_docs)) / F.col("df"))
     scored = hits.join(freq, "term").withColumn(
         "_part", F.col("tf").cast(T.DoubleType()) * idf * idf)
-    return scored.groupBy(id_col, "product_id").agg(F.sum("_part").alias("score"))
+    # Summed in term order, so that equal matches get equal scores to the last digit.
+    parts = F.array_sort(F.collect_list(F.struct("term", "_part")))
+    return scored.groupBy(id_col, "product_id").agg(parts.alias("_parts")).select(
+        id_col, "product_id",
+        F.aggregate("_parts", F.lit(0.0), lambda total, part: total + part["_part"]).alias("score"))
 
 
 def search_products(search_terms: DataFrame, products: DataFrame,
                     postings: DataFrame | None = None) -> DataFrame:
-    """Every stored query scored against every product it matches."""
-    postings = postings if postings is not None else build_postings(products)
+    """Every stored query scored against every product it matches.
+
+    Without a stored postings table, one is built and checkpointed, since it is read twice.
+    """
+    if postings is None:
+        shared_dir(products.sparkSession)
+        postings = build_postings(products).checkpoint(eager=True)
     return score_queries(query_tokens(search_terms), postings, described_products(products))
 
 

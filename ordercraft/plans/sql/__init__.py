@@ -11,10 +11,18 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Jobs that return the audit's rows of one rule.
+RULES = {"check_primary_key": "primary_key", "check_unique": "unique", "check_not_null": "not_null",
+         "check_predicate": "check", "check_domain": "domain", "check_foreign_key": "foreign_key"}
+
+
 def reference_sql(name: str) -> str:
+    if name in RULES:
+        audit = reference_sql("audit_integrity").strip().rstrip(";")
+        return f"SELECT * FROM ({audit}) WHERE rule = '{RULES[name]}'"
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql"))
+    return sorted([*RULES, *(p.name[:-4] for p in resources.files(__package__).iterdir()
+                             if p.name.endswith(".sql"))])

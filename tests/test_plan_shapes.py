@@ -15,7 +15,7 @@ from ordercraft.plans.sql import available
 from .compare import sf_dir
 from .jobs import job
 
-PYTHON_ALLOWED = {"order_status_counts", "stream_hourly_orders", "approx_top_products"}
+PYTHON_ALLOWED = {"order_status_counts", "stream_hourly_orders"}
 GLOBAL_WINDOW_ALLOWED = {"moving_average_revenue", "cumulative_revenue", "intake_batch_outcomes",
                          "load_order_intake", "stream_intake_loader",
                          "refresh_sales_by_user_after_load", "refresh_daily_kpi_after_load"}
@@ -45,7 +45,8 @@ def test_report_scans_prune_columns_and_push_filters(spark):
 
 @pytest.mark.parametrize("name", ["top_spenders_per_city", "top_products_per_month", "search_top_products"])
 def test_top_k_limits_rows_before_the_shuffle(spark, name):
-    plan = _plan(job(name)(spark, sf_dir("sf0.001")))
+    options = {"export_dir": None} if name == "top_spenders_per_city" else {}
+    plan = _plan(job(name)(spark, sf_dir("sf0.001"), **options))
     partial = plan.find("WindowGroupLimit") != -1 and "Partial" in plan
     assert partial, plan
     # the partial limit sits below the exchange that feeds the final window

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -21,13 +19,12 @@ def _rows(n=3000, seed=7):
     return out
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_positions_and_previous_match_windows(spark, limit):
+def test_positions_and_previous_match_windows(spark):
     df = spark.createDataFrame(_rows(), "g long, v long, id long").repartition(7)
     order = [F.col("v").asc_nulls_first(), F.col("id")]
-    got = with_previous(with_positions(df, ["g"], order, num_partitions=9, window_limit=limit)
+    got = with_previous(with_positions(df, ["g"], order, num_partitions=9)
                         .drop("_pos", "_group_rows"),
-                        ["g"], order, ["v", "id"], num_partitions=9, window_limit=limit)
+                        ["g"], order, ["v", "id"], num_partitions=9)
     w = Window.partitionBy("g").orderBy(*order)
     want = df.select("g", "id", F.row_number().over(w).alias("pos"),
                      F.lag("id").over(w).alias("prev_id"))
@@ -36,12 +33,10 @@ def test_positions_and_previous_match_windows(spark, limit):
     assert a == b
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_previous_after_dropping_first(spark, limit):
+def test_previous_after_dropping_first(spark):
     df = spark.createDataFrame(_rows(500, 3), "g long, v long, id long")
     order = [F.col("v").asc_nulls_first(), F.col("id")]
-    got = with_previous(df, ["g"], order, ["id"], drop_first=True, num_partitions=5,
-                        window_limit=limit)
+    got = with_previous(df, ["g"], order, ["id"], drop_first=True, num_partitions=5)
     w = Window.partitionBy("g").orderBy(*order)
     rest = df.withColumn("rn", F.row_number().over(w)).filter("rn > 1")
     want = rest.select("g", "id", F.lag("id").over(w).alias("prev_id"))
@@ -49,11 +44,10 @@ def test_previous_after_dropping_first(spark, limit):
         {(r.g, r.id, r.prev_id) for r in want.collect()}
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_group_ranks_match_window_functions(spark, limit):
+def test_group_ranks_match_window_functions(spark):
     df = spark.createDataFrame(_rows(), "g long, v long, id long")
     order = [F.col("v").asc_nulls_first(), F.col("id")]
-    got = group_ranks(df, ["g"], order, ["v"], buckets=4, num_partitions=11, window_limit=limit)
+    got = group_ranks(df, ["g"], order, ["v"], buckets=4, num_partitions=11)
     w_rank = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first())
     w_tile = Window.partitionBy("g").orderBy(*order)
     want = df.select("g", "id", F.percent_rank().over(w_rank).alias("pr"),
@@ -78,26 +72,11 @@ def test_hot_group_is_spread_over_partitions(spark):
     assert parts >= 3
 
 
-@pytest.mark.parametrize("name", ["repeat_purchases", "repeat_purchases_all_gaps",
-                                  "repeat_gap_histogram", "spend_percentiles"])
-def test_reports_on_the_distributed_path(spark, monkeypatch, name):
-    """With every group treated as hot, the reports still equal their reference SQL."""
-    from ordercraft.operators import sequence
-    from ordercraft.plans.sql import reference_sql
-
-    from .compare import assert_same_rows, duck_connection, sf_dir
-    from .jobs import job
-    monkeypatch.setattr(sequence, "WINDOW_GROUP_LIMIT", 0)
-    root = sf_dir("sf0.01")
-    assert_same_rows(job(name)(spark, root), duck_connection(root), reference_sql(name))
-
-
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_group_ranks_on_groups_smaller_than_the_bucket_count(spark, limit):
+def test_group_ranks_on_groups_smaller_than_the_bucket_count(spark):
     rows = [(1, 5, 1), (2, 5, 2), (2, 6, 3), (3, 1, 4), (3, 1, 5), (3, 2, 6), (3, None, 7)]
     df = spark.createDataFrame(rows, "g long, v long, id long")
     order = [F.col("v").asc_nulls_first(), F.col("id")]
-    got = group_ranks(df, ["g"], order, ["v"], buckets=4, num_partitions=3, window_limit=limit)
+    got = group_ranks(df, ["g"], order, ["v"], buckets=4, num_partitions=3)
     w_rank = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first())
     w_tile = Window.partitionBy("g").orderBy(*order)
     want = df.select("id", F.percent_rank().over(w_rank).alias("pr"), F.ntile(4).over(w_tile).alias("nt"))

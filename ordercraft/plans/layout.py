@@ -21,16 +21,25 @@ from ..sources.snapshots import write_snapshot
 from ..sources.tables import Shop, table_path
 
 
+# Stored bytes of the source per file of a clustered copy.
+FILE_BYTES = 256 << 20
+
+
+def files_for(df: DataFrame, file_bytes: int) -> int:
+    """Files that ``df`` needs at ``file_bytes`` each, from the optimizer's size estimate."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(1, -(-size // file_bytes))
+
+
 def clustered_write(df: DataFrame, base: str, table: str, cluster_cols,
-                    files: int | None = None) -> str:
+                    file_bytes: int = FILE_BYTES) -> str:
     """Rewrite ``df`` range-partitioned and sorted on ``cluster_cols``.
 
     Range partitioning makes each output file cover a narrow, mostly
     disjoint key range; rerunning yields the same rows in the same order.
     """
-    files = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in cluster_cols]
-    laid = df.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
+    laid = df.repartitionByRange(files_for(df, file_bytes), *keys).sortWithinPartitions(*keys)
     return write_snapshot(laid, base, table)
 
 
@@ -45,26 +54,29 @@ def orders_in_day_range(clustered: DataFrame, start, end) -> DataFrame:
 
 
 def cluster_orders_by_date(orders: DataFrame, base: str, start="2025-01-01",
-                           end="2025-04-01") -> DataFrame:
+                           end="2025-04-01", file_bytes: int = FILE_BYTES) -> DataFrame:
     spark = orders.sparkSession
-    path = clustered_write(with_order_day(orders), base, "shop_orders_by_day", ["order_day", "order_id"])
+    path = clustered_write(with_order_day(orders), base, "shop_orders_by_day", ["order_day", "order_id"],
+                           file_bytes)
     return orders_in_day_range(spark.read.parquet(path), start, end)
 
 
 def users_registered_in_range(users: DataFrame, base: str, start="2024-01-01",
-                              end="2024-07-01") -> DataFrame:
+                              end="2024-07-01", file_bytes: int = FILE_BYTES) -> DataFrame:
     spark = users.sparkSession
     laid = users.withColumn("created_day", day_of("created_at"))
-    path = clustered_write(laid, base, "shop_users_by_day", ["created_day", "user_id"])
+    path = clustered_write(laid, base, "shop_users_by_day", ["created_day", "user_id"], file_bytes)
     stored = spark.read.parquet(path)
     return stored.filter((F.col("created_day") >= F.lit(as_date(start)))
                          & (F.col("created_day") < F.lit(as_date(end))))
 
 
-def user_order_history(orders: DataFrame, base: str, user_id: int = 1) -> DataFrame:
+def user_order_history(orders: DataFrame, base: str, user_id: int = 1,
+                       file_bytes: int = FILE_BYTES) -> DataFrame:
     """One user's orders in time order, read from a (user_id, order_date) clustered copy."""
     spark = orders.sparkSession
-    path = clustered_write(orders, base, "shop_orders_by_user", ["user_id", "order_date", "order_id"])
+    path = clustered_write(orders, base, "shop_orders_by_user", ["user_id", "order_date", "order_id"],
+                           file_bytes)
     stored = spark.read.schema(DECLARED["shop_orders"]).parquet(path)
     return (stored.filter(F.col("user_id") == F.lit(user_id))
             .select("order_id", "order_date", "status", "amount")

@@ -24,7 +24,7 @@ def _file_ranges(folder, column):
 
 def test_orders_by_day_layout_lets_range_reads_skip_files(spark, scratch):
     orders = Shop(spark, sf_dir("sf0.01")).orders
-    got = layout.cluster_orders_by_date(orders, scratch, "2025-01-01", "2025-04-01")
+    got = layout.cluster_orders_by_date(orders, scratch, "2025-01-01", "2025-04-01", file_bytes=20_000)
     want = (orders.filter((F.col("order_date") >= F.lit("2025-01-01").cast("timestamp_ntz"))
                           & (F.col("order_date") < F.lit("2025-04-01").cast("timestamp_ntz")))
             .withColumn("order_day", F.to_date("order_date")))
@@ -45,9 +45,14 @@ def test_rewrite_is_repeatable(spark, scratch):
 
 def test_user_history_reads_few_files(spark, scratch):
     orders = Shop(spark, sf_dir("sf0.01")).orders
-    got = layout.user_order_history(orders, scratch, 1).collect()
+    got = layout.user_order_history(orders, scratch, 1, file_bytes=20_000).collect()
     assert len(got) == orders.filter("user_id = 1").count()
     assert [r.order_date for r in got if r.order_date] == sorted(r.order_date for r in got if r.order_date)
     folder = glob.glob(f"{scratch}/shop_orders_by_user/*")[0]
     holding = [r for r in _file_ranges(folder, "user_id") if r[0] <= 1 <= r[1]]
     assert len(holding) < len(_file_ranges(folder, "user_id"))
+
+
+def test_file_count_grows_with_the_data(spark):
+    few, many = (layout.files_for(Shop(spark, sf_dir(sf)).orders, 20_000) for sf in ("sf0.001", "sf0.01"))
+    assert 5 * few < many

@@ -35,6 +35,7 @@ from ..session import new_workspace
 from ..sources.schemas import DECLARED, DEFAULT_STATUS, MONEY
 from ..sources.snapshots import committed_snapshots, new_snapshot_id, write_snapshot
 from ..sources.tables import Shop
+from .integrity import require_table_schemas
 
 DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):([0-5]\d))?\z"
 AMOUNT_PATTERN = r"^-?[0-9]{1,8}(\.[0-9]{1,2})?\z"
@@ -211,6 +212,7 @@ def run_intake_violations(spark: SparkSession, root: str, base: str | None = Non
 
 
 def run_load_order_intake(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    require_table_schemas(spark, root)
     s = Shop(spark, root)
     return load_order_intake(s.table("order_intake"), s.users, s.orders,
                              base or new_workspace(spark, "order_intake"))

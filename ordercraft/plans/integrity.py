@@ -41,8 +41,18 @@ def audit_integrity(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def typed(df: DataFrame, name: str) -> DataFrame:
-    """Cast ``df`` to the declared schema of ``name`` (column order included)."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DECLARED[name].fields])
+    """Cast ``df`` to the declared schema of ``name`` (column order included).
+
+    Required columns must hold no NULL.  Falling back to a constant, which never
+    happens then, tells Spark so, and the stored column is declared required.
+    """
+    def column(field):
+        value = F.col(field.name).cast(field.dataType)
+        if field.name in NOT_NULL[name]:
+            value = F.coalesce(value, F.lit("0").cast(field.dataType))
+        return value.alias(field.name)
+
+    return df.select(*map(column, DECLARED[name].fields))
 
 
 def create_typed_tables(tables: dict[str, DataFrame], base: str,
@@ -115,6 +125,7 @@ def run_audit_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_create_typed_tables(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    require_table_schemas(spark, root)
     s = Shop(spark, root)
     return create_typed_tables({n: s.table(n) for n in SHOP_TABLES},
                                base or new_workspace(spark, "typed_tables"))

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.integrity import check_primary_key
-from ..operators.joins import broadcast_if_small
 from ..operators.keymap import apply_key_map, resolve_key_changes
 from ..session import new_workspace
 from ..sources.schemas import DECLARED, DEFAULT_CITY, PRIMARY_KEY, SHOP_TABLES
-from ..sources.snapshots import write_snapshot
+from ..sources.snapshots import write_snapshot, write_together
 from ..sources.tables import Shop
+from .integrity import require_table_schemas
 
 
 # ---------------------------------------------------------------- migration
@@ -65,6 +64,7 @@ def upsert_user_cities(users: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def run_upsert_user_cities(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    require_table_schemas(spark, root)
     s = Shop(spark, root)
     path = write_snapshot(upsert_user_cities(s.users, s.table("city_updates")),
                           base or new_workspace(spark, "city_upsert"), "shop_users")
@@ -81,7 +81,7 @@ def decide_delete_requests(requests: DataFrame, users: DataFrame, products: Data
     order or a product held by an order line (delete is restricted);
     otherwise 'deleted', with the number of lines deleted with an order.
     """
-    targets = broadcast_if_small(requests.select("table_name", "target_key").distinct())
+    targets = requests.select("table_name", "target_key").distinct()
 
     def flags(table, keys: DataFrame, blockers: DataFrame | None):
         t = targets.filter(F.col("table_name") == table)
@@ -123,7 +123,7 @@ def decide_delete_requests(requests: DataFrame, users: DataFrame, products: Data
 
 
 def apply_delete_requests(requests: DataFrame, tables: dict[str, DataFrame], base: str) -> DataFrame:
-    """Judge the requests, write new snapshots without the deleted rows, return outcomes.
+    """Judge the requests, write all tables without the deleted rows, return outcomes.
 
     Deleting an order deletes its lines (cascade); users and products still
     referenced are refused (restrict), so no orphan reference is created.
@@ -142,12 +142,12 @@ def apply_delete_requests(requests: DataFrame, tables: dict[str, DataFrame], bas
                                          key, "left_anti")
     kept["shop_order_items"] = tables["shop_order_items"].join(
         gone("shop_orders").withColumnRenamed("target_key", "order_id"), "order_id", "left_anti")
-    for table in SHOP_TABLES:
-        write_snapshot(kept[table].select(*DECLARED[table].fieldNames()), base, table)
+    write_together({t: kept[t].select(*DECLARED[t].fieldNames()) for t in SHOP_TABLES}, base)
     return outcomes
 
 
 def run_apply_delete_requests(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    require_table_schemas(spark, root)
     s = Shop(spark, root)
     return apply_delete_requests(s.table("delete_requests"), {n: s.table(n) for n in SHOP_TABLES},
                                  base or new_workspace(spark, "deletes"))
@@ -156,11 +156,11 @@ def run_apply_delete_requests(spark: SparkSession, root: str, base: str | None =
 # ---------------------------------------------------------------- key changes
 
 def remap_keys_cascade(changes: DataFrame, tables: dict[str, DataFrame], base: str) -> DataFrame:
-    """Resolve key changes, rewrite keys and references, write snapshots, recheck keys.
+    """Resolve key changes, rewrite keys and references, recheck keys, publish all tables.
 
     Returns (table_name, original_key, final_key, hops) for every key that
-    ends under a different value.  Raises when the rewritten tables violate a
-    primary key, so a bad snapshot is never presented as the result.
+    ends under a different value.  Raises, and publishes nothing, when a table ends
+    with fewer different keys than before, which means that two keys became one.
     """
     key_sets = {t: tables[t].select(F.col(PRIMARY_KEY[t]).alias("key")) for t in
                 ("shop_users", "shop_products", "shop_orders")}
@@ -179,18 +179,20 @@ def remap_keys_cascade(changes: DataFrame, tables: dict[str, DataFrame], base: s
         "shop_order_items": apply_key_map(apply_key_map(tables["shop_order_items"], "order_id", orders_map),
                                           "product_id", products_map),
     }
-    written = {}
-    for table in SHOP_TABLES:
-        path = write_snapshot(new[table].select(*DECLARED[table].fieldNames()), base, table)
-        written[table] = tables[table].sparkSession.read.schema(DECLARED[table]).parquet(path)
-    for table in ("shop_users", "shop_products"):
-        clashes = check_primary_key(written[table], table, PRIMARY_KEY[table]).limit(1).count()
-        if clashes:
-            raise RuntimeError(f"key rewrite produced repeated keys in {table}")
+
+    def check_keys(paths: dict[str, str]) -> None:
+        for table, path in paths.items():
+            before, after = (df.agg(F.countDistinct(PRIMARY_KEY[table])).first()[0]
+                             for df in (tables[table], changes.sparkSession.read.parquet(path)))
+            if before != after:
+                raise RuntimeError(f"key rewrite merged keys in {table}: {before} before, {after} after")
+
+    write_together({t: new[t].select(*DECLARED[t].fieldNames()) for t in SHOP_TABLES}, base, check_keys)
     return resolved
 
 
 def run_remap_keys_cascade(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    require_table_schemas(spark, root)
     s = Shop(spark, root)
     return remap_keys_cascade(s.table("key_changes"), {n: s.table(n) for n in SHOP_TABLES},
                               base or new_workspace(spark, "key_changes"))

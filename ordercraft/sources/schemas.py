@@ -1,8 +1,8 @@
 """Declared schemas of the shop tables and the feeds.
 
-Keys are 64-bit, money is decimal(10,2), times are zone-less.  Parquet does
-not enforce NOT NULL, so required columns are checked by the integrity audit
-(``plans.integrity.NOT_NULL``).
+Keys are 64-bit, money is decimal(10,2), times are zone-less.  Required columns
+are listed in ``plans.integrity.NOT_NULL``: the audit checks them, and typed tables
+declare them.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 Parquet files cannot be updated in place, so every mutating job writes a new
 snapshot folder ``<base>/<table>/<snapshot_id>`` and readers take the newest
 folder that carries Spark's ``_SUCCESS`` marker.  A failed or interrupted
-write therefore never replaces the previous snapshot.  Folders are listed via
+write therefore never replaces the previous snapshot.  Tables that must change
+together are written as a set, which counts only once all of it is there.  Folders are listed via
 the Hadoop FileSystem API, so the same code works on HDFS or object stores.
 """
 
@@ -15,6 +16,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+_IN_SET = "-set"
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -27,6 +31,10 @@ def new_snapshot_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
 
 
+def _set_marker(base: str, snapshot_id: str) -> str:
+    return f"{base.rstrip('/')}/_sets/{snapshot_id}"
+
+
 def committed_snapshots(spark: SparkSession, base: str, table: str) -> list[str]:
     """Snapshot folders of ``table`` whose write completed, oldest first."""
     fs, root = _fs_and_path(spark, f"{base.rstrip('/')}/{table}")
@@ -36,7 +44,8 @@ def committed_snapshots(spark: SparkSession, base: str, table: str) -> list[str]
     for status in fs.listStatus(root):
         if status.isDirectory():
             p = status.getPath()
-            if fs.exists(p.suffix("/_SUCCESS")):
+            whole = not p.getName().endswith(_IN_SET) or path_exists(spark, _set_marker(base, p.getName()))
+            if whole and fs.exists(p.suffix("/_SUCCESS")):
                 done.append(p.toString())
     return sorted(done)
 
@@ -55,6 +64,20 @@ def write_snapshot(df: DataFrame, base: str, table: str, snapshot_id: str | None
     return path
 
 
+def write_together(tables: dict[str, DataFrame], base: str, check=None) -> dict[str, str]:
+    """Write one snapshot of every table; readers see all of them or none.
+
+    ``check`` gets the written folders by table name and may raise to reject the set.
+    """
+    snapshot_id = new_snapshot_id() + _IN_SET
+    paths = {name: write_snapshot(df, base, name, snapshot_id) for name, df in tables.items()}
+    if check is not None:
+        check(paths)
+    fs, marker = _fs_and_path(next(iter(tables.values())).sparkSession, _set_marker(base, snapshot_id))
+    fs.create(marker, False).close()
+    return paths
+
+
 def read_latest(spark: SparkSession, base: str, table: str, schema=None) -> DataFrame | None:
     """The newest committed snapshot of ``table``, or None when there is none."""
     snaps = committed_snapshots(spark, base, table)

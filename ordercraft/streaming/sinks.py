@@ -19,6 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ..sources.snapshots import latest_attempts, write_attempt
 
 _WIDTH = 12
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class UpsertLog:
@@ -94,15 +96,14 @@ def start_stream(stream: DataFrame, sink, checkpoint: str, output_mode: str = "u
 
     ``trigger`` takes ``DataStreamWriter.trigger`` keywords, for example
     ``{"processingTime": "1 minute"}``; by default everything available is
-    processed and the query stops.
+    processed and the query stops.  State is kept in RocksDB, outside the executors'
+    heap, unless the session names another store.
     """
+    conf = stream.sparkSession.conf
+    if "HDFSBackedStateStoreProvider" in conf.get(_STATE_STORE):
+        conf.set(_STATE_STORE, _ROCKSDB)
     return (stream.writeStream.outputMode(output_mode)
             .foreachBatch(sink)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
-
-
-def run_to_end(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update") -> None:
-    """Process everything available now, resuming from ``checkpoint``, then stop."""
-    start_stream(stream, sink, checkpoint, output_mode).awaitTermination()

@@ -45,8 +45,36 @@ def test_typed_tables_write_only_clean_tables(spark, scratch):
     got = {r.table_name: (r.violation_count == 0, r.written) for r in
            integrity.create_typed_tables(t, scratch).collect()}
     assert got["shop_products"] == (True, True) and got["shop_users"] == (False, False)
+    import glob
     import os
+
+    import pyarrow.parquet as pq
     assert sorted(os.listdir(scratch)) == ["shop_products"]
+    stored = pq.read_schema(glob.glob(f"{scratch}/shop_products/*/*.parquet")[0])
+    assert [f.nullable for f in stored] == [False, False, False, True]
+
+
+def test_writing_jobs_stop_on_a_wrong_column_type(spark, scratch):
+    for name, df in _tables(spark).items():
+        if name == "shop_products":
+            df = df.withColumn("price", df.price.cast("double"))
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    with pytest.raises(integrity.SchemaMismatch, match="price"):
+        integrity.run_create_typed_tables(spark, scratch, f"{scratch}/out")
+
+
+def test_tables_written_together_appear_together(spark, scratch):
+    from ordercraft.sources.snapshots import read_latest, write_together
+    one, two = spark.range(1), spark.range(2)
+    write_together({"a": one, "b": one}, scratch)
+
+    def stop(paths):
+        raise InterruptedError("stopped after the tables were written")
+    with pytest.raises(InterruptedError):
+        write_together({"a": two, "b": two}, scratch, stop)
+    assert [read_latest(spark, scratch, t).count() for t in "ab"] == [1, 1]
+    write_together({"a": two, "b": two}, scratch)
+    assert [read_latest(spark, scratch, t).count() for t in "ab"] == [2, 2]
 
 
 def test_delete_requests_restrict_and_cascade(spark, scratch):

@@ -13,6 +13,7 @@ from ..functions.dates import day_of, month_start
 from ..functions.money import line_amount, mean_half_up
 from ..functions.text import is_completed, status_key_of
 from ..operators.ranking import top_dense_rank
+from ..operators.sequence import with_previous
 from ..operators.spelling import spelling_groups, with_canonical
 from ..session import new_workspace
 from ..sources.schemas import DECLARED
@@ -112,6 +113,44 @@ def cohort_retention(users: DataFrame, orders: DataFrame) -> DataFrame:
             .select("cohort_month", "month_offset", "cohort_size", "active_users"))
 
 
+def user_order_gaps_by_cohort(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Median days between users' consecutive completed orders, per sign-up month.
+
+    Gaps are first counted per user and length, so the median works on counts.
+    """
+    dated = (completed_orders(orders).filter(F.col("order_date").isNotNull())
+             .select("user_id", "order_id", "order_date"))
+    linked = with_previous(dated, ["user_id"], ["order_date", "order_id"], ["order_date"])
+    gaps = (linked.filter("_has_prev")
+            .groupBy("user_id", F.datediff("order_date", "prev_order_date").alias("gap_days"))
+            .agg(F.count(F.lit(1)).alias("gaps"), F.count_if(F.col("_pos") == 2).alias("first_gaps")))
+    cohorts = (users.filter(F.col("created_at").isNotNull())
+               .select("user_id", month_start("created_at").alias("cohort_month")))
+    return (gaps.join(cohorts, "user_id").groupBy("cohort_month")
+            .agg(F.sum("first_gaps").alias("users"), F.sum("gaps").alias("total"),
+                 F.percentile("gap_days", F.lit(0.5), F.col("gaps")).alias("median_gap_days"))
+            .select("cohort_month", "users", F.col("total").alias("gaps"), "median_gap_days"))
+
+
+def revenue_by_product_and_city(items: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Units and line revenue of completed orders per product and buyer's city.
+
+    Lines are summed per product and buyer before they meet the users, and per stored
+    spelling before cities are compared.  A city shows its smallest spelling of all users.
+    """
+    def summed(df, *keys):
+        return df.groupBy(*keys).agg(F.sum("units").alias("units"),
+                                     F.sum("revenue").cast("decimal(31,2)").alias("revenue"))
+
+    buyers = completed_orders(orders).select("order_id", "user_id").distinct()
+    lines = items.select("order_id", "product_id", F.col("quantity").cast("bigint").alias("units"),
+                         line_amount().alias("revenue"))
+    per_buyer = summed(lines.join(buyers, "order_id"), "product_id", "user_id")
+    per_spelling = summed(per_buyer.join(users.select("user_id", "city"), "user_id"), "product_id", "city")
+    return summed(with_canonical(per_spelling, "city", spelling_groups(users.select("city"), "city")),
+                  "product_id", "city")
+
+
 def latest_order_per_user(orders: DataFrame) -> DataFrame:
     """Each buyer's most recent order (NULL dates earliest, then largest order_id).
 
@@ -324,3 +363,13 @@ def run_dedupe_orders(spark: SparkSession, root: str, base: str | None = None) -
     target = base or new_workspace(spark, "dedupe_orders")
     path = write_snapshot(dedupe_orders(Shop(spark, root).orders), target, "shop_orders")
     return spark.read.schema(DECLARED["shop_orders"]).parquet(path)
+
+
+def run_user_order_gaps_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    s = Shop(spark, root)
+    return user_order_gaps_by_cohort(s.users, s.orders)
+
+
+def run_revenue_by_product_and_city(spark: SparkSession, root: str) -> DataFrame:
+    s = Shop(spark, root)
+    return revenue_by_product_and_city(s.items, s.orders, s.users)

@@ -90,6 +90,17 @@ def check_intake(intake: DataFrame, users: DataFrame) -> DataFrame:
             .drop("_known"))
 
 
+def intake_default_audit(intake: DataFrame) -> DataFrame:
+    """Rows per batch that leave out their date, status or amount and so take the default."""
+    def left_out(field):
+        listed = F.exists("present_fields", lambda name: name.eqNullSafe(F.lit(field)))
+        return F.count_if(~F.coalesce(listed, F.lit(False)))
+
+    return intake.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"), left_out("order_date").alias("default_dates"),
+        left_out("status").alias("default_statuses"), left_out("amount").alias("default_amounts"))
+
+
 def intake_violations(checked: DataFrame) -> DataFrame:
     """One row per (intake_id, rule, column_name) that fails."""
     return (checked.select("batch_id", "intake_id", F.explode("_violations").alias("v"))
@@ -221,3 +232,7 @@ def run_load_order_intake(spark: SparkSession, root: str, base: str | None = Non
 def run_intake_batch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     s = Shop(spark, root)
     return intake_batch_outcomes(s.table("order_intake"), s.users, s.orders)
+
+
+def run_intake_default_audit(spark: SparkSession, root: str) -> DataFrame:
+    return intake_default_audit(Shop(spark, root).table("order_intake"))

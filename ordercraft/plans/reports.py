@@ -28,7 +28,7 @@ from ..functions.text import collated, is_completed
 from ..operators.ranking import top_dense_rank
 from ..operators.sequence import group_ranks, with_previous
 from ..operators.spelling import spelling_groups
-from ..session import new_workspace
+from ..session import new_workspace, shared_dir
 from ..sources.export import export_csv
 from ..sources.tables import Shop
 
@@ -315,6 +315,7 @@ def _export(spark: SparkSession, df: DataFrame, export_dir: str | None, name: st
     if export_dir is None:
         return df
     path = new_workspace(spark, f"{name}_csv") if export_dir == AUTO else export_dir
+    shared_dir(spark)
     df = df.checkpoint(eager=True)  # keeps the report's row order
     export_csv(df, path)
     return df

@@ -97,7 +97,7 @@ def start_stream(stream: DataFrame, sink, checkpoint: str, output_mode: str = "u
     ``trigger`` takes ``DataStreamWriter.trigger`` keywords, for example
     ``{"processingTime": "1 minute"}``; by default everything available is
     processed and the query stops.  State is kept in RocksDB, outside the executors'
-    heap, unless the session names another store.
+    heap, where the session has Spark's default store.
     """
     conf = stream.sparkSession.conf
     if "HDFSBackedStateStoreProvider" in conf.get(_STATE_STORE):

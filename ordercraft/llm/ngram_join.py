@@ -14,8 +14,10 @@ others than one each.  The number of segments depends on the smaller set's size,
 is known up to a size band; a document is indexed for every band its smaller partners
 can be in.
 
-Equal sets are joined first and stand for all their documents.  Documents that share
-an entry are first compared with the smallest of them only.  Pairs inside an entry are
+Equal sets form classes first, and one document stands for each class.  Texts are
+hashed twice, once for the classes and once for the index, because the index is larger
+than the texts and is cheaper to compute again than to store.  Sets that share an entry
+are first compared with one of them only.  Pairs inside an entry are
 compared further just where its documents are not yet connected, so a large group of
 near copies never produces all its pairs and no connection is lost.
 
@@ -42,6 +44,7 @@ from .wordhash import mix, window_hashes, word_hashes, word_spans
 BAND_GROWTH = 1.25
 INDEXED_FROM = 2
 SKETCH_LONGS = 8
+FILTER_WORDS = 1 << 17
 _U = np.uint64
 
 
@@ -103,27 +106,39 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(slots, minlength=64 * SKETCH_LONGS) & 1).view(np.int64)
 
 
-def _signatures(batches, width: int, percent: int):
+def _set_key(shingles: np.ndarray) -> int:
+    return int(shingles.sum(dtype=_U).astype(np.int64))
+
+
+def _signatures(batches, width: int):
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
             rows = batch.slice(at, 512)
-            sizes, first, second, entries, sketches = [], [], [], [], []
-            for text in rows.column(1).to_pylist():
+            sets = [shingle_set(t or b"", width) for t in rows.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_set_key(s) for s in sets], pa.int64()),
+                 pa.array([_set_key(mix(s)) for s in sets], pa.int64()),
+                 pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
+
+
+def _index(batches, width: int, percent: int):
+    """Entries of every set; a set that repeats within a task is indexed once."""
+    seen: set[int] = set()
+    for batch in batches:
+        for at in range(0, batch.num_rows, 512):
+            keys, entries = [], [np.zeros(0, _U)]
+            for text in batch.column(0).slice(at, 512).to_pylist():
                 shingles = shingle_set(text or b"", width)
-                sizes.append(len(shingles))
-                first.append(shingles.sum(dtype=_U))
-                second.append(mix(shingles).sum(dtype=_U))
-                entries.append(index_entries(shingles, percent))
-                sketches.append(parity_sketch(shingles))
-            offsets = np.concatenate([[0], np.cumsum([len(e) for e in entries])]).astype(np.int32)
+                key = _set_key(shingles)
+                if key not in seen:
+                    seen.add(key)
+                    entries.append(index_entries(shingles, percent))
+                    keys.append(np.full(len(entries[-1]), key))
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(sizes, pa.int64()),
-                 pa.array(np.array(first, _U).view(np.int64)),
-                 pa.array(np.array(second, _U).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(offsets),
-                                          pa.array(np.concatenate(entries).view(np.int64))),
-                 pa.array(sketches, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "entries", "sketch"])
+                [pa.array(np.concatenate([np.zeros(0, np.int64), *keys])),
+                 pa.array(np.concatenate(entries).view(np.int64))], ["set_a", "entry"])
 
 
 def _sets(batches, width: int):
@@ -149,11 +164,26 @@ def _linked(batches, percent: int):
         yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in ``wanted``.
+
+    A hashed bit map drops most other rows before any text is shuffled.  It is broadcast
+    and has at most ``FILTER_WORDS`` rows of 64 bits, whatever the number of documents;
+    the join after it is exact.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
+    placed = [(slot / 64).cast("int").alias("word"), (slot % 64).cast("int").alias("bit")]
+    words = wanted.select(*placed).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    likely = (rows.select("*", *placed).join(F.broadcast(words), "word")
+              .where(F.getbit("bits", "bit") == 1).select(rows.columns))
+    return likely.join(wanted, "doc_id", "left_semi")
+
+
 def _verify(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (u, v) whose whole shingle sets reach the threshold."""
     pairs = stored(pairs, "candidate-pairs")
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    sets = stored(rows.join(wanted, "doc_id", "left_semi").mapInArrow(
+    sets = stored(_only(rows, wanted).mapInArrow(
         partial(_sets, width=width), "doc_id long, shingles array<long>"), "shingle-sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("left")), "u")
             .join(sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("right")), "v"))
@@ -186,45 +216,44 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     signatures = stored(rows.mapInArrow(
-        partial(_signatures, width=width, percent=percent),
-        "doc_id long, n_shingles long, set_a long, set_b long, entries array<long>, sketch array<long>"),
-        "shingle-index")
-    classes = (signatures.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b")
-               .agg(F.min("doc_id").alias("class_id")))
+        partial(_signatures, width=width),
+        "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"), "signatures")
+    classes = stored(
+        signatures.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b")
+        .agg(F.min("doc_id").alias("class_id"), F.first("sketch").alias("sketch")), "classes")
 
     entry = Window.partitionBy("entry")
     shared = stored(
-        signatures.join(classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .select("doc_id", F.explode("entries").alias("entry"))
-        .withColumn("first", F.min("doc_id").over(entry))
-        .withColumn("last", F.max("doc_id").over(entry))
-        .where("first != last").drop("last"), "shared-entries")
-    sketches = signatures.select("doc_id", F.col("n_shingles").alias("size"), "sketch")
-    stars = (shared.where("doc_id != first").select(F.col("first").alias("u"), F.col("doc_id").alias("v"))
-             .distinct().join(_named(sketches, "u"), "u").join(_named(sketches, "v"), "v")
+        rows.select("text").mapInArrow(partial(_index, width=width, percent=percent), "set_a long, entry long")
+        .withColumn("first", F.min("set_a").over(entry))
+        .withColumn("last", F.max("set_a").over(entry))
+        .where("first != last").drop("last").distinct(), "shared-entries")
+    sketches = classes.select("set_a", F.col("class_id").alias("doc_id"), F.col("n_shingles").alias("size"), "sketch")
+    stars = (shared.where("set_a != first").select(F.col("first").alias("u_set_a"), F.col("set_a").alias("v_set_a"))
+             .distinct().join(_named(sketches, "u"), "u_set_a").join(_named(sketches, "v"), "v_set_a")
              .where(_may_link(percent)).select("u", "v").distinct())
     links = _verify(stars, rows, width, percent)
     found = connected_components(links)
 
     # Entries whose documents are still apart; those with the same documents count once.
-    placed = (shared.drop("first").join(found, "doc_id", "left")
-              .withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    homes = sketches.join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    placed = shared.drop("first").join(homes.select("set_a", "doc_id", "component_id"), "set_a")
     apart = (placed.groupBy("entry").agg(
         F.min("component_id").alias("low"), F.max("component_id").alias("high"),
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
         .where("low != high and n > 2").groupBy("n", "who").agg(F.min("entry").alias("entry")))
-    members = stored(placed.join(apart.select("entry"), "entry", "left_semi").join(sketches, "doc_id"),
-                     "open-entries")
+    members = stored(placed.join(apart.select("entry"), "entry", "left_semi")
+                     .join(sketches.drop("doc_id"), "set_a"), "open-entries")
     others = (_named(members, "u").join(
         _named(members, "v"), (F.col("u_entry") == F.col("v_entry")) & (F.col("u") < F.col("v"))
         & (F.col("u_component_id") != F.col("v_component_id")) & _may_link(percent))
         .select("u", "v").distinct())
     more = _verify(others, rows, width, percent)
-    found = connected_components(links.union(more))
+    found = connected_components(found.toDF("u", "v").union(more))
 
-    class_of = classes.join(found.withColumnRenamed("doc_id", "class_id"), "class_id", "left").select(
+    class_of = classes.drop("sketch").join(found.withColumnRenamed("doc_id", "class_id"), "class_id", "left").select(
         "n_shingles", "set_a", "set_b", F.coalesce("component_id", "class_id").alias("component_id"))
-    return (signatures.drop("entries", "sketch").join(class_of, ["n_shingles", "set_a", "set_b"], "left")
+    return (signatures.drop("sketch").join(class_of, ["n_shingles", "set_a", "set_b"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 

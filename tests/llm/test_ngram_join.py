@@ -83,3 +83,12 @@ def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(90, 99)], "u long, v long")
     found = {r[0]: r[1] for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(1, 51)} | {99: 90}
+
+
+def test_copies_in_many_partitions(spark):
+    """A set that repeats in every partition forms one class, and its near copies still join it."""
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words)] * 40 + [" ".join(words[1:])] * 20 + [" ".join(reversed(words))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join(docs).collect()}
+    assert found == {i: 0 for i in range(60)} | {60: 60}

@@ -52,9 +52,9 @@ def order_item_details(items: DataFrame, orders: DataFrame, users: DataFrame,
                        products: DataFrame) -> DataFrame:
     """Every order line with buyer, product name and exact subtotal."""
     lines = items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
-    heads = orders.select("order_id", "user_id")
+    # Orders get their buyer first, so the many lines are never dealt by buyer.
+    heads = orders.select("order_id", "user_id").join(users.select("user_id", "username"), "user_id")
     return (lines.join(heads, "order_id")
-            .join(users.select("user_id", "username"), "user_id")
             .join(products.select("product_id", F.col("name").alias("product_name")),
                   "product_id")
             .select("order_id", "username", "product_name", "quantity", "unit_price",

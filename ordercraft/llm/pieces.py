@@ -111,15 +111,13 @@ class DoubleArrayTrie:
 
 
 class PieceEncoder:
-    """Encodes texts to little-endian 32-bit ids, and back."""
+    """Encodes texts to little-endian 32-bit ids."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.trie = vocabulary, DoubleArrayTrie(vocabulary.pieces)
         self.unknown = float(vocabulary.scores.min()) - 10
         self.longest = max(len(p) for p in vocabulary.pieces if p)
         self.known: dict[bytes, bytes] = {}
-        byte_of = {int(i): bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
-        self.shown = [byte_of.get(i, piece or b"") for i, piece in enumerate(vocabulary.pieces)]
 
     def solve(self, words: list[bytes]) -> list[bytes]:
         """Ids of the best segmentation of every word."""
@@ -200,6 +198,14 @@ class PieceEncoder:
         self.known.update(zip(new, self.solve(new)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+
+class PieceDecoder:
+    """Turns little-endian 32-bit ids back into texts; needs no trie."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        byte_of = {int(i): bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
+        self.shown = [byte_of.get(i, piece or b"") for i, piece in enumerate(vocabulary.pieces)]
+
     def decode(self, ids: bytes) -> bytes:
         """The text that ``ids`` encode."""
         return b"".join(map(self.shown.__getitem__, np.frombuffer(ids, "<i4").tolist()))[1:]
@@ -211,6 +217,12 @@ def load_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(load_vocabulary(path))
 
 
+@lru_cache(maxsize=1)
+def load_decoder(path: str) -> PieceDecoder:
+    """One decoder per model file and worker process."""
+    return PieceDecoder(load_vocabulary(path))
+
+
 def _lists(values: list[bytes]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(v) // 4 for v in values])]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(values), "<i4")))
@@ -226,12 +238,12 @@ def _encode(batches, model: str):
 
 
 def _decode(batches, model: str):
-    encoder = load_encoder(model)
+    decoder = load_decoder(model)
     for batch in batches:
-        texts = []
-        for ids in batch.column(1):
-            texts.append(encoder.decode(ids.values.to_numpy().astype("<i4").tobytes()).decode())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+        for at in range(0, batch.num_rows, 128):
+            rows = batch.slice(at, 128)
+            texts = [decoder.decode(ids.values.to_numpy().astype("<i4").tobytes()) for ids in rows.column(1)]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "text"])
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
@@ -245,12 +257,16 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
-    """Turn ``ids`` back into texts; returns doc_id and text (empty for no ids)."""
+    """Turn ``ids`` back into texts; returns doc_id, ids and text (empty for no ids)."""
     return encoded.select("doc_id", "ids").mapInArrow(
-        partial(_decode, model=model), "doc_id long, text string")
+        partial(_decode, model=model), "doc_id long, ids array<int>, text binary").withColumn(
+        "text", F.col("text").cast("string"))
 
 
-def run_encode_pieces(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Encode the whole ``documents`` table with the piece vocabulary in ``folder``."""
-    folder = folder or os.environ["TOKENIZER_DIR"]
-    return encode_pieces(read_table(spark, root, "documents"), f"{folder}/piece_bpe_32k.model")
+def run_pieces(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Encode the whole ``documents`` table with the piece vocabulary in ``folder``, and decode it.
+
+    Returns doc_id, ids and the text that the ids give back.
+    """
+    model = f"{folder or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    return decode_pieces(encode_pieces(read_table(spark, root, "documents"), model), model)

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ordercraft.llm.packing import pack_documents, plan_sequences
-from ordercraft.llm.pieces import decode_pieces, encode_pieces, load_encoder
+from ordercraft.llm.pieces import decode_pieces, encode_pieces, load_encoder, run_pieces
 from ordercraft.llm.sharding import _Ranges, shard_documents
 from ordercraft.llm.token_files import read_token_files, token_index, write_token_files
 from ordercraft.llm.wordcache import WordCacheEncoder
@@ -58,6 +58,15 @@ def test_pieces_round_trip(odd_docs, no_docs):
     assert encode_pieces(no_docs, PIECES).count() == 0
 
 
+def test_whole_table_is_encoded_and_decoded(spark, odd_docs, scratch):
+    odd_docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = run_pieces(spark, scratch, FOLDER).collect()
+    ids = {r["doc_id"]: r["ids"] for r in encode_pieces(odd_docs, PIECES).collect()}
+    assert sorted((r["doc_id"], r["text"]) for r in rows) == sorted(
+        (r["doc_id"], r["text"] or "") for r in odd_docs.collect())
+    assert all(r["ids"] == ids[r["doc_id"]] for r in rows)
+
+
 def test_pieces_have_the_best_score():
     encoder = load_encoder(PIECES)
     scores = {p: s for p, s in zip(encoder.vocabulary.pieces, encoder.vocabulary.scores) if p}

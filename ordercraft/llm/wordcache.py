@@ -3,11 +3,13 @@
 Both tokenizer families used here split a text at spaces and newlines before they
 merge anything, so a text's ids are its words' ids in a row.  Most words repeat;
 only new ones go through the tokenizer.  Texts with neighbouring white-space
-characters, whose runs the tokenizer may take together, are encoded whole.
+characters, whose runs the tokenizer may take together, are encoded whole, and so
+are texts with white space other than spaces and newlines.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from array import array
 from functools import lru_cache
@@ -17,6 +19,7 @@ from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_200_000
 LEARN_TOGETHER = 64
+_OTHER_SPACE = re.compile(r"[^\S \n]")
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -53,7 +56,7 @@ class WordCacheEncoder:
                                   and "Σ" not in text and "İ" not in text):
                 text = text.lower()
             return text.replace("\n", " ").split(" ")
-        if len(text.split()) != text.count(" ") + text.count("\n") + 1:
+        if len(text.split()) != text.count(" ") + text.count("\n") + 1 or _OTHER_SPACE.search(text):
             return None
         # A word stands for itself with the space before it; a first word has none.
         first, *rest = text.replace("\n", " \n").split(" ")

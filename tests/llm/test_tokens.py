@@ -19,7 +19,8 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 BYTES, WORDS = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/word_bpe_49k.json"
 PIECES = f"{FOLDER}/piece_bpe_32k.model"
 TEXTS = ["", " x", "x ", "a  b", "\n\nfoo", "foo\n", "foo\nBar, baz.", "<|endoftext|> x", "it's don't 123 45",
-         "ΑΣ ΟΔΟΣ", "a\tb c", "İx é é", "a\r\nb", "Hello, HELLO!! hello***", "\0", "café x"]
+         "ΑΣ ΟΔΟΣ", "a\tb c", "İx é é", "a\r\nb", "Hello, HELLO!! hello***", "a\tb\nc\td\n\n",
+         "\0", "café x"]
 
 
 def whole(path, texts):

@@ -96,6 +96,15 @@ def test_page_text(spark):
     assert extract_main_text(table.where("false")).count() == 0
 
 
+def test_copies_of_a_page_keep_its_text(spark):
+    # Pages invented for the test: one article under two addresses, and another one.
+    page = "<div>Site name</div><p>{}</p>"
+    urls = {"http://a.example/x": "First", "http://a.example/x?utm_source=feed": "First", "http://a.example/y": "Second"}
+    table = spark.createDataFrame([(i, url, page.format(text)) for i, (url, text) in enumerate(urls.items())],
+                                  "page_id long, url string, html string")
+    assert {r["url"]: r["text"] for r in extract_main_text(table).collect()} == urls
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     draw = random.Random(9)
     for _ in range(200):

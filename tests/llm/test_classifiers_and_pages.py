@@ -105,6 +105,24 @@ def test_copies_of_a_page_keep_its_text(spark):
     assert {r["url"]: r["text"] for r in extract_main_text(table).collect()} == urls
 
 
+def test_page_text_does_not_depend_on_the_number_of_tasks(spark):
+    # Pages invented for the test; one article has so many copies that they fill whole tasks.
+    texts = [f"Text {i}" if i % 40 < 10 else f"Copied {i // 40}" for i in range(120)]
+    table = spark.createDataFrame(
+        [(i, f"http://a.example/{i:03}", f"<div>Site name</div><p>{text}</p>") for i, text in enumerate(texts)],
+        "page_id long, url string, html string")
+    conf = {"spark.sql.shuffle.partitions": None, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {key: spark.conf.get(key) for key in conf}
+    try:
+        for tasks in (1, 7, 60):
+            for key, value in conf.items():
+                spark.conf.set(key, value or tasks)
+            assert [r["text"] for r in extract_main_text(table).orderBy("page_id").collect()] == texts
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     draw = random.Random(9)
     for _ in range(200):

@@ -61,18 +61,20 @@ def _features(batches):
     for batch in batches:
         slots = [np.unique(_slots(t or b"")).astype(np.int32) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("y"), pa.array(slots, pa.list_(pa.int32()))], ["y", "slots"])
+            [batch.column("y"), batch.column("n_class"), pa.array(slots, pa.list_(pa.int32()))],
+            ["y", "n_class", "slots"])
 
 
 def fit_toxicity(sample: DataFrame, kept: int = 1000, least_texts: int = 4, smoothing: float = 1.0,
                  penalty: float = 1e-3, steps: int = 200) -> ToxicityModel | None:
     """Fit on a bounded labelled sample (see ``labelled_sample``).
 
-    Scores hold for texts as often toxic as the sample's, at most half of them.
+    Classes count as much as they do among the labels, so scores mean the same whatever
+    share of each class is in the sample.
     Returns None when the sample lacks a class.
     """
-    rows = (sample.select("y", F.col("text").cast("binary"))
-            .mapInArrow(_features, "y int, slots array<int>").toArrow())
+    rows = (sample.select("y", "n_class", F.col("text").cast("binary"))
+            .mapInArrow(_features, "y int, n_class long, slots array<int>").toArrow())
     y = rows.column("y").to_numpy().astype(np.float64)
     if len(set(y)) < 2:
         return None
@@ -98,18 +100,21 @@ def fit_toxicity(sample: DataFrame, kept: int = 1000, least_texts: int = 4, smoo
         held = column[text.values.to_numpy()]
         held = held[held >= 0]
         features[row, held] = ratio[held]
-    weights, bias = _logistic(features, y, penalty, steps)
+    count = {int(c): n for c, n in zip(y, rows.column("n_class").to_numpy())}
+    share = np.array([count[int(c)] / (y == c).sum() for c in (0, 1)])[y.astype(int)]
+    weights, bias = _logistic(features, y, share / share.mean(), penalty, steps)
     return ToxicityModel(chosen, (weights * ratio).astype(np.float32), float(bias))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, float]:
-    """Logistic regression with an L2 penalty, by accelerated gradient steps."""
-    y = y.astype(np.float32)
+def _logistic(x: np.ndarray, y: np.ndarray, share: np.ndarray, penalty: float,
+              steps: int) -> tuple[np.ndarray, float]:
+    """Logistic regression with an L2 penalty, by accelerated gradient steps; ``share`` weighs the rows."""
+    y, share = y.astype(np.float32), share.astype(np.float32)
     weights, bias = np.zeros(x.shape[1], np.float32), np.float32(0)
     ahead, ahead_bias = weights, bias
     rate = np.float32(4 / (np.square(x).sum(1).max(initial=0) + 1))
     for step in range(steps):
-        miss = 1 / (1 + np.exp(-(x @ ahead + ahead_bias))) - y
+        miss = share * (1 / (1 + np.exp(-(x @ ahead + ahead_bias))) - y)
         new = ahead - rate * (miss @ x / np.float32(len(y) / 4) + np.float32(penalty) * ahead)
         new_bias = ahead_bias - rate * miss.mean() * 4
         momentum = np.float32(step / (step + 3))

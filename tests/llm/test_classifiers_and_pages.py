@@ -11,7 +11,7 @@ from ordercraft.llm.neighbours import nearest_vectors
 from ordercraft.llm.page_text import common_lines, extract_main_text
 from ordercraft.llm.quality_classifier import QualityModel, classify_quality
 from ordercraft.llm.quality_rules import apply_quality_rules, proven, text_measures
-from ordercraft.llm.toxicity import classify_toxicity
+from ordercraft.llm.toxicity import classify_toxicity, fit_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +49,13 @@ def test_held_out_labels_are_not_learned(labelled_docs, labels):
     assert one == two
 
 
+def test_toxicity_keeps_the_labels_share_of_each_class(spark):
+    """Half of the sample is toxic, but only a tenth of the labels."""
+    rows = [(i % 2, 100 if i % 2 else 900, "the same words") for i in range(40)]
+    model = fit_toxicity(spark.createDataFrame(rows, "y int, n_class long, text string"))
+    assert 1 / (1 + math.exp(-model.intercept)) == pytest.approx(0.1, abs=0.01)
+
+
 def test_pair_interactions_equal_the_sum_over_pairs():
     draw = np.random.RandomState(4)
     model = QualityModel(0.5, draw.normal(size=20), draw.normal(size=(20, 3)), np.zeros(1), np.ones(1))

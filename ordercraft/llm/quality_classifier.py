@@ -49,7 +49,10 @@ class QualityModel:
 
 
 def text_features(text: bytes, n_chars: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word slots, the root of their shares, and the structure numbers of a UTF-8 text."""
+    """Word slots, the root of their shares, and the structure numbers of a UTF-8 text.
+
+    Without ``n_chars``, the text's characters are counted.
+    """
     data = np.frombuffer(text, np.uint8)
     starts, ends = word_spans(data)
     words = len(starts)
@@ -60,8 +63,10 @@ def text_features(text: bytes, n_chars: int | None) -> tuple[np.ndarray, np.ndar
     share = np.bincount(data, minlength=256) @ _CLASSES.T / len(data)
     lines = text.count(b"\n") + 1
     pairs = window_hashes(hashes, 2)
+    if n_chars is None:
+        n_chars = int(((data & 0xC0) != 0x80).sum())
     structure = np.array([
-        *np.sqrt(share), np.log1p(words), np.log1p(len(text) if n_chars is None else max(n_chars, 0)),
+        *np.sqrt(share), np.log1p(words), np.log1p(max(n_chars, 0)),
         (ends - starts).mean(), np.log1p(words / lines),
         len(np.unique(hashes)) / words ** 0.9, len(np.unique(pairs)) / max(len(pairs), 1),
         float((hashes[1:] == hashes[:-1]).mean()) if words > 1 else 0.0])
@@ -70,7 +75,8 @@ def text_features(text: bytes, n_chars: int | None) -> tuple[np.ndarray, np.ndar
 
 def _features(batches):
     for batch in batches:
-        rows = [text_features(t or b"", None) for t in batch.column("text").to_pylist()]
+        rows = [text_features(t or b"", n) for t, n in
+                zip(batch.column("text").to_pylist(), batch.column("n_chars").to_pylist())]
         yield pa.RecordBatch.from_arrays(
             [batch.column("y"), batch.column("n_class"),
              *(pa.array([r[i] for r in rows], pa.list_(kind))
@@ -85,7 +91,7 @@ def fit_quality(sample: DataFrame, rank: int = 8, passes: int = 30, rate: float
     Returns None when the sample lacks a class.
     """
     schema = "y int, n_class long, slots array<long>, shares array<double>, structure array<double>"
-    rows = (sample.select("y", "n_class", F.col("text").cast("binary"))
+    rows = (sample.select("y", "n_class", "n_chars", F.col("text").cast("binary"))
             .mapInArrow(_features, schema).toArrow())
     y = rows.column("y").to_numpy().astype(np.float64)
     if len(set(y)) < 2:

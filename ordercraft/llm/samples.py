@@ -14,13 +14,15 @@ def held_out() -> F.Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """At most ``per_class`` documents of each label, chosen by a hash of their ids.
 
-    Held-out and unlabelled documents never enter.  Returns doc_id, text, the label as
-    ``y``, and ``n_class``, the number of training documents that share the label.
+    Held-out and unlabelled documents never enter.  Returns doc_id, text, n_chars (null
+    if ``docs`` lacks it), the label as ``y``, and ``n_class``, the number of training
+    documents that share the label.
     """
     known = labels.where(F.col(label).isin(0, 1) & ~held_out()).select("doc_id", F.col(label).alias("y"))
     sizes = known.groupBy("y").agg(F.count(F.lit(1)).alias("n_class"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = known.where("y = 0").orderBy(*order).limit(per_class).union(
         known.where("y = 1").orderBy(*order).limit(per_class))
-    return (docs.select("doc_id", "text")
+    length = F.col("n_chars") if "n_chars" in docs.columns else F.lit(None)
+    return (docs.select("doc_id", "text", length.cast("long").alias("n_chars"))
             .join(F.broadcast(chosen.join(F.broadcast(sizes), "y")), "doc_id"))

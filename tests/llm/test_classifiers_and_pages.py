@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.llm.neighbours import nearest_vectors
 from ordercraft.llm.page_text import common_lines, extract_main_text
-from ordercraft.llm.quality_classifier import QualityModel, classify_quality
+from ordercraft.llm.quality_classifier import QualityModel, classify_quality, text_features
 from ordercraft.llm.quality_rules import apply_quality_rules, proven, text_measures
 from ordercraft.llm.toxicity import classify_toxicity, fit_toxicity
 
@@ -56,6 +56,19 @@ def test_toxicity_keeps_the_labels_share_of_each_class(spark):
     assert 1 / (1 + math.exp(-model.intercept)) == pytest.approx(0.1, abs=0.01)
 
 
+def test_quality_learns_from_the_length_column(spark, labels):
+    """Only ``n_chars`` tells these documents apart."""
+    docs = labels.select("doc_id", F.lit("the same words").alias("text"),
+                         F.when(F.col("quality") == 1, 5000).otherwise(50).alias("n_chars"))
+    rows = classify_quality(docs, docs, labels).join(labels, "doc_id").collect()
+    assert all(r["predicted"] == r["quality"] for r in rows)
+
+
+def test_quality_counts_characters_without_the_length_column():
+    text = "größere Straße"
+    assert text_features(text.encode(), None)[2].tolist() == text_features(text.encode(), len(text))[2].tolist()
+
+
 def test_pair_interactions_equal_the_sum_over_pairs():
     draw = np.random.RandomState(4)
     model = QualityModel(0.5, draw.normal(size=20), draw.normal(size=(20, 3)), np.zeros(1), np.ones(1))

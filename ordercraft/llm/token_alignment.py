@@ -38,7 +38,7 @@ from .byte_bpe import load_byte_encoder
 from .numbering import stored
 
 RANGE_BYTES = 64 << 10
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 FAN_IN = 8
 LONGEST = 1 << 40
 # A space after another character starts a new word, unless it ends the text.
@@ -135,6 +135,9 @@ class Aligner:
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(pieces)]]
         self.sizes = [np.array([len(token) for token in tokens]) for tokens in self.bytes]
+        # Ids as text, with the sign after them inside and at the end of a group's side.
+        self.names = [f"{i}{sign}" for sizes, signs in zip(self.sizes, (",|", ",;")) for sign in signs
+                      for i in range(len(sizes))]
 
     def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
         """Ids of both tokenizers, and which words lose bytes; those get no ids."""
@@ -195,13 +198,13 @@ class Aligner:
                                                 found[start:end], times[start:end])
                 for i, (start, end, *sums) in enumerate(zip(key_ends, key_ends[1:], *totals))]
 
-    @staticmethod
-    def _texts(a, b, a_group, b_group, counts) -> list[str]:
+    def _texts(self, a, b, a_group, b_group, counts) -> list[str]:
         """Groups of every word as text, for example ``17,4|9;3|1,2;``."""
-        signs = [np.where(np.diff(group, append=-1) != 0, sign, ",") for group, sign in ((a_group, "|"), (b_group, ";"))]
-        tokens = list(map("".join, zip(map(str, np.concatenate([a, b]).tolist()), np.concatenate(signs).tolist())))
-        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable").tolist()
-        tokens = list(map(tokens.__getitem__, order))
+        first_b = 2 * len(self.sizes[0])
+        names = np.concatenate([a + len(self.sizes[0]) * (np.diff(a_group, append=-1) != 0),
+                                b + len(self.sizes[1]) * (np.diff(b_group, append=-1) != 0) + first_b])
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        tokens = list(map(self.names.__getitem__, names[order].tolist()))
         ends = np.cumsum(counts[0] + counts[1]).tolist()
         return ["".join(tokens[start:end]) for start, end in zip([0, *ends], ends)]
 

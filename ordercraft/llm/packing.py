@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from functools import partial
 
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 from ordercraft.sources.tables import read_table
 
+from .byte_bpe import load_byte_encoder
 from .numbering import number_within, stored
-from .wordcache import load_encoder
 
 SEQUENCE_TOKENS = 2048
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -34,14 +35,13 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 def _cut(batches, tokenizer: str, tokens: int, end_id: int):
     """Tokenize documents and cut the long ones so that only the first piece is short."""
-    encoder, end = load_encoder(tokenizer, False), np.array([end_id], "<u4").tobytes()
+    encoder = load_byte_encoder(tokenizer)
     for batch in batches:
         ids = batch.column(0).to_pylist()
         rows = []
         for at in range(0, len(ids), 256):
-            texts = [t or "" for t in batch.column(1).slice(at, 256).to_pylist()]
-            for doc_id, encoded in zip(ids[at:], encoder.encode(texts)):
-                encoded += end
+            for doc_id, text in zip(ids[at:], batch.column(1).slice(at, 256).to_pylist()):
+                encoded = array("I", [*encoder.encode(text or ""), end_id]).tobytes()
                 count = len(encoded) // 4
                 start, piece = 0, 0
                 while start < count:

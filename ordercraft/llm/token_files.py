@@ -37,7 +37,7 @@ WRITE_OPTIONS = {
 
 
 def _encode(batches, tokenizer: str, end_id: int):
-    encoder, end = load_encoder(tokenizer, True), np.array([end_id], "<u4").tobytes()
+    encoder, end = load_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             rows = batch.slice(at, 256)

@@ -1,74 +1,60 @@
 """Fast exact tokenization by remembering the ids of single words.
 
-Both tokenizer families used here split a text at spaces and newlines before they
-merge anything, so a text's ids are its words' ids in a row.  Most words repeat;
-only new ones go through the tokenizer.  Texts with neighbouring white-space
-characters, whose runs the tokenizer may take together, are encoded whole, and so
-are texts with white space other than spaces and newlines.
+For vocabularies that lower-case texts and drop white space, a text's ids are its
+words' ids in a row.  Most words repeat; only new ones go through the tokenizer.
 """
 
 from __future__ import annotations
 
-import re
 import unicodedata
 from array import array
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
+from .byte_bpe import byte_letters
+
 CACHED_WORDS = 1_200_000
 LEARN_TOGETHER = 64
-_OTHER_SPACE = re.compile(r"[^\S \n]")
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-
-
-def _byte_letters() -> dict[int, str]:
-    """The printable character that byte-level vocabularies write for each byte."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+_WORD_END = "</w>"
 
 
 class WordCacheEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
-    ``drops_space`` says that the tokenizer ignores white space and lower-cases.
     Strings of special tokens found in a text are ordinary text.
     """
 
-    def __init__(self, tokenizer: Tokenizer, drops_space: bool):
-        self.tokenizer, self.drops_space = tokenizer, drops_space
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.letters = _byte_letters()
+        values = {letter: byte for byte, letter in byte_letters().items()}
+        special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        # A zero byte stands for the end of a word.  Its merges have the smallest ids.
+        ranks = {bytes(map(values.__getitem__, token.removesuffix(_WORD_END))) + b"\0" * token.endswith(_WORD_END): i
+                 for token, i in self.tokenizer.get_vocab().items() if token not in special}
+        self.fast = tiktoken.Encoding(path, pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {"": b""}
-        self.newline = self._encode(["\n"])[0]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _words(self, text: str) -> list[str] | None:
-        if self.drops_space:
-            if text.isascii() or (unicodedata.is_normalized("NFC", text)
-                                  and "Σ" not in text and "İ" not in text):
-                text = text.lower()
-            return text.replace("\n", " ").split(" ")
-        if len(text.split()) != text.count(" ") + text.count("\n") + 1 or _OTHER_SPACE.search(text):
-            return None
-        # A word stands for itself with the space before it; a first word has none.
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return ["\0" + first, *rest]
-
-    def _merge(self, letters: str, spaced: bool) -> bytes:
-        """Ids of a run of letters, which no tokenizer here splits before merging."""
-        if not letters.isascii():
-            letters = "".join(map(self.letters.__getitem__, letters.encode()))
-        if spaced:
-            letters = self.letters[32] + letters
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        if text.isascii() or (unicodedata.is_normalized("NFC", text)
+                              and "Σ" not in text and "İ" not in text):
+            text = text.lower()
+        return text.replace("\n", " ").split(" ")
+
+    def _merge(self, letters: str) -> bytes:
+        """Ids of a run of letters, which the tokenizer does not split before merging."""
+        return array("I", self.fast.encode_ordinary(letters + "\0")).tobytes()
 
     def _learn(self, words: set[str]) -> None:
         """Add words to the cache; rarely used ones leave it when it is full."""
@@ -80,38 +66,26 @@ class WordCacheEncoder:
             if ids is None:
                 letters = word.rstrip(_MARKS)
                 tail = word[len(letters):]
-                opens = letters[:1] == "\n"
-                if letters[opens:].isalpha() and (not self.drops_space or letters.islower()):
-                    if tail not in marks:
-                        marks[tail] = self._encode([tail])[0]
-                    if opens:
-                        ids = self.newline + self._merge(letters[1:], False) + marks[tail]
-                    else:
-                        ids = (known.get(letters) or older.get(letters)
-                               or self._merge(letters, not self.drops_space)) + marks[tail]
-                else:
+                if not (letters.isalpha() and letters.islower()):
                     whole.append(word)
                     continue
+                if tail not in marks:
+                    marks[tail] = self._encode([tail])[0]
+                ids = (known.get(letters) or older.get(letters) or self._merge(letters)) + marks[tail]
             known[word] = ids
-        if self.drops_space:
-            texts = whole
-        else:
-            texts = [w if w[:1] == "\n" else w[1:] if w[:1] == "\0" else " " + w for w in whole]
-        known.update(zip(whole, self._encode(texts)))
+        known.update(zip(whole, self._encode(whole)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text, in order."""
         out = []
         for at in range(0, len(texts), LEARN_TOGETHER):
-            split = [self._words(text) if text else [] for text in texts[at:at + LEARN_TOGETHER]]
-            self._learn(set().union(*filter(None, split)))
-            ids = self.known.__getitem__
-            out += [self._encode([text])[0] if words is None else b"".join(map(ids, words))
-                    for text, words in zip(texts[at:], split)]
+            split = [self._words(text) for text in texts[at:at + LEARN_TOGETHER]]
+            self._learn(set().union(*split))
+            out += [b"".join(map(self.known.__getitem__, words)) for words in split]
         return out
 
 
 @lru_cache(maxsize=2)
-def load_encoder(path: str, drops_space: bool) -> WordCacheEncoder:
+def load_encoder(path: str) -> WordCacheEncoder:
     """One encoder per file and worker process."""
-    return WordCacheEncoder(Tokenizer.from_file(path), drops_space)
+    return WordCacheEncoder(path)

@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ordercraft.llm.byte_bpe import load_byte_encoder
 from ordercraft.llm.packing import pack_documents, plan_sequences
 from ordercraft.llm.pieces import decode_pieces, encode_pieces, load_encoder, run_pieces
 from ordercraft.llm.sharding import _Ranges, shard_documents
 from ordercraft.llm.token_files import read_token_files, token_index, write_token_files
-from ordercraft.llm.wordcache import WordCacheEncoder
+from ordercraft.llm.wordcache import load_encoder as load_word_encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTES, WORDS = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/word_bpe_49k.json"
@@ -29,12 +30,12 @@ def whole(path, texts):
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-@pytest.mark.parametrize("path,drops_space", [(BYTES, False), (WORDS, True)])
-def test_cached_words_give_the_tokenizers_ids(path, drops_space):
-    encoder = WordCacheEncoder(Tokenizer.from_file(path), drops_space)
+def test_fast_encoders_give_the_tokenizers_ids():
+    texts = [*TEXTS, "x" * 3_000, " " * 300_000 + "x", "déjà vu ÀÉ größte Straße ﬁ ǅ", "naïve日本 résumé, a_b"]
+    assert [load_byte_encoder(BYTES).encode(t) for t in texts] == whole(BYTES, texts)
     for _ in range(2):
-        found = [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(TEXTS)]
-        assert found == whole(path, TEXTS)
+        found = [np.frombuffer(i, "<u4").tolist() for i in load_word_encoder(WORDS).encode(texts)]
+        assert found == whole(WORDS, texts)
 
 
 def test_token_files_round_trip(spark, odd_docs, no_docs):

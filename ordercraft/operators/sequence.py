@@ -112,6 +112,26 @@ def with_previous(df: DataFrame, group_cols, order_cols, value_cols,
             .drop("_prev"))
 
 
+def carry_forward(df: DataFrame, group_cols, order_cols, value: str, name: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the latest non-NULL ``value`` of the group up to and including the row.
+
+    With events and facts in one DataFrame this is an as-of join.  A group's events and
+    facts may both be many: a partition takes over only the last value from those before it.
+    """
+    group_cols = list(group_cols)
+    seq = numbered(df, group_cols, order_cols, num_partitions)
+    keys = ["_part", *group_cols]
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    cells = (seq.groupBy(*keys).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_local"))).alias("_last"))
+             .withColumn("_last", F.last("_last", ignorenulls=True).over(earlier)))
+    cells = _renamed(cells, keys, "_s")
+    here = Window.partitionBy(*keys).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    seq = seq.withColumn("_here", F.last(value, ignorenulls=True).over(here))
+    return (seq.join(cells, _null_safe_on(seq, cells, keys, "_s"))
+            .select(*df.columns, F.coalesce("_here", "_last").alias(name)))
+
+
 def group_ranks(df: DataFrame, group_cols, order_cols, tie_cols, buckets: int = 4,
                 num_partitions: int | None = None) -> DataFrame:
     """Add ``rank``, ``percent_rank`` and ``ntile`` within each group.

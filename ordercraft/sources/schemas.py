@@ -51,6 +51,11 @@ DECLARED = {
         T.StructField("present_fields", T.ArrayType(T.StringType())),
         T.StructField("received_at", T.TimestampNTZType()),
     ]),
+    "intake_manifests": T.StructType([
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+    ]),
     "city_updates": T.StructType([
         T.StructField("update_id", T.LongType()),
         T.StructField("user_id", T.LongType()),

@@ -304,3 +304,45 @@ def stream_intake_loader(spark: SparkSession, root: str, base: str | None = None
     base = _base(spark, base, "stream_intake")
     start_intake_loader(spark, root, base, None, max_files_per_trigger).awaitTermination()
     return appended_orders(spark, base).unionByName(open_batch_orders(spark, root, base))
+
+
+# ---------------------------------------------------------------- batch completeness
+
+def _completeness_log(base: str) -> UpsertLog:
+    return UpsertLog(f"{base}/batch_completeness", ["batch_id"], COMPACT_EVERY)
+
+
+def start_batch_completeness(spark: SparkSession, root: str, base: str, trigger: dict | None = None,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """State keeps each batch's announced rows, arrived rows and latest arrival.
+
+    All three are sums or maxima, so rows and announcements may arrive in any order.
+    """
+    rows = stream_table(spark, root, "order_intake", max_files_per_trigger).select(
+        "batch_id", F.lit(None).cast("bigint").alias("row_count"), F.lit(1).alias("_rows"), "received_at")
+    announced = stream_table(spark, root, "intake_manifests", max_files_per_trigger).select(
+        "batch_id", "row_count", F.lit(0).alias("_rows"), "received_at")
+    state = rows.unionByName(announced).groupBy("batch_id").agg(
+        F.max("row_count").alias("announced_rows"), F.sum("_rows").alias("received_rows"),
+        F.max("received_at").alias("last_received_at"))
+    return start_stream(state, _completeness_log(base).write_batch, f"{base}/checkpoints/batch_completeness",
+                        trigger=trigger)
+
+
+def batch_completeness_table(spark: SparkSession, base: str) -> DataFrame:
+    """Every batch seen so far: unannounced, short, complete or over, and since when complete."""
+    cur = _completeness_log(base).current(spark, "batch_id bigint, announced_rows bigint, received_rows bigint, "
+                                                 "last_received_at timestamp_ntz")
+    announced, received = F.col("announced_rows"), F.col("received_rows")
+    state = (F.when(announced.isNull(), "unannounced").when(announced == received, "complete")
+             .when(announced > received, "short").otherwise("over"))
+    return cur.select("batch_id", "announced_rows", "received_rows", state.alias("state"),
+                      F.when(announced == received, F.col("last_received_at")).alias("completed_at"))
+
+
+def stream_batch_completeness(spark: SparkSession, root: str, base: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the order feed and its announcements to tell which batches are complete."""
+    base = _base(spark, base, "stream_batch_completeness")
+    start_batch_completeness(spark, root, base, None, max_files_per_trigger).awaitTermination()
+    return batch_completeness_table(spark, base)

@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (analytics, approx, baskets, customers, intake, integrity, layout, maintenance, refresh,
-                    reports, search)
+from .plans import (analytics, approx, baskets, changes, cleaning, customers, intake, integrity, layout,
+                    maintenance, refresh, reports, search)
 from .streaming import jobs as streaming
 
 _MODULES = (reports, analytics, search, integrity, intake, refresh, maintenance, layout, approx,
-            customers, baskets)
+            customers, baskets, cleaning, changes)
 
 
 def job(name: str) -> Callable[[SparkSession, str], DataFrame]:

@@ -44,9 +44,8 @@ def check_unique_collated(df: DataFrame, table: str, key: str, col: str) -> Data
     return rows.select(*_violation(table, "unique", col, F.col(key)))
 
 
-def check_rows(df: DataFrame, table: str, key: str, required=(), positive=(),
-               max_length=None) -> DataFrame:
-    """Required (not_null), positive (check) and length (domain) rules in one scan."""
+def row_failures(required=(), positive=(), max_length=None) -> Column:
+    """The rules (r) and columns (c) that a row breaks by its own values."""
     failures = []
     for c in required:
         failures.append(F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("r"), F.lit(c).alias("c"))))
@@ -54,10 +53,15 @@ def check_rows(df: DataFrame, table: str, key: str, required=(), positive=(),
         failures.append(F.when(F.col(c) <= 0, F.struct(F.lit("check").alias("r"), F.lit(c).alias("c"))))
     for c, n in (max_length or {}).items():
         failures.append(F.when(F.char_length(c) > n, F.struct(F.lit("domain").alias("r"), F.lit(c).alias("c"))))
-    if not failures:
+    return F.array_compact(F.array(*failures))
+
+
+def check_rows(df: DataFrame, table: str, key: str, required=(), positive=(),
+               max_length=None) -> DataFrame:
+    """Required (not_null), positive (check) and length (domain) rules in one scan."""
+    if not (required or positive or max_length):
         return df.sparkSession.createDataFrame([], "table_name string, rule string, column_name string, row_key bigint")
-    failed = F.array_compact(F.array(*failures))
-    exploded = df.select(F.col(key).alias("_key"), F.explode(failed).alias("_f"))
+    exploded = df.select(F.col(key).alias("_key"), F.explode(row_failures(required, positive, max_length)).alias("_f"))
     return exploded.select(F.lit(table).alias("table_name"), F.col("_f.r").alias("rule"),
                            F.col("_f.c").alias("column_name"), F.col("_key").cast("bigint").alias("row_key"))
 

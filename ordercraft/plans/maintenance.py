@@ -122,6 +122,19 @@ def decide_delete_requests(requests: DataFrame, users: DataFrame, products: Data
                     F.coalesce("lines_deleted", F.lit(0).cast("bigint")).alias("lines_deleted")))
 
 
+def without_deleted(outcomes: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables without the rows that ``outcomes`` deletes; an order takes its lines along."""
+    deleted = outcomes.filter(F.col("outcome") == "deleted").select("table_name", "target_key").distinct()
+
+    def gone(table, key):
+        return deleted.filter(F.col("table_name") == table).select(F.col("target_key").alias(key))
+
+    kept = {t: tables[t].join(gone(t, PRIMARY_KEY[t]), PRIMARY_KEY[t], "left_anti")
+            for t in ("shop_users", "shop_products", "shop_orders")}
+    kept["shop_order_items"] = tables["shop_order_items"].join(gone("shop_orders", "order_id"), "order_id", "left_anti")
+    return {t: kept[t].select(*DECLARED[t].fieldNames()) for t in SHOP_TABLES}
+
+
 def apply_delete_requests(requests: DataFrame, tables: dict[str, DataFrame], base: str) -> DataFrame:
     """Judge the requests, write all tables without the deleted rows, return outcomes.
 
@@ -130,19 +143,7 @@ def apply_delete_requests(requests: DataFrame, tables: dict[str, DataFrame], bas
     """
     outcomes = decide_delete_requests(requests, tables["shop_users"], tables["shop_products"],
                                      tables["shop_orders"], tables["shop_order_items"]).checkpoint(eager=True)
-    deleted = outcomes.filter(F.col("outcome") == "deleted").select("table_name", "target_key").distinct()
-
-    def gone(table):
-        return deleted.filter(F.col("table_name") == table).select("target_key")
-
-    kept = {}
-    for table in ("shop_users", "shop_products", "shop_orders"):
-        key = PRIMARY_KEY[table]
-        kept[table] = tables[table].join(gone(table).withColumnRenamed("target_key", key),
-                                         key, "left_anti")
-    kept["shop_order_items"] = tables["shop_order_items"].join(
-        gone("shop_orders").withColumnRenamed("target_key", "order_id"), "order_id", "left_anti")
-    write_together({t: kept[t].select(*DECLARED[t].fieldNames()) for t in SHOP_TABLES}, base)
+    write_together(without_deleted(outcomes, tables), base)
     return outcomes
 
 

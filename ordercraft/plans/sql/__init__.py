@@ -15,12 +15,18 @@ from importlib import resources
 RULES = {"check_primary_key": "primary_key", "check_unique": "unique", "check_not_null": "not_null",
          "check_predicate": "check", "check_domain": "domain", "check_foreign_key": "foreign_key"}
 
+# Jobs whose SQL applies that of other jobs.
+STEPS = {"apply_shop_changes": ("upsert_user_cities", "apply_delete_requests", "load_order_intake")}
+
 
 def reference_sql(name: str) -> str:
     if name in RULES:
         audit = reference_sql("audit_integrity").strip().rstrip(";")
         return f"SELECT * FROM ({audit}) WHERE rule = '{RULES[name]}'"
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    for step in STEPS.get(name, ()):
+        text = text.replace(f"{{{step}}}", reference_sql(step).strip().rstrip(";"))
+    return text
 
 
 def available() -> list[str]:

@@ -152,3 +152,23 @@ def test_intake_stream_resumes_inside_a_batch(spark, scratch):
     s = Shop(spark, src)
     want = intake.load_order_intake(s.table("order_intake"), s.users, s.orders, os.path.join(scratch, "batch"))
     assert rows_of(got) == rows_of(want)
+
+
+def test_batch_completeness_ignores_arrival_order_and_stops(spark, scratch):
+    """Announcements and rows arrive in reverse, a file at a time, with a stop in between."""
+    src, root, late = sf_dir("sf0.01"), os.path.join(scratch, "root"), os.path.join(scratch, "late")
+    want = rows_of(jobs.stream_batch_completeness(spark, src, os.path.join(scratch, "whole")))
+    os.makedirs(root)
+    os.makedirs(late)
+    for name, parts in (("order_intake", 6), ("intake_manifests", 3)):
+        paths = _split(src, root, name, parts, sort_by="received_at", reverse=True)
+        for path in paths[parts // 2:]:
+            shutil.move(path, os.path.join(late, f"{name}-{os.path.basename(path)}"))
+    base = os.path.join(scratch, "s")
+    early = {r[0]: r[3] for r in rows_of(jobs.stream_batch_completeness(spark, root, base, max_files_per_trigger=1))}
+    assert "unannounced" in early.values() or "short" in early.values()
+    for name in sorted(os.listdir(late)):
+        table, _, file = name.partition("-")
+        shutil.copy(os.path.join(late, name), os.path.join(root, f"{table}.parquet", file))
+    assert rows_of(jobs.stream_batch_completeness(spark, root, base, max_files_per_trigger=1)) == want
+    assert {r[3] for r in want} >= {"complete", "short"}

@@ -88,7 +88,8 @@ def customer_rfm_scores(orders: DataFrame) -> DataFrame:
         F.max(F.to_date("order_date")).alias("_last"), F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(20,2)").alias("spend"))
     for value, score in (("_last", "recency_score"), ("orders", "frequency_score"), ("spend", "monetary_score")):
-        ranked = group_ranks(buyers, [], [value], [value])
+        # Many buyers have one order; the user_id spreads such ties over tasks.
+        ranked = group_ranks(buyers, [], [value, "user_id"], [value])
         share = F.floor(5 * (F.col("rank") - 1) / F.col("_group_rows"))
         buyers = ranked.select(*buyers.columns, (1 + share).cast("int").alias(score))
     latest = buyers.agg(F.max("_last").alias("_latest"))

@@ -154,16 +154,17 @@ def committed_runs(spark: SparkSession, base: str) -> list[str]:
     return [p.rstrip("/").rsplit("/", 1)[1] for p in committed_snapshots(spark, base, "intake_batches")]
 
 
-def _read_runs(spark: SparkSession, base: str, table: str, schema: str) -> DataFrame:
-    runs = committed_runs(spark, base)
+def _read_runs(spark: SparkSession, base: str, table: str, schema: str,
+               runs: list[str] | None = None) -> DataFrame:
+    runs = committed_runs(spark, base) if runs is None else runs
     if not runs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{base.rstrip('/')}/{table}/{r}" for r in runs])
 
 
-def appended_orders(spark: SparkSession, base: str) -> DataFrame:
-    """All rows appended by committed loads under ``base`` (empty if none)."""
-    return _read_runs(spark, base, "appended_orders", APPENDED_SCHEMA)
+def appended_orders(spark: SparkSession, base: str, runs: list[str] | None = None) -> DataFrame:
+    """Rows appended by committed loads under ``base`` (by default all; empty if none)."""
+    return _read_runs(spark, base, "appended_orders", APPENDED_SCHEMA, runs)
 
 
 def quarantined(spark: SparkSession, base: str) -> DataFrame:

@@ -4,11 +4,14 @@ Each rule returns violations ``(table_name, rule, column_name, row_key)``
 where ``row_key`` is the offending row's first column.  Row-local rules
 (required, positive, length) share one scan that builds an array of failed
 rules per row and explodes it; key and reference rules are aggregations and
-anti-joins.
+anti-joins.  An audit of all rules reads a table once for its keys and row rules,
+and references look up the keys found then.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,16 +47,17 @@ def check_unique_collated(df: DataFrame, table: str, key: str, col: str) -> Data
     return rows.select(*_violation(table, "unique", col, F.col(key)))
 
 
+def row_rules(required=(), positive=(), max_length=None) -> list[tuple[str, str, Column]]:
+    """(rule, column, condition under which a row breaks it) for rules on a row's own values."""
+    return ([("not_null", c, F.col(c).isNull()) for c in required]
+            + [("check", c, F.col(c) <= 0) for c in positive]
+            + [("domain", c, F.char_length(c) > n) for c, n in (max_length or {}).items()])
+
+
 def row_failures(required=(), positive=(), max_length=None) -> Column:
     """The rules (r) and columns (c) that a row breaks by its own values."""
-    failures = []
-    for c in required:
-        failures.append(F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("r"), F.lit(c).alias("c"))))
-    for c in positive:
-        failures.append(F.when(F.col(c) <= 0, F.struct(F.lit("check").alias("r"), F.lit(c).alias("c"))))
-    for c, n in (max_length or {}).items():
-        failures.append(F.when(F.char_length(c) > n, F.struct(F.lit("domain").alias("r"), F.lit(c).alias("c"))))
-    return F.array_compact(F.array(*failures))
+    return F.array_compact(F.array(*(F.when(broken, F.struct(F.lit(rule).alias("r"), F.lit(c).alias("c")))
+                                     for rule, c, broken in row_rules(required, positive, max_length))))
 
 
 def check_rows(df: DataFrame, table: str, key: str, required=(), positive=(),
@@ -72,3 +76,37 @@ def check_foreign_key(child: DataFrame, table: str, key: str, fk: str,
     parents = parent.select(F.col(parent_key).alias(fk))
     orphans = child.filter(F.col(fk).isNotNull()).join(parents, fk, "left_anti")
     return orphans.select(*_violation(table, "foreign_key", fk, F.col(key)))
+
+
+def keys_with_failures(df: DataFrame, key: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """One row per key: its number of rows (_n) and, as bits, the rules that any of them breaks."""
+    bits = [F.when(broken, F.lit(1 << i)).otherwise(0) for i, (_, _, broken) in enumerate(rules)]
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
+                               F.bit_or(reduce(Column.bitwiseOR, bits, F.lit(0))).alias("_broken"))
+
+
+def key_violations(keyed: DataFrame, table: str, key: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """Repeated keys and broken rules from ``keys_with_failures``."""
+    found = [("primary_key", key, F.col(key).isNotNull() & (F.col("_n") > 1))]
+    found += [(rule, c, F.col("_broken").bitwiseAND(F.lit(1 << i)) != 0) for i, (rule, c, _) in enumerate(rules)]
+    failed = F.array_compact(F.array(*(F.when(broken, F.struct(F.lit(rule).alias("r"), F.lit(c).alias("c")))
+                                       for rule, c, broken in found)))
+    return (keyed.where((F.col("_n") > 1) | (F.col("_broken") != 0)).select(key, F.explode(failed).alias("_f"))
+            .select(F.lit(table).alias("table_name"), F.col("_f.r").alias("rule"),
+                    F.col("_f.c").alias("column_name"), F.col(key).cast("bigint").alias("row_key")))
+
+
+def check_references(child: DataFrame, table: str, key: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """Rows with a non-NULL reference that its parent lacks, for all references in one scan.
+
+    ``parents`` maps each referring column to a DataFrame whose first column has the
+    parent's distinct keys.
+    """
+    rows, orphans = child.select(key, *parents), []
+    for column, keys in parents.items():
+        known = keys.select(F.col(keys.columns[0]).alias(column), F.lit(True).alias(f"_has_{column}"))
+        rows = rows.join(known, column, "left")
+        orphans.append(F.when(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull(), F.lit(column)))
+    found = rows.select(key, F.explode(F.array_compact(F.array(*orphans))).alias("_c"))
+    return found.select(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"),
+                        F.col("_c").alias("column_name"), F.col(key).cast("bigint").alias("row_key"))

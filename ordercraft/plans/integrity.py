@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.integrity import (check_foreign_key, check_primary_key, check_rows,
-                                   check_unique_collated)
-from ..session import new_workspace
+from ..operators.integrity import (check_foreign_key, check_primary_key, check_references, check_rows,
+                                   check_unique_collated, key_violations, keys_with_failures, row_rules)
+from ..session import new_workspace, shared_dir
 from ..sources.schemas import (DECLARED, FOREIGN_KEYS, MAX_LENGTH, POSITIVE, PRIMARY_KEY,
                                SHOP_TABLES)
 from ..sources.snapshots import write_snapshot
@@ -27,17 +27,18 @@ NOT_NULL = {
 
 def audit_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     """Every distinct key, uniqueness, required, check, length and reference violation."""
-    parts = []
-    for name in SHOP_TABLES:
-        df, key = tables[name], PRIMARY_KEY[name]
-        parts.append(check_primary_key(df, name, key))
-        parts.append(check_rows(df, name, key, NOT_NULL[name], POSITIVE.get(name, ()),
-                                MAX_LENGTH.get(name)))
-    parts.append(check_unique_collated(tables["shop_users"], "shop_users", "user_id", "username"))
-    for child, fk, parent in FOREIGN_KEYS:
-        parts.append(check_foreign_key(tables[child], child, PRIMARY_KEY[child], fk,
-                                       tables[parent], PRIMARY_KEY[parent]))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    shared_dir(tables["shop_users"].sparkSession)
+    rules = {name: row_rules(NOT_NULL[name], POSITIVE.get(name, ()), MAX_LENGTH.get(name)) for name in SHOP_TABLES}
+    keyed = {name: keys_with_failures(tables[name], PRIMARY_KEY[name], rules[name]) for name in SHOP_TABLES}
+    # References look up the keys of these tables, which are then not read again.
+    for name in {parent for _, _, parent in FOREIGN_KEYS}:
+        keyed[name] = keyed[name].checkpoint(eager=False)
+    parts = [key_violations(keyed[name], name, PRIMARY_KEY[name], rules[name]) for name in SHOP_TABLES]
+    parts.append(check_unique_collated(tables["shop_users"], "shop_users", "user_id", "username").distinct())
+    for child in dict.fromkeys(child for child, _, _ in FOREIGN_KEYS):
+        parents = {column: keyed[parent] for c, column, parent in FOREIGN_KEYS if c == child}
+        parts.append(check_references(tables[child], child, PRIMARY_KEY[child], parents).distinct())
+    return reduce(DataFrame.unionByName, parts)
 
 
 def typed(df: DataFrame, name: str) -> DataFrame:

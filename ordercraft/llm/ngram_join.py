@@ -16,10 +16,10 @@ can be in.
 
 Equal sets form classes first, and one document stands for each class.  Texts are
 hashed twice, once for the classes and once for the index, because the index is larger
-than the texts and is cheaper to compute again than to store.  Sets that share an entry
-are first compared with one of them only.  Pairs inside an entry are
-compared further just where its documents are not yet connected, so a large group of
-near copies never produces all its pairs and no connection is lost.
+than the texts and is cheaper to compute again than to store.  First every set is compared
+with one other only, the most central one that it shares an entry with.  Pairs inside an
+entry are compared further just where its documents are not yet connected, so a large
+group of near copies never produces all its pairs and no connection is lost.
 
 Before two sets are fetched, 512-bit parity sketches rule out most unlike pairs.  Every
 shingle flips one bit, so two sets differ in at least as many shingles as their sketches
@@ -204,6 +204,22 @@ def _named(df: DataFrame, side: str) -> DataFrame:
     return df.select(*(F.col(c).alias(side if c == "doc_id" else f"{side}_{c}") for c in df.columns))
 
 
+def _hubs(shared: DataFrame) -> DataFrame:
+    """One other set for every set that shares entries: the best connected one.
+
+    In a group of near copies that is the text they were copied from, or the copy nearest
+    to it.  A set shares most entries with sets that are like it, so the number of sets
+    met over all its entries tells how central it is.
+    """
+    held = shared.groupBy("entry").agg(F.count(F.lit(1)).alias("held"))
+    central = shared.join(held, "entry").groupBy("set_a").agg(F.sum("held").alias("met"))
+    hubs = (shared.join(central, "set_a").groupBy("entry")
+            .agg(F.max(F.struct("met", "set_a")).alias("hub")))
+    return (shared.join(hubs, "entry").where(F.col("set_a") != F.col("hub.set_a"))
+            .groupBy(F.col("set_a").alias("v_set_a")).agg(F.max("hub").alias("hub"))
+            .select("v_set_a", F.col("hub.set_a").alias("u_set_a")))
+
+
 def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by the similarity of their ``width``-word shingles.
 
@@ -227,21 +243,20 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
         rows.select("text").mapInArrow(partial(_index, width=width, percent=percent), "set_a long, entry long")
         .withColumn("first", F.min("set_a").over(entry))
         .withColumn("last", F.max("set_a").over(entry))
-        .where("first != last").drop("last").distinct(), "shared-entries")
+        .where("first != last").select("set_a", "entry").distinct(), "shared-entries")
     sketches = classes.select("set_a", F.col("class_id").alias("doc_id"), F.col("n_shingles").alias("size"), "sketch")
-    stars = (shared.where("set_a != first").select(F.col("first").alias("u_set_a"), F.col("set_a").alias("v_set_a"))
-             .distinct().join(_named(sketches, "u"), "u_set_a").join(_named(sketches, "v"), "v_set_a")
-             .where(_may_link(percent)).select("u", "v").distinct())
+    stars = (_hubs(shared).join(_named(sketches, "u"), "u_set_a").join(_named(sketches, "v"), "v_set_a")
+             .where(_may_link(percent)).select("u", "v"))
     links = _verify(stars, rows, width, percent)
     found = connected_components(links)
 
     # Entries whose documents are still apart; those with the same documents count once.
     homes = sketches.join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    placed = shared.drop("first").join(homes.select("set_a", "doc_id", "component_id"), "set_a")
+    placed = shared.join(homes.select("set_a", "doc_id", "component_id"), "set_a")
     apart = (placed.groupBy("entry").agg(
         F.min("component_id").alias("low"), F.max("component_id").alias("high"),
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
-        .where("low != high and n > 2").groupBy("n", "who").agg(F.min("entry").alias("entry")))
+        .where("low != high").groupBy("n", "who").agg(F.min("entry").alias("entry")))
     members = stored(placed.join(apart.select("entry"), "entry", "left_semi")
                      .join(sketches.drop("doc_id"), "set_a"), "open-entries")
     others = (_named(members, "u").join(

@@ -40,14 +40,13 @@ def products_bought_together(items: DataFrame) -> DataFrame:
     top = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= COMPANIONS)
     holding = (items.select("order_id", "product_id").distinct().groupBy("product_id")
                .agg(F.count(F.lit(1)).alias("_orders")))
-    everything = items.agg(F.countDistinct("order_id").alias("_all"))
+    everything = items.agg(F.countDistinct("order_id")).scalar()
     expected = F.col("_orders") * F.col("_companion_orders")
     return (top.join(holding, "product_id")
             .join(holding.select(F.col("product_id").alias("companion_id"),
                                  F.col("_orders").alias("_companion_orders")), "companion_id")
-            .join(F.broadcast(everything))
             .select("product_id", "rank", "companion_id", "orders",
-                    (F.col("orders") * F.col("_all") / expected).alias("lift")))
+                    (F.col("orders") * everything / expected).alias("lift")))
 
 
 def run_products_bought_together(spark: SparkSession, root: str) -> DataFrame:

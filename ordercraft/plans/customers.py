@@ -92,9 +92,9 @@ def customer_rfm_scores(orders: DataFrame) -> DataFrame:
         ranked = group_ranks(buyers, [], [value, "user_id"], [value])
         share = F.floor(5 * (F.col("rank") - 1) / F.col("_group_rows"))
         buyers = ranked.select(*buyers.columns, (1 + share).cast("int").alias(score))
-    latest = buyers.agg(F.max("_last").alias("_latest"))
-    return buyers.join(F.broadcast(latest)).select(
-        "user_id", F.date_diff("_latest", "_last").alias("recency_days"), "orders", "spend",
+    latest = bought.agg(F.max(F.to_date("order_date"))).scalar()
+    return buyers.select(
+        "user_id", F.date_diff(latest, "_last").alias("recency_days"), "orders", "spend",
         "recency_score", "frequency_score", "monetary_score")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercraft.llm.neighbours import nearest_vectors
-from ordercraft.llm.page_text import common_lines, extract_main_text
+from ordercraft.llm.page_text import common_lines, extract_main_text, read_page
 from ordercraft.llm.quality_classifier import QualityModel, classify_quality, text_features
 from ordercraft.llm.quality_rules import apply_quality_rules, proven, text_measures
 from ordercraft.llm.toxicity import classify_toxicity, fit_toxicity
@@ -116,6 +116,33 @@ def test_page_text(spark):
     assert extract_main_text(table.where("false")).count() == 0
 
 
+# Markup invented for the test.
+@pytest.mark.parametrize("page,text", [
+    ('<body class="no-sidebar"><article><p>Text</p></article>', "Text"),
+    ('<article class="post related"><p>Text</p></article>', "Text"),
+    ('<div class="related wrap"><main>Text<div class="ad">Buy</div></main></div>', "Text"),
+    ('<article>Text</article><div class="comments"><article class="comment">Nice</article></div>', "Text"),
+    ('<main class="related"><div class="ad">Buy</div>Text</main><aside><article>Teaser</article></aside>', "Text"),
+    ('<form id="all"><article><p>Text</p></article></form>', "Text"),
+    ('<article><p>First half <span class="ad">Buy</span> second half.</p></article>', "First half second half."),
+    ('<article><p>One <span class="ad"><span>Buy</span> now</span> two <button>Share</button> three', "One two three"),
+    ('<article><p>One <span class="ad">Buy<p>Two</article>', "One\nTwo"),
+    ('<article><ul><li class="ad">Buy<li>Text</ul></article>', "Text"),
+    ('<article><a title="a > b" href="x">link</a> <a title=it\'s>more</a></article>', "link more"),
+    ('<article><a data-class="ad" href="?class=ad">link</a> 1 &lt; 2<br>x<hr>y</article>', "link 1 < 2\nx\ny"),
+    ('<head><title>T</title><body><article>Text<noscript><p>Turn on</noscript> more</article>', "Text more"),
+    ("<nav>Home</nav><footer>Imprint</footer>", ""),
+    ("<article>Text</article><a href=", "Text"),
+])
+def test_markup(page, text):
+    assert read_page(page)[1] == text
+
+
+def test_markup_of_any_depth_is_read_in_linear_time():
+    page = "<article>" + "<b><span class='ad'>x<i></b><div>" * 50_000 + "</u></i>" * 50_000
+    assert read_page(page)[1] == ""
+
+
 def test_copies_of_a_page_keep_its_text(spark):
     # Pages invented for the test: one article under two addresses, and another one.
     page = "<div>Site name</div><p>{}</p>"
@@ -154,6 +181,14 @@ def test_common_lines_are_a_longest_common_subsequence():
         assert len(common_lines(a, b)) == best[-1][-1]
 
 
+def test_repeated_lines_are_matched_quickly():
+    same = ["menu"] * 50_000
+    assert len(common_lines(same, same[:-1])) == 49_999
+    # Three lines on the right match every four on the left, except for the last one.
+    mixed = ["b"] + ["a", "menu"] * 10_000 + ["c"]
+    assert len(common_lines(mixed, ["menu", "menu", "a"] * 5_000)) == 14_999
+
+
 def test_nearest_vectors(spark):
     draw = np.random.RandomState(0)
     vectors = [(i, v.tolist()) for i, v in enumerate(draw.normal(size=(900, 16)))]

@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 
 from ordercraft.sources.tables import read_table
 
+from .numbering import stored
 from .samples import held_out, labelled_sample
 from .wordhash import mix
 
 _U = np.uint64
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_LOWER[[9, 10, 11, 12, 13]] = 32
 ORDERS = (5, 6)
 TABLE_BITS = 22
 
@@ -43,23 +41,26 @@ class ToxicityModel:
         return table
 
 
-def _slots(text: bytes) -> np.ndarray:
-    """Table slots of every character n-gram of a UTF-8 text, with repeats."""
-    data = _LOWER[np.frombuffer(b" " + text + b" ", np.uint8)].astype(_U)
-    codes = np.zeros(len(data), _U)
-    found = []
-    for n in range(1, max(ORDERS) + 1):
-        codes = (codes[:len(data) - n + 1] << _U(8)) | data[n - 1:]
-        if n in ORDERS and len(codes):
-            found.append(mix(codes + _U(n << 56)) >> _U(64 - TABLE_BITS))
-        if len(codes) <= 1:
-            break
-    return np.concatenate(found).astype(np.int64) if found else np.zeros(0, np.int64)
+def ngram_slots(text: bytes | None) -> np.ndarray:
+    """Table slots of a UTF-8 text's n-grams of each order in ``ORDERS``, with repeats.
+
+    Characters are code points, lower-cased; tabs and line ends count as spaces, and the
+    text is set between two spaces.
+    """
+    padded = f" {(text or b'').decode(errors='replace').lower()} "
+    data = np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(_U)
+    data[(data >= 9) & (data <= 13)] = 32
+    codes, found = np.zeros(len(data) + 1, _U), []
+    for n in range(1, min(max(ORDERS), len(data)) + 1):
+        codes = codes[:-1] * _U(0x9E3779B97F4A7C15) + data[n - 1:]
+        if n in ORDERS:
+            found.append((mix(codes + _U(n)) >> _U(64 - TABLE_BITS)).astype(np.int64))
+    return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
 def _features(batches):
     for batch in batches:
-        slots = [np.unique(_slots(t or b"")).astype(np.int32) for t in batch.column("text").to_pylist()]
+        slots = [np.unique(ngram_slots(text)).astype(np.int32) for text in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch.column("y"), batch.column("n_class"), pa.array(slots, pa.list_(pa.int32()))],
             ["y", "n_class", "slots"])
@@ -69,36 +70,33 @@ def fit_toxicity(sample: DataFrame, kept: int = 1000, least_texts: int = 4, smoo
                  penalty: float = 1e-3, steps: int = 200) -> ToxicityModel | None:
     """Fit on a bounded labelled sample (see ``labelled_sample``).
 
-    Classes count as much as they do among the labels, so scores mean the same whatever
-    share of each class is in the sample.
-    Returns None when the sample lacks a class.
+    N-grams are counted and chosen by Spark; only the chosen ones of each text are
+    gathered for the regression, whatever the texts' length.  Classes count as much as
+    they do among the labels, so scores mean the same whatever share of each class is in
+    the sample.  Returns None when the sample lacks a class.
     """
-    rows = (sample.select("y", "n_class", F.col("text").cast("binary"))
-            .mapInArrow(_features, "y int, n_class long, slots array<int>").toArrow())
-    y = rows.column("y").to_numpy().astype(np.float64)
-    if len(set(y)) < 2:
+    texts = stored(sample.select("y", "n_class", F.col("text").cast("binary"))
+                   .mapInArrow(_features, "y int, n_class long, slots array<int>"), "toxicity-sample")
+    size = {row["y"]: row["count"] for row in texts.groupBy("y").count().collect()}
+    if len(size) < 2:
         return None
-    toxic, texts = np.zeros(1 << TABLE_BITS, np.int32), np.zeros(1 << TABLE_BITS, np.int32)
-    for batch in rows.to_batches():
-        for text, label in zip(batch.column("slots"), batch.column("y").to_pylist()):
-            slots = text.values.to_numpy()
-            texts[slots] += 1
-            toxic[slots] += label
-    positive, negative = y.sum(), len(y) - y.sum()
-    seen = np.flatnonzero(texts >= least_texts)
-    with_toxic, with_other = toxic[seen] + smoothing, texts[seen] - toxic[seen] + smoothing
-    ratio = np.log(with_toxic / (positive + 2 * smoothing)) - np.log(with_other / (negative + 2 * smoothing))
+    toxic, other = F.sum("y") + smoothing, F.sum(1 - F.col("y")) + smoothing
+    ratio = F.log(toxic / (size[1] + 2 * smoothing)) - F.log(other / (size[0] + 2 * smoothing))
     # An n-gram's ratio counts in units of its sampling error.
-    strength = np.abs(ratio) / np.sqrt(1 / with_toxic + 1 / with_other)
-    best = np.argsort(-strength, kind="stable")[:kept]
-    best = best[strength[best] > 3]
-    chosen, ratio = seen[best], ratio[best]
+    best = (texts.select("y", F.explode("slots").alias("slot")).groupBy("slot")
+            .agg(F.count(F.lit(1)).alias("texts"), ratio.alias("ratio"),
+                 (F.abs(ratio) / F.sqrt(1 / toxic + 1 / other)).alias("strength"))
+            .where((F.col("texts") >= least_texts) & (F.col("strength") > 3))
+            .orderBy(F.desc("strength"), "slot").limit(kept).select("slot", "ratio").toArrow())
+    chosen, ratio = best.column("slot").to_numpy(), best.column("ratio").to_numpy()
+    rows = texts.select("y", "n_class", F.array_intersect(
+        "slots", F.lit(chosen.tolist()).cast("array<int>")).alias("slots")).toArrow()
+    y = rows.column("y").to_numpy().astype(np.float64)
     column = np.full(1 << TABLE_BITS, -1, np.int32)
     column[chosen] = np.arange(len(chosen))
     features = np.zeros((len(y), len(chosen)), np.float32)
-    for row, text in enumerate(t for batch in rows.to_batches() for t in batch.column("slots")):
-        held = column[text.values.to_numpy()]
-        held = held[held >= 0]
+    for row, slots in enumerate(rows.column("slots").to_pylist()):
+        held = column[slots]
         features[row, held] = ratio[held]
     count = {int(c): n for c, n in zip(y, rows.column("n_class").to_numpy())}
     share = np.array([count[int(c)] / (y == c).sum() for c in (0, 1)])[y.astype(int)]
@@ -138,7 +136,7 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel | None) -> F.Column:
         table, intercept = shared.value.table(), shared.value.intercept
         margins = []
         for text in texts.to_pylist():
-            slots = _slots(text or b"")
+            slots = ngram_slots(text)
             slots = np.unique(slots[table[slots] != 0])
             margins.append(intercept + table[slots].sum(dtype=float))
         return pa.array(1 / (1 + np.exp(-np.clip(margins, -500, 500))), pa.float64())
@@ -152,6 +150,10 @@ def classify_toxicity(docs: DataFrame, train: DataFrame, labels: DataFrame,
 
     The model is fitted on at most ``per_class`` texts of each class.  Returns doc_id,
     held_out (its label is never used), score and predicted (score at least 0.5).
+
+    Every row gets a score by its whole text, repeated rows the same one; null and empty
+    texts get the base rate, and a table without rows gives none.  Other columns are
+    ignored.
     """
     model = fit_toxicity(labelled_sample(train, labels, "toxic", per_class))
     return docs.select(F.col("doc_id").cast("long"), toxicity_score(docs, model).alias("score")).select(

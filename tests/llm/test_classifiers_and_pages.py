@@ -11,7 +11,7 @@ from ordercraft.llm.neighbours import nearest_vectors
 from ordercraft.llm.page_text import common_lines, extract_main_text, read_page
 from ordercraft.llm.quality_classifier import QualityModel, classify_quality, text_features
 from ordercraft.llm.quality_rules import apply_quality_rules, proven, text_measures
-from ordercraft.llm.toxicity import classify_toxicity, fit_toxicity
+from ordercraft.llm.toxicity import classify_toxicity, fit_toxicity, ngram_slots, toxicity_score
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,40 @@ def test_toxicity_keeps_the_labels_share_of_each_class(spark):
     assert 1 / (1 + math.exp(-model.intercept)) == pytest.approx(0.1, abs=0.01)
 
 
+def test_toxicity_reads_characters_in_any_case():
+    assert ngram_slots("ÉCOLE\tFERMÉE".encode()).tolist() == ngram_slots("école fermée".encode()).tolist()
+    assert len(ngram_slots("日本語の文章".encode())) == 4 + 3
+    assert len(ngram_slots(None)) == len(ngram_slots(b"a")) == 0
+
+
+def test_toxicity_equals_counting_every_ngram(spark):
+    """Invented texts; the model and its scores are worked out again from strings."""
+    draw = random.Random(3)
+    texts = [" ".join(draw.choice(["fluß", "Garten", "日本語の本", "ÉTÉ", "stone"]) + str(draw.randrange(9))
+                      for _ in range(12)) + (" blöder Kerl" if i % 2 and i % 9 else "") for i in range(80)]
+    model = fit_toxicity(spark.createDataFrame([(i % 2, 40, t) for i, t in enumerate(texts)],
+                                               "y int, n_class long, text string"))
+    held, slot = [], {}
+    for text in texts:
+        padded = f" {text.lower()} "
+        grams = [padded[i:i + n] for n in (5, 6) for i in range(len(padded) - n + 1)]
+        slot |= dict(zip(grams, ngram_slots(text.encode()).tolist(), strict=True))
+        held.append(set(grams))
+    assert len(set(slot.values())) == len(slot)
+    chosen = set()
+    for gram in slot:
+        toxic, other = (sum(gram in grams for grams in held[y::2]) for y in (1, 0))
+        ratio = math.log((toxic + 1) / 42) - math.log((other + 1) / 42)
+        if toxic + other >= 4 and abs(ratio) / math.sqrt(1 / (toxic + 1) + 1 / (other + 1)) > 3:
+            chosen.add(slot[gram])
+    assert chosen and set(model.slots.tolist()) == chosen
+    weight = dict(zip(model.slots.tolist(), model.weights.tolist()))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in docs.select("doc_id", toxicity_score(docs, model).alias("score")).collect():
+        margin = model.intercept + sum(weight.get(slot[gram], 0) for gram in held[row["doc_id"]])
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-6)
+
+
 def test_quality_learns_from_the_length_column(spark, labels):
     """Only ``n_chars`` tells these documents apart."""
     docs = labels.select("doc_id", F.lit("the same words").alias("text"),

@@ -3,6 +3,10 @@
 Low-quality and toxic documents go, one document of each group of near copies stays,
 and what remains is packed.  Each stage takes the documents that its predecessor kept,
 with all their columns; the last returns the packed pieces.
+
+Null and empty texts are documents like any other: the classifiers score them, they are
+no copies of each other unless id and text agree, and each is packed as its end token.
+An empty table passes through every stage.  Document ids are taken to be unique.
 """
 
 from __future__ import annotations

@@ -75,8 +75,9 @@ def fit_toxicity(sample: DataFrame, kept: int = 1000, least_texts: int = 4, smoo
     they do among the labels, so scores mean the same whatever share of each class is in
     the sample.  Returns None when the sample lacks a class.
     """
-    texts = stored(sample.select("y", "n_class", F.col("text").cast("binary"))
-                   .mapInArrow(_features, "y int, n_class long, slots array<int>"), "toxicity-sample")
+    # The texts take a tenth of the room of their n-grams, so those are found twice.
+    texts = stored(sample.select("y", "n_class", F.col("text").cast("binary")), "toxicity-sample").mapInArrow(
+        _features, "y int, n_class long, slots array<int>")
     size = {row["y"]: row["count"] for row in texts.groupBy("y").count().collect()}
     if len(size) < 2:
         return None

@@ -56,34 +56,46 @@ def _cut(batches, tokenizer: str, tokens: int, end_id: int):
             ["doc_id", "piece", "start", "length", "ids_crc32"])
 
 
-class _ComplementIndex:
-    """Which one, two or three available lengths add up to a given sum."""
+class _SumIndex:
+    """Available lengths by the sum of one, two or three of them.
+
+    ``pairs`` holds, for each sum, the shorter lengths of the pairs that make it.  A triple
+    is a length and a pair that makes the rest.  Counts only fall, so a sum whose pairs
+    are all used up is ``spent`` for good, and no triple looks there again.
+    """
 
     def __init__(self, counts: np.ndarray):
         self.counts = counts
-
-    def find(self, rest: int) -> tuple[int, ...] | None:
-        """Available lengths, longest first, that add up to ``rest`` exactly."""
-        have = self.counts
-        if have[rest]:
+        lengths = np.flatnonzero(counts)
+        self.pairs = []
+        for total in range(len(counts)):
+            shorter = lengths[:np.searchsorted(lengths, total // 2, side="right")]
+            self.pairs.append(shorter[counts[total - shorter] > 0].astype(np.int32))
+        self.spent = np.array([not len(pairs) for pairs in self.pairs])
+
+    def find(self, rest: int, held: int) -> tuple[int, ...] | None:
+        """Lengths that add up to ``rest`` exactly, while one of length ``held`` is in use."""
+        left = self.counts.copy()
+        left[held] -= 1
+        if left[rest] > 0:
             return (rest,)
-        for parts in (2, 3):
-            found = self._pair(rest) if parts == 2 else self._triple(rest)
-            if found:
-                return found
-        return None
-
-    def _pair(self, rest: int) -> tuple[int, ...] | None:
-        low = np.arange(1, rest // 2 + 1)
-        good = (self.counts[low] > 0) & (self.counts[rest - low] > (low == rest - low))
-        at = np.flatnonzero(good)
-        return (rest - int(low[at[0]]), int(low[at[0]])) if len(at) else None
-
-    def _triple(self, rest: int) -> tuple[int, ...] | None:
-        for first in np.flatnonzero(self.counts[:max(rest - 1, 0)])[::-1]:
-            self.counts[first] -= 1
-            pair = self._pair(rest - int(first))
-            self.counts[first] += 1
+        return self._pair(rest, left) or self._triple(rest, left)
+
+    def _pair(self, rest: int, left: np.ndarray) -> tuple[int, ...] | None:
+        if self.spent[rest]:
+            return None
+        shorter = self.pairs[rest]
+        shorter = self.pairs[rest] = shorter[(self.counts[shorter] > 0) & (self.counts[rest - shorter] > 0)]
+        self.spent[rest] = not len(shorter)
+        longer = rest - shorter
+        at = np.flatnonzero((left[shorter] > 0) & (left[longer] > (shorter == longer)))
+        return (int(longer[at[0]]), int(shorter[at[0]])) if len(at) else None
+
+    def _triple(self, rest: int, left: np.ndarray) -> tuple[int, ...] | None:
+        for first in np.flatnonzero((left[:rest] > 0) & ~self.spent[rest:0:-1])[::-1]:
+            left[first] -= 1
+            pair = self._pair(rest - int(first), left)
+            left[first] += 1
             if pair:
                 return (int(first), *pair)
         return None
@@ -95,13 +107,11 @@ def plan_sequences(histogram: dict[int, int], tokens: int) -> list[tuple[tuple[i
     for length, count in histogram.items():
         counts[length] = count
     plan: list[tuple[tuple[int, ...], int]] = []
-    index = _ComplementIndex(counts)
+    index = _SumIndex(counts)
     residual = {}
     for length in range(tokens, 0, -1):
         while counts[length]:
-            counts[length] -= 1
-            rest = index.find(tokens - length) if length < tokens else ()
-            counts[length] += 1
+            rest = index.find(tokens - length, length) if length < tokens else ()
             if rest is None:
                 residual[length] = int(counts[length])
                 counts[length] = 0

@@ -1,6 +1,8 @@
 """Tokenization, token files, piece encoding, packing and sharding on small odd tables."""
 
+import itertools
 import os
+import random
 import tempfile
 import zlib
 from collections import Counter, defaultdict
@@ -10,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ordercraft.llm.byte_bpe import load_byte_encoder
-from ordercraft.llm.packing import pack_documents, plan_sequences
+from ordercraft.llm.packing import _SumIndex, pack_documents, plan_sequences
 from ordercraft.llm.pieces import decode_pieces, encode_pieces, load_encoder, run_pieces
 from ordercraft.llm.sharding import _Ranges, shard_documents
 from ordercraft.llm.token_files import read_token_files, token_index, write_token_files
@@ -150,3 +152,22 @@ def test_shards(odd_docs, no_docs):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(s) == 1 for s in by_text.values())
     assert shard_documents(no_docs).count() == 0
+
+
+def test_sums_of_lengths_are_found_whenever_they_exist():
+    draw = random.Random(8)
+    for _ in range(300):
+        counts = np.array([0] + [draw.choice([0, 0, 1, 2]) for _ in range(24)])
+        index = _SumIndex(counts)
+        while counts.any():
+            held = int(draw.choice(np.flatnonzero(counts)))
+            lengths = np.repeat(np.arange(25), counts).tolist()
+            lengths.remove(held)
+            rest = draw.randrange(1, 25)
+            exists = any(sum(c) == rest for n in (1, 2, 3) for c in itertools.combinations(lengths, n))
+            found = index.find(rest, held)
+            assert (found is not None) == exists
+            for length in found or ():
+                lengths.remove(length)
+            assert not found or sum(found) == rest
+            counts[held] -= 1

@@ -1,14 +1,15 @@
 """Main text of web pages, by comparing each page with its nearest neighbour.
 
 Pages of a host that lie next to each other in URL order usually share a template.
-Each page is aligned with the neighbour whose path is most alike, by a longest common
+Every page is aligned with the neighbour whose path is most alike, by a longest common
 subsequence of text lines, and the shared lines are deleted.  Copies of a page tell
 nothing about its template, so neighbours are pages with other lines; a run of copies
-is compared as one page.  Two pages may also quote
-the same sentence, so shared lines stay where the markup says article text.  Names of
-classes are hints only, and give way when they would leave nothing.  Lines that
-differ from page to page without being article text, such as adverts, are known by
-their element.
+is compared as one page.
+
+The markup corrects the comparison.  Two pages may also quote the same sentence, so
+shared lines stay inside an article.  Lines that differ from page to page without being
+article text, such as adverts, are known by their element.  Names of classes are hints
+only, and give way when they would leave nothing.
 """
 
 from __future__ import annotations
@@ -147,18 +148,36 @@ def page_lines(page: str) -> list[Line]:
     return lines
 
 
-def choose_lines(lines: list[Line]) -> tuple[list[str], bool]:
-    """The lines that may be main text, and whether they lie in a main element.
+# What the markup says of a line: it is article text, or the comparison decides.
+ARTICLE, OPEN = 1, 0
+
+
+def choose_lines(lines: list[Line]) -> tuple[list[str], bytes]:
+    """The lines that may be main text, and for each what the markup says of it.
 
     Names of classes are only hints: an element around all of the text, or around the
     main element, is no advert whatever its name.  So the lines inside the fewest hinted
     elements stay.
     """
     mains = [line.main_hints for line in lines if line.main_hints is not None and line.hints == line.main_hints]
-    if mains:
-        return [line.text for line in lines if line.main_hints == line.hints == min(mains)], True
-    least = min((line.hints for line in lines), default=0)
-    return [line.text for line in lines if line.hints == least], False
+    least = min(mains or (line.hints for line in lines), default=0)
+    chosen, marks = [], bytearray()
+    for line in lines:
+        article = bool(mains) and line.main_hints == line.hints == least
+        if article or line.main_hints is None and line.hints == (0 if mains else least):
+            chosen.append(line.text)
+            marks.append(ARTICLE if article else OPEN)
+    return chosen, bytes(marks)
+
+
+def kept_lines(marks: bytes, shared: set[int] | None) -> list[int]:
+    """Positions of the main text, given the lines that the page shares with its neighbour.
+
+    Without a neighbour (None) the markup alone decides.
+    """
+    if shared is None:
+        return [i for i, mark in enumerate(marks) if mark == max(marks)]
+    return [i for i, mark in enumerate(marks) if mark == ARTICLE or i not in shared]
 
 
 def common_lines(left: list, right: list) -> set[int]:
@@ -228,7 +247,6 @@ class Run:
     codes: bytes
     first_path: str
     last_path: str
-    text: str | None = None
     waiting: list[tuple] = field(default_factory=list)
 
 
@@ -237,37 +255,35 @@ def line_codes(lines: list[str]) -> bytes:
     return b"".join(blake2b(line.encode(), digest_size=8).digest() for line in lines)
 
 
-def read_page(page: str | None) -> tuple[list[str], str | None]:
-    """A page's lines to compare, and its text if no comparison is needed for it."""
-    lines = page_lines(page or "")
-    chosen, main = choose_lines(lines)
-    if chosen and not main:
-        return chosen, None
-    return [line.text for line in lines], "\n".join(chosen)
+def read_page(page: str | None) -> tuple[list[str], str, bytes]:
+    """A page's lines to compare, its text by the markup alone, and what the markup says of each line."""
+    lines, marks = choose_lines(page_lines(page or ""))
+    return lines, "\n".join(lines[i] for i in kept_lines(marks, None)), marks
 
 
-def own_texts(lines: list[str], before: tuple[str, bytes] | None, after: tuple[str, bytes] | None):
-    """A function from a page's path to its text without the lines of its nearest neighbour.
+def shared_lines(codes: bytes, before: tuple[str, bytes] | None, after: tuple[str, bytes] | None):
+    """A function from a page's path to the positions of lines that its nearest neighbour has too.
 
-    ``lines`` are the page's; a neighbour is its path and line codes.
+    ``codes`` stand for the page's lines; a neighbour is its path and line codes.
     """
-    texts: dict[bool | None, str] = {}
+    found: dict[bool, set[int]] = {}
 
-    def text(path: str) -> str:
+    def shared(path: str) -> set[int] | None:
         alike = [len(os.path.commonprefix([path, near[0]])) if near else -1 for near in (before, after)]
-        side = None if max(alike) < 0 else alike[1] > alike[0]
-        if side not in texts:
+        if max(alike) < 0:
+            return None
+        side = alike[1] > alike[0]
+        if side not in found:
             near = after if side else before
-            codes = [np.frombuffer(c, "<u8").tolist() for c in (line_codes(lines), near[1] if near else b"")]
-            shared = common_lines(*codes)
-            texts[side] = "\n".join(line for i, line in enumerate(lines) if i not in shared)
-        return texts[side]
+            found[side] = common_lines(*(np.frombuffer(c, "<u8").tolist() for c in (codes, near[1])))
+        return found[side]
 
-    return text
+    return shared
 
 
-_FOUND = {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "part": pa.int32(), "run": pa.int32(),
-          "host": pa.string(), "first_path": pa.string(), "last_path": pa.string(), "codes": pa.binary()}
+_KEPT = {"page_id": pa.int64(), "content": pa.int64(), "kept": pa.list_(pa.int32())}
+_FOUND = _KEPT | {"marks": pa.binary(), "part": pa.int32(), "run": pa.int32(), "host": pa.string(),
+                  "first_path": pa.string(), "last_path": pa.string(), "codes": pa.binary()}
 
 
 def _batches(rows, kinds: dict[str, pa.DataType]):
@@ -285,44 +301,45 @@ def _batches(rows, kinds: dict[str, pa.DataType]):
         yield batch()
 
 
-def _marked(batches):
-    """Texts of the pages that need no comparison."""
+def _read(batches):
+    """Line codes of every page that has lines, and what the markup says of them."""
 
     def rows():
         for batch in batches:
-            for page_id, url, page in zip(*(column.to_pylist() for column in batch.columns)):
-                text = read_page(page)[1]
-                if text is not None:
-                    yield page_id, url, text
+            for page_id, content, host, path, page in zip(*(column.to_pylist() for column in batch.columns)):
+                lines, _, marks = read_page(page)
+                if lines:
+                    yield page_id, content, host, path, line_codes(lines), marks
 
-    return _batches(rows(), {name: _FOUND[name] for name in ("page_id", "url", "text")})
+    return _batches(rows(), {"page_id": pa.int64(), "content": pa.int64(), "host": pa.string(), "path": pa.string(),
+                             "codes": pa.binary(), "marks": pa.binary()})
 
 
-def _read(batches):
-    """Line codes of every page that has lines, and the lines where they are to be compared."""
+def _texts(batches):
+    """Lines of every page, and which of them are its text by the markup alone."""
 
     def rows():
         for batch in batches:
-            for page_id, url, host, path, page in zip(*(column.to_pylist() for column in batch.columns)):
-                lines, text = read_page(page)
-                if lines:
-                    yield page_id, url, host, path, "\n".join(lines) if text is None else None, line_codes(lines)
+            for page_id, url, content, page in zip(*(column.to_pylist() for column in batch.columns)):
+                lines, _, marks = read_page(page)
+                yield page_id, url, content, lines, kept_lines(marks, None)
 
-    return _batches(rows(), {"page_id": pa.int64(), "url": pa.string(), "host": pa.string(), "path": pa.string(),
-                             "lines": pa.string(), "codes": pa.binary()})
+    return _batches(rows(), {"page_id": pa.int64(), "url": pa.string(), "content": pa.int64(),
+                             "lines": pa.list_(pa.string()), "marked": pa.list_(pa.int32())})
 
 
 def _compare(batches):
-    """Texts of the pages of one range that are to be compared; pages arrive in URL order.
+    """Compare the pages of one range, which arrive in URL order, with their neighbours.
 
-    Pages of the first and last run may have neighbours in other ranges.  They come out
-    with all their lines and their run's number.  So that every range can find its
-    neighbours, the two outermost runs at each end come out as rows with line codes.
+    A page comes out with its text's lines where these are not what the markup alone says.
+    Pages of the first and last run may have neighbours in other ranges, so they come out
+    with their run's number instead.  So that every range can find its neighbours, the
+    two outermost runs at each end come out as rows with line codes.
     """
     part = TaskContext.get().partitionId()
 
     def edge(run):
-        return None, None, None, part, run.number, run.host, run.first_path, run.last_path, run.codes
+        return None, None, None, None, part, run.number, run.host, run.first_path, run.last_path, run.codes
 
     def close(before, run, after):
         if run.number < 2 or after is None:
@@ -330,29 +347,27 @@ def _compare(batches):
         if after is None and before and before.number >= 2:
             yield edge(before)
         inner = run.number > 0 and after is not None
-        if inner and run.waiting:
-            text = own_texts(run.text.split("\n"), (before.last_path, before.codes) if before.host == run.host else None,
-                             (after.first_path, after.codes) if after.host == run.host else None)
-        for page_id, url, path in run.waiting:
-            if inner:
-                yield page_id, url, text(path), None, None, None, None, None, None
-            else:
-                yield page_id, url, run.text, part, run.number, None, path, None, None
+        if inner:
+            shared = shared_lines(run.codes, (before.last_path, before.codes) if before.host == run.host else None,
+                                  (after.first_path, after.codes) if after.host == run.host else None)
+        for page_id, content, path, marks in run.waiting:
+            if not inner:
+                yield page_id, content, None, marks, part, run.number, None, path, None, None
+            elif (kept := kept_lines(marks, shared(path))) != kept_lines(marks, None):
+                yield page_id, content, kept, None, None, None, None, None, None, None
         run.waiting.clear()
 
     def rows():
         before = run = None
         for batch in batches:
-            for page_id, url, host, path, lines, codes in zip(*(column.to_pylist() for column in batch.columns)):
+            for page_id, content, host, path, codes, marks in zip(*(column.to_pylist() for column in batch.columns)):
                 if run is None or run.host != host or run.codes != codes:
                     after = Run(run.number + 1 if run else 0, host, codes, path, path)
                     if run:
                         yield from close(before, run, after)
                     before, run = run, after
                 run.last_path = path
-                if lines is not None:
-                    run.text = lines
-                    run.waiting.append((page_id, url, path))
+                run.waiting.append((page_id, content, path, marks))
         if run:
             yield from close(before, run, None)
 
@@ -371,17 +386,18 @@ def _nearest_before(runs: list) -> list:
 
 
 def _finish(batches, neighbours):
-    """Texts of the pages whose neighbours lie in other ranges."""
+    """Compare the pages whose neighbours lie in other ranges."""
 
     def rows():
-        at, text = None, None
+        at, shared = None, None
         for batch in batches:
-            for page_id, url, lines, part, run, path in zip(*(column.to_pylist() for column in batch.columns)):
+            for page_id, content, marks, part, run, path in zip(*(column.to_pylist() for column in batch.columns)):
                 if at != (part, run):
-                    at, text = (part, run), own_texts(lines.split("\n"), *neighbours.value[part, run])
-                yield page_id, url, text(path)
+                    at, shared = (part, run), shared_lines(*neighbours.value[part, run])
+                if (kept := kept_lines(marks, shared(path))) != kept_lines(marks, None):
+                    yield page_id, content, kept
 
-    return _batches(rows(), {name: _FOUND[name] for name in ("page_id", "url", "text")})
+    return _batches(rows(), _KEPT)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -390,38 +406,48 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Needs ``page_id``, ``url`` and ``html``; other columns are ignored.  Pages are sorted
     by host and path over all tasks, so one host may hold most pages.  Pages at the edge
     of a task's range are compared with those beyond it, so the result does not depend on
-    the number of tasks.  A page whose host has no page with other lines keeps all of its
-    own.  A null or empty page gives an empty text.  Repeated rows are extracted alike,
-    a table without rows gives none, and pages of any length are read whole.
+    the number of tasks.  On a page whose host has no page with other lines the markup
+    decides alone: its article, or all lines if none is marked.  A null or empty page gives
+    an empty text.  Repeated rows are extracted alike, a table without rows gives none, and
+    pages of any length are read whole.
 
     Returns page_id, url, text (blocks joined by newlines) and n_chars.
     """
     address = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)"
     url = F.coalesce("url", F.lit(""))
-    page_id = F.col("page_id").cast("long")
-    # Texts that the markup decides are not moved between tasks; only their line codes are.
-    # They are stored first, since finding the ranges reads them once more.
-    ordered = (stored(pages.select(page_id, "url", F.lower(F.regexp_extract(url, address, 1)).alias("host"),
-                            F.regexp_extract(url, address, 2).alias("path"), "html")
-               .mapInArrow(_read, "page_id long, url string, host string, path string, lines string, codes binary"),
-                      "page-lines")
-               .repartitionByRange("host", "path", "page_id")
-               .sortWithinPartitions("host", "path", "page_id"))
+    # Rows with the same id are told apart by their content.
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html",
+                         F.xxhash64("url", "html").alias("content"))
+    # Pages are compared by eight bytes for each line, so no text is sorted.
+    # The codes are stored first, since finding the ranges reads them once more.
+    order = ("host", "path", "page_id", "content")
+    ordered = (stored(pages.select("page_id", "content", F.lower(F.regexp_extract(url, address, 1)).alias("host"),
+                                   F.regexp_extract(url, address, 2).alias("path"), "html")
+                      .mapInArrow(_read, "page_id long, content long, host string, path string, codes binary, "
+                                         "marks binary"), "page-lines")
+               .repartitionByRange(*order).sortWithinPartitions(*order))
     found = stored(ordered.mapInArrow(
-        _compare, "page_id long, url string, text string, part int, run int, host string, "
-                  "first_path string, last_path string, codes binary"), "page-texts")
+        _compare, "page_id long, content long, kept array<int>, marks binary, part int, run int, host string, "
+                  "first_path string, last_path string, codes binary"), "page-runs")
     # At most four runs per range, with eight bytes for each line.
     runs = found.where("codes is not null").select("part", "run", "host", "first_path", "last_path", "codes").collect()
     runs.sort(key=lambda r: (r["part"], r["run"]))
     neighbours = pages.sparkSession.sparkContext.broadcast({
-        (run["part"], run["run"]): (before and (before["last_path"], before["codes"]),
+        (run["part"], run["run"]): (run["codes"], before and (before["last_path"], before["codes"]),
                                     after and (after["first_path"], after["codes"]))
         for run, before, after in zip(runs, _nearest_before(runs), _nearest_before(runs[::-1])[::-1])})
-    edges = found.where("run is not null and codes is null").select(
-        "page_id", "url", "text", "part", "run", "first_path")
-    return (pages.select(page_id, "url", "html").mapInArrow(_marked, "page_id long, url string, text string")
-            .union(found.where("run is null").select("page_id", "url", "text"))
-            .union(edges.mapInArrow(partial(_finish, neighbours=neighbours), "page_id long, url string, text string"))
+    edges = found.where("marks is not null").select("page_id", "content", "marks", "part", "run", "first_path")
+    # Stored, so that Spark knows how many there are before it decides whether the join moves texts.
+    compared = stored(found.where("kept is not null").select("page_id", "content", "kept")
+                      .union(edges.mapInArrow(partial(_finish, neighbours=neighbours),
+                                              "page_id long, content long, kept array<int>"))
+                      .dropDuplicates(["page_id", "content"]), "page-kept").alias("compared")
+    texts = pages.select("page_id", "url", "content", "html").mapInArrow(
+        _texts, "page_id long, url string, content long, lines array<string>, marked array<int>").alias("texts")
+    same = (F.col("texts.page_id").eqNullSafe(F.col("compared.page_id"))
+            & (F.col("texts.content") == F.col("compared.content")))
+    text = F.array_join(F.transform(F.coalesce("kept", "marked"), lambda i: F.get("lines", i)), "\n")
+    return (texts.join(compared, same, "left").select("texts.page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

@@ -177,6 +177,17 @@ def test_markup_of_any_depth_is_read_in_linear_time():
     assert read_page(page)[1] == ""
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    # Pages invented for the test: the site's name is on every page, a lead stands above each article,
+    # and both articles quote the same sentence.
+    page = "<div>Site name</div><p>Lead {0}</p><div class='ad'>Buy {0}</div><article><p>Quote</p><p>Text {0}</p></article>"
+    rows = [(i, f"http://{host}.example/{i}", page.format(i)) for i, host in enumerate("aab")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    # The last page has no neighbour, so only its markup tells the article from the rest.
+    assert [r["text"] for r in extract_main_text(table).orderBy("page_id").collect()] == [
+        "Lead 0\nQuote\nText 0", "Lead 1\nQuote\nText 1", "Quote\nText 2"]
+
+
 def test_copies_of_a_page_keep_its_text(spark):
     # Pages invented for the test: one article under two addresses, and another one.
     page = "<div>Site name</div><p>{}</p>"

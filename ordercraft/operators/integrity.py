@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import collated
+from .spread import frequent_keys, join_spread
 
 VIOLATION_COLUMNS = ("table_name", "rule", "column_name", "row_key")
 
@@ -74,7 +75,8 @@ def check_foreign_key(child: DataFrame, table: str, key: str, fk: str,
                       parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows whose non-NULL ``fk`` matches no parent key (anti-join)."""
     parents = parent.select(F.col(parent_key).alias(fk))
-    orphans = child.filter(F.col(fk).isNotNull()).join(parents, fk, "left_anti")
+    references = child.filter(F.col(fk).isNotNull()).select(key, fk)
+    orphans = join_spread(references, parents, fk, key, frequent_keys(child, fk), "left_anti")
     return orphans.select(*_violation(table, "foreign_key", fk, F.col(key)))
 
 
@@ -105,7 +107,7 @@ def check_references(child: DataFrame, table: str, key: str, parents: dict[str,
     rows, orphans = child.select(key, *parents), []
     for column, keys in parents.items():
         known = keys.select(F.col(keys.columns[0]).alias(column), F.lit(True).alias(f"_has_{column}"))
-        rows = rows.join(known, column, "left")
+        rows = join_spread(rows, known, column, key, frequent_keys(child, column), "left")
         orphans.append(F.when(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull(), F.lit(column)))
     found = rows.select(key, F.explode(F.array_compact(F.array(*orphans))).alias("_c"))
     return found.select(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"),

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from ordercraft.operators.integrity import check_foreign_key
 from ordercraft.operators.spread import frequent_keys, join_spread
+from ordercraft.plans.reports import order_item_details
 
 from .compare import rows_of
+from .fixtures import D, items, orders, products, users
 
 
 @pytest.fixture()
@@ -36,3 +38,10 @@ def test_lines_of_one_missing_product_are_spread(spark, sold):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_line_listing_spreads_a_best_seller(spark):
+    listed = order_item_details(items(spark, [(i, 1, 1, 1, D("1.00")) for i in range(9)]),
+                                orders(spark, [(1, 1, None, None, None)]), users(spark, [(1, "Ann", "a", None, None)]),
+                                products(spark, [(1, "p", D("1.00"), None)]))
+    assert "_part" in listed._jdf.queryExecution().optimizedPlan().toString() and listed.count() == 9

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import collated
 from ..operators.integrity import row_failures
+from ..operators.spread import frequent_keys, join_spread
 from ..session import new_workspace
 from ..sources.schemas import DECLARED, FOREIGN_KEYS, MAX_LENGTH, POSITIVE, PRIMARY_KEY, SHOP_TABLES
 from ..sources.snapshots import write_snapshot, write_together
@@ -41,13 +42,16 @@ def _without_repeated_names(users: DataFrame) -> DataFrame:
         "reason", F.coalesce("reason", F.when(F.col("_first").isNull(), "rule"))).drop("_first")
 
 
-def _without_orphans(rows: DataFrame, table: str, judged: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose own values are valid but whose parent was not loaded get reason 'parent'."""
+def _without_orphans(rows: DataFrame, table: str, raw: DataFrame, judged: dict[str, DataFrame]) -> DataFrame:
+    """Rows whose own values are valid but whose parent was not loaded get reason 'parent'.
+
+    ``raw`` is the table as read, where frequent parents are counted.
+    """
     for child, column, parent in FOREIGN_KEYS:
         if child == table:
             loaded = judged[parent].where("reason IS NULL").select(
                 F.col(PRIMARY_KEY[parent]).alias(column), F.lit(True).alias("_loaded"))
-            rows = rows.join(loaded, column, "left").withColumn(
+            rows = join_spread(rows, loaded, column, PRIMARY_KEY[table], frequent_keys(raw, column), "left").withColumn(
                 "reason", F.coalesce("reason", F.when(F.col("_loaded").isNull(), "parent"))).drop("_loaded")
     return rows
 
@@ -62,7 +66,7 @@ def load_valid_rows(tables: dict[str, DataFrame], base: str) -> DataFrame:
     judged: dict[str, DataFrame] = {}
     for table in SHOP_TABLES:
         rows = _broken(tables[table], table)
-        rows = _without_repeated_names(rows) if table == "shop_users" else _without_orphans(rows, table, judged)
+        rows = _without_repeated_names(rows) if table == "shop_users" else _without_orphans(rows, table, tables[table], judged)
         schema = DECLARED[table].fieldNames()
         rows = rows.select(*schema, "reason")
         judged[table] = spark.read.schema(rows.schema).parquet(write_snapshot(rows, f"{base}/judged", table))

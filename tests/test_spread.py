@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.operators.integrity import check_foreign_key
 from ordercraft.operators.spread import frequent_keys, join_spread
+from ordercraft.plans.cleaning import _without_orphans
 from ordercraft.plans.reports import order_item_details
 
 from .compare import rows_of
@@ -45,3 +46,12 @@ def test_line_listing_spreads_a_best_seller(spark):
                                 orders(spark, [(1, 1, None, None, None)]), users(spark, [(1, "Ann", "a", None, None)]),
                                 products(spark, [(1, "p", D("1.00"), None)]))
     assert "_part" in listed._jdf.queryExecution().optimizedPlan().toString() and listed.count() == 9
+
+
+def test_loading_spreads_a_best_sellers_lines(spark):
+    lines = items(spark, [(i, 1, 1, 1, D("1.00")) for i in range(9)]).withColumn("reason", F.lit(None).cast("string"))
+    judged = {"shop_orders": spark.createDataFrame([(1, None)], "order_id long, reason string"),
+              "shop_products": spark.createDataFrame([(1, "rule")], "product_id long, reason string")}
+    found = _without_orphans(lines, "shop_order_items", lines, judged)
+    assert "_part" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["reason"] for r in found.collect()] == ["parent"] * 9

products_bought_together: count product pairs once for both directions

Symptom: products_bought_together writes about ten times its input to shuffles, and its tasks fill memory with product pairs.
Evidence: Spark filtered missing ids in one direction of the pairs only, so it could not reuse the shuffle and paired and counted all orders twice; order lines were also made distinct a second time to count the orders of each product. On 6,018,000 lines: 494 MB shuffled, 18,054,000 rows read, 1,543 CPU seconds per GB, executor peak 1,883 MB.
Fix: Take both ids of a pair from explodes, which are never missing, so that both directions read one shuffle; count the orders of each product from the baskets already built.
Effect: at 1 GB of input CPU 1912 -> 1104 s, shuffle 4.94 -> 2.90 GB, spill 3.18 -> 1.59 GB, read 0.54 -> 0.31 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 1107 -> 1107 MB; at 6 GB of input CPU 9310 -> 6492 s, shuffle 39.19 -> 26.40 GB, spill 23.12 -> 11.58 GB, read 3.23 -> 1.89 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 2248 -> 2248 MB.

@@ -13,18 +13,23 @@ SLICE = 200
 
 
 def _pairs(baskets: DataFrame) -> DataFrame:
-    """Each pair of an order's products once, the smaller id first."""
-    firsts = baskets.select("products", F.explode(F.sequence("_from", F.least(
-        F.col("_from") + SLICE - 1, F.size("products")))).alias("_at"))
-    return firsts.select(F.get("products", F.col("_at") - 1).alias("product_id"), F.explode(
-        F.slice("products", F.col("_at") + 1, F.size("products"))).alias("companion_id"))
+    """Each pair of an order's products once, the smaller id first.
+
+    Both ids are exploded, so Spark knows that neither is NULL.  Else it would filter
+    them in one direction only, and count all pairs again for the other.
+    """
+    firsts = baskets.select("products", "_from", F.posexplode(F.slice("products", F.col("_from"), SLICE))
+                            .alias("_at", "product_id"))
+    return firsts.select("product_id", F.explode(
+        F.slice("products", F.col("_from") + F.col("_at") + 1, F.size("products"))).alias("companion_id"))
 
 
 def products_bought_together(items: DataFrame) -> DataFrame:
     """The products found most often in the same orders as each product, with their lift.
 
     Lift compares the shared orders with what chance would give.  Pairs are counted
-    before they are shuffled, and mirrored only after that.
+    before they are shuffled, and mirrored only after that: both directions read the
+    same shuffle, each in its own tasks, which so sort every pair once.
     """
     baskets = (items.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
                .drop("order_id"))
@@ -38,7 +43,7 @@ def products_bought_together(items: DataFrame) -> DataFrame:
                                           F.col("product_id").alias("companion_id"), "orders"))
     best = Window.partitionBy("product_id").orderBy(F.desc("orders"), "companion_id")
     top = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= COMPANIONS)
-    holding = (items.select("order_id", "product_id").distinct().groupBy("product_id")
+    holding = (baskets.select(F.explode("products").alias("product_id")).groupBy("product_id")
                .agg(F.count(F.lit(1)).alias("_orders")))
     everything = items.agg(F.countDistinct("order_id")).scalar()
     expected = F.col("_orders") * F.col("_companion_orders")

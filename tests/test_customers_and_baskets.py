@@ -74,3 +74,13 @@ def test_companions_equal_a_count_of_all_pairs(spark):
     found = baskets.products_bought_together(items(spark, lines + lines[:20])).collect()
     assert {(r["product_id"], r["rank"]): tuple(r)[2:] for r in found if r["product_id"] < 40} == expected
     assert len(found) == 5 * len(alone)
+
+
+def test_companions_with_missing_ids_and_repeated_lines(spark):
+    """Lines without an order count as one shared order, though not in the number of orders; missing products are left out."""
+    held = [(1, 7), (1, 8), (1, 8), (1, None), (2, 7), (2, None), (None, 7), (None, 8), (None, 9), (3, None)]
+    lines = [(i, o, p, 1, D("1.00")) for i, (o, p) in enumerate(held)]
+    assert rows_of(baskets.products_bought_together(items(spark, lines))) == [
+        (7, 1, 8, 2, 2 * 3 / (3 * 2)), (7, 2, 9, 1, 1 * 3 / (3 * 1)), (8, 1, 7, 2, 2 * 3 / (2 * 3)),
+        (8, 2, 9, 1, 1 * 3 / (2 * 1)), (9, 1, 7, 1, 1 * 3 / (1 * 3)), (9, 2, 8, 1, 1 * 3 / (1 * 2))]
+    assert baskets.products_bought_together(items(spark, [])).count() == 0

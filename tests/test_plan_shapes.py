@@ -51,3 +51,9 @@ def test_top_k_limits_rows_before_the_shuffle(spark, name):
     assert partial, plan
     # the partial limit sits below the exchange that feeds the final window
     assert plan.rfind("Partial") > plan.find("Exchange hashpartitioning")
+
+
+def test_product_pairs_are_counted_once_for_both_directions(spark):
+    df = job("products_bought_together")(spark, sf_dir("sf0.001"))
+    df.collect()
+    assert re.search(r"ReusedExchange [^\n]*Exchange hashpartitioning\(product_id#\d+L, companion_id#", _plan(df)), _plan(df)

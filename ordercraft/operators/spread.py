@@ -15,9 +15,16 @@ from .sketches import heavy_hitters
 SHARE, PARTS = 0.01, 64
 
 
-def frequent_keys(df: DataFrame, key: str) -> list:
-    """Keys that hold a large share of the rows, estimated in one pass."""
-    return [hit["item"] for hit in heavy_hitters(df.select(key), key, SHARE, SHARE / 2).collect()]
+def frequent_keys(df: DataFrame, key: str | list[str]) -> list | dict[str, list]:
+    """Keys that hold a large share of the rows, estimated in one pass.
+
+    For a list of columns, which are read together, the keys of each column by its name.
+    """
+    columns = [key] if isinstance(key, str) else key
+    found = {column: [] for column in columns}
+    for hit in heavy_hitters(df.select(*columns), columns, SHARE, SHARE / 2).collect():
+        found[hit["column"]].append(hit["item"])
+    return found[key] if isinstance(key, str) else found
 
 
 def join_spread(rows: DataFrame, lookup: DataFrame, key: str, by: str, frequent: list, how: str = "inner") -> DataFrame:

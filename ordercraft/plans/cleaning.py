@@ -47,12 +47,13 @@ def _without_orphans(rows: DataFrame, table: str, raw: DataFrame, judged: dict[s
 
     ``raw`` is the table as read, where frequent parents are counted.
     """
-    for child, column, parent in FOREIGN_KEYS:
-        if child == table:
-            loaded = judged[parent].where("reason IS NULL").select(
-                F.col(PRIMARY_KEY[parent]).alias(column), F.lit(True).alias("_loaded"))
-            rows = join_spread(rows, loaded, column, PRIMARY_KEY[table], frequent_keys(raw, column), "left").withColumn(
-                "reason", F.coalesce("reason", F.when(F.col("_loaded").isNull(), "parent"))).drop("_loaded")
+    references = {column: parent for child, column, parent in FOREIGN_KEYS if child == table}
+    frequent = frequent_keys(raw, list(references)) if references else {}
+    for column, parent in references.items():
+        loaded = judged[parent].where("reason IS NULL").select(
+            F.col(PRIMARY_KEY[parent]).alias(column), F.lit(True).alias("_loaded"))
+        rows = join_spread(rows, loaded, column, PRIMARY_KEY[table], frequent[column], "left").withColumn(
+            "reason", F.coalesce("reason", F.when(F.col("_loaded").isNull(), "parent"))).drop("_loaded")
     return rows
 
 
@@ -61,6 +62,7 @@ def load_valid_rows(tables: dict[str, DataFrame], base: str) -> DataFrame:
 
     Each table is judged once and stored, so that its references, its loaded rows and
     its quarantine come from one result.  Readers of ``base`` see all new tables or none.
+    What is returned is read from the quarantine, which has no other rows.
     """
     spark = next(iter(tables.values())).sparkSession
     judged: dict[str, DataFrame] = {}
@@ -72,9 +74,10 @@ def load_valid_rows(tables: dict[str, DataFrame], base: str) -> DataFrame:
         judged[table] = spark.read.schema(rows.schema).parquet(write_snapshot(rows, f"{base}/judged", table))
     loaded = {t: typed(rows.where("reason IS NULL"), t) for t, rows in judged.items()}
     aside = {t: rows.where("reason IS NOT NULL") for t, rows in judged.items()}
-    write_together({**loaded, **{QUARANTINE + t: rows for t, rows in aside.items()}}, base)
+    paths = write_together({**loaded, **{QUARANTINE + t: rows for t, rows in aside.items()}}, base)
+    kept = {t: spark.read.schema(rows.schema).parquet(paths[QUARANTINE + t]) for t, rows in aside.items()}
     return reduce(DataFrame.union, [rows.select(F.lit(t).alias("table_name"), F.col(PRIMARY_KEY[t]).alias("row_key"),
-                                                "reason") for t, rows in aside.items()])
+                                                "reason") for t, rows in kept.items()])
 
 
 def run_load_valid_rows(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

@@ -44,6 +44,28 @@ def test_rejection_passes_on_to_orders_and_lines(spark, scratch):
     assert rows_of(read_latest(spark, scratch, "shop_order_items").select("order_item_id")) == [(1,)]
 
 
+def test_missing_keys_repeated_rows_and_empty_tables(spark, scratch):
+    line = D("1.00")
+    tables = {
+        "shop_users": users(spark, [(1, "Ann", "a", None, None), (1, "Ann", "a", None, None), (None, "Bo", "b", None, None)]),
+        "shop_products": products(spark, [(1, "p", line, None), (None, "q", line, None)]),
+        "shop_orders": orders(spark, [(1, 1, None, None, None), (2, None, None, None, None), (None, 1, None, None, None)] * 2),
+        "shop_order_items": items(spark, [(1, 1, 1, 1, line), (2, None, 1, 1, line), (3, 1, None, 1, line),
+                                          (4, 2, 1, 1, line), (None, 1, 1, 1, line)] * 2)}
+    aside = cleaning.load_valid_rows(tables, f"{scratch}/some")
+    assert {tuple(r) for r in aside.collect()} == {
+        ("shop_users", None, "rule"), ("shop_products", None, "rule"), ("shop_orders", 2, "rule"), ("shop_orders", None, "rule"),
+        ("shop_order_items", 2, "rule"), ("shop_order_items", 3, "rule"), ("shop_order_items", 4, "parent")}
+    assert aside.count() == 7
+    assert cleaning.load_valid_rows({t: df.limit(0) for t, df in tables.items()}, f"{scratch}/none").count() == 0
+
+
+def test_rows_set_aside_are_listed_from_the_quarantine(spark, scratch):
+    """The list is short, so it must not cost another read of all rows."""
+    files = cleaning.run_load_valid_rows(spark, sf_dir("sf0.001"), scratch).inputFiles()
+    assert files and all(f"/{cleaning.QUARANTINE}" in file for file in files)
+
+
 def test_a_stop_at_any_step_leaves_the_old_tables(spark, scratch, monkeypatch):
     """The run is stopped after each table in turn; only the last run gets through."""
     root, write, written = sf_dir("sf0.001"), snapshots.write_snapshot, []

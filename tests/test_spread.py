@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercraft.operators.integrity import check_foreign_key
+from ordercraft.operators.sketches import heavy_hitters
 from ordercraft.operators.spread import frequent_keys, join_spread
 from ordercraft.plans.cleaning import _without_orphans
 from ordercraft.plans.reports import order_item_details
@@ -27,6 +28,15 @@ def test_spread_join_equals_the_plain_join(spark, sold, how):
     assert rows_of(join_spread(sold, known, "product", "line", frequent, how)) == rows_of(sold.join(known, "product", how))
 
 
+def test_frequent_keys_of_several_columns_take_one_pass(spark, sold):
+    both = sold.withColumn("shop", F.expr("CASE WHEN line % 3 = 0 THEN 7 WHEN line % 3 = 1 THEN 8 END"))
+    found = frequent_keys(both, ["product", "shop"])
+    assert (found["product"], sorted(found["shop"])) == ([1], [7, 8])
+    plan = heavy_hitters(both, ["product", "shop"], 0.01, 0.005)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (") == 1
+    assert frequent_keys(both.limit(0), ["product", "shop"]) == {"product": [], "shop": []}
+
+
 def test_lines_of_one_missing_product_are_spread(spark, sold):
     old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
     try:

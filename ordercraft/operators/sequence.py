@@ -11,7 +11,7 @@ operators instead:
 3. summarise each group's rows in each partition (their number and last values),
    which gives every partition the rows of its groups that came before it;
 4. join the rows to that summary on (partition, group), keys that no hot group
-   can crowd.
+   can crowd.  For positions, a summary that is short enough is broadcast.
 
 Everything stays in built-in expressions, and groups of every size take this path.
 """
@@ -26,6 +26,9 @@ from ..session import shared_dir
 
 _LOW_BITS = (1 << 33) - 1
 
+# A summary of partitions and groups is broadcast up to so many rows, a few MB.
+BROADCAST_ROWS = 20_000
+
 
 def _as_sort(col) -> Column:
     return F.col(col).asc_nulls_first() if isinstance(col, str) else col
@@ -75,6 +78,10 @@ def _placed(df: DataFrame, group_cols, order_cols, num_partitions: int | None,
         cells = cells.withColumn("_last", F.lag("_last").over(ordered))
         here = Window.partitionBy("_part", *group_cols).orderBy("_local")
         seq = seq.withColumn("_prev", F.lag(F.struct(*carried)).over(here))
+    else:
+        # Stored and counted first, a short summary spares the rows a shuffle.
+        cells = cells.checkpoint(eager=True)
+        cells = F.broadcast(cells) if cells.count() <= BROADCAST_ROWS else cells
     keys = ["_part", *group_cols]
     cells = _renamed(cells, keys, "_s")
     out = (seq.join(cells, _null_safe_on(seq, cells, keys, "_s"))

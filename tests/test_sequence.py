@@ -5,8 +5,11 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ordercraft.operators import sequence
 from ordercraft.operators.sequence import dense_index, group_ranks, with_positions, with_previous
 
+from .compare import rows_of
+
 
 def _rows(n=3000, seed=7):
     rnd = random.Random(seed)
@@ -57,6 +60,22 @@ def test_group_ranks_match_window_functions(spark):
     assert a == b
 
 
+def test_positions_shuffle_the_rows_only_to_sort_them(spark, monkeypatch):
+    """A short summary of the groups is broadcast, a long one is not; missing groups and no rows work too."""
+    df = spark.createDataFrame([*_rows(), (None, 2, -1), (None, None, -2)], "g long, v long, id long")
+    order = [F.col("v").asc_nulls_first(), F.col("id")]
+    plan = lambda placed: placed._jdf.queryExecution().executedPlan().toString()
+    want = df.select("*", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("_pos"),
+                     F.count(F.lit(1)).over(Window.partitionBy("g")).alias("_group_rows"))
+    short = with_positions(df, ["g"], order, num_partitions=9)
+    assert "Exchange hashpartitioning" not in plan(short)
+    monkeypatch.setattr(sequence, "BROADCAST_ROWS", 3)
+    long = with_positions(df, ["g"], order, num_partitions=9)
+    assert "Broadcast" not in plan(long)
+    assert rows_of(short) == rows_of(long) == rows_of(want)
+    assert with_positions(df.limit(0), ["g"], order).count() == 0
+
+
 def test_dense_index_is_consecutive_in_order(spark):
     df = spark.createDataFrame(_rows(2000, 5), "g long, v long, id long").repartition(6)
     got = dense_index(df, ["g", "id"], 101, "n", num_partitions=8)
